@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import people, purchases, text, weather
+from tessera.plans import graph, people, purchases, ratings, recommend, splits, text, weather
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -37,6 +37,42 @@ CASES = {
 }
 
 
+CASES.update(
+    {
+        "rating_histogram": (ratings.rating_histogram, ratings.RATING_HISTOGRAM_SQL),
+        "item_rating_summary": (ratings.item_rating_summary, ratings.ITEM_RATING_SUMMARY_SQL),
+        "top_rated_items": (ratings.top_rated_items, ratings.TOP_RATED_ITEMS_SQL),
+        "user_activity_summary": (ratings.user_activity_summary, ratings.USER_ACTIVITY_SUMMARY_SQL),
+        "mean_rating_by_occupation": (ratings.mean_rating_by_occupation, ratings.MEAN_RATING_BY_OCCUPATION_SQL),
+        "ratings_per_month": (ratings.ratings_per_month, ratings.RATINGS_PER_MONTH_SQL),
+        "item_title_lookup": (ratings.item_title_lookup, ratings.ITEM_TITLE_LOOKUP_SQL),
+        "validate_ratings": (ratings.validate_ratings, ratings.VALIDATE_RATINGS_SQL),
+        "dedupe_ratings_latest": (ratings.dedupe_ratings_latest, ratings.DEDUPE_RATINGS_LATEST_SQL),
+        "popular_items": (recommend.popular_items, recommend.POPULAR_ITEMS_SQL),
+        "item_similarity": (recommend.item_similarity, recommend.ITEM_SIMILARITY_SQL),
+        "similar_items": (recommend.similar_items, recommend.SIMILAR_ITEMS_SQL),
+        "similar_items_all": (recommend.similar_items_all, recommend.SIMILAR_ITEMS_ALL_SQL),
+        "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL),
+        "merge_adjacency": (graph.merge_adjacency, graph.MERGE_ADJACENCY_SQL),
+        "graph_edges": (graph.graph_edges, graph.GRAPH_EDGES_SQL),
+        "vertex_degree": (graph.vertex_degree, graph.VERTEX_DEGREE_SQL),
+        "most_connected_vertex": (graph.most_connected_vertex, graph.MOST_CONNECTED_VERTEX_SQL),
+        "least_connected_vertices": (graph.least_connected_vertices, graph.LEAST_CONNECTED_VERTICES_SQL),
+        "vertex_degree_named": (graph.vertex_degree_named, graph.VERTEX_DEGREE_NAMED_SQL),
+        "top_connected_vertices": (graph.top_connected_vertices, graph.TOP_CONNECTED_VERTICES_SQL),
+        "degree_distribution": (graph.degree_distribution, graph.DEGREE_DISTRIBUTION_SQL),
+        "in_degree": (graph.in_degree, graph.IN_DEGREE_SQL),
+        "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL),
+        "reach_by_distance": (graph.reach_by_distance, graph.REACH_BY_DISTANCE_SQL),
+        "degrees_of_separation": (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL),
+        "kfold_split": (splits.kfold_split, splits.KFOLD_SPLIT_SQL),
+        "kfold_train_set": (splits.kfold_train_set, splits.KFOLD_TRAIN_SET_SQL),
+        "write_split_files": (splits.write_split_files, splits.WRITE_SPLIT_FILES_SQL),
+        "per_user_holdout": (splits.per_user_holdout, splits.PER_USER_HOLDOUT_SQL),
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(name, spark, sf001, duck001):
     job, sql = CASES[name]
