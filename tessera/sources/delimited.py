@@ -72,6 +72,25 @@ def write_lines(
     writer.text(path)
 
 
+def write_encoded_lines(df: DataFrame, path: str, columns: Sequence[str], sep: str, encoding: str) -> None:
+    """Write ``columns`` as delimited lines in a given character set (LF line ends).
+
+    Values are written raw: no quoting, escaping or white-space trimming.
+    """
+    out = df.select(delimited_line(columns, sep).alias("value"))
+    (
+        out.write.mode("errorifexists")
+        .option("encoding", encoding)
+        .option("sep", "\u0001")
+        .option("quote", _NO_QUOTE)
+        .option("escapeQuotes", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
 def write_sorted_tab_separated(
     df: DataFrame,
     path: str,

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over folders of arriving access-log batches."""

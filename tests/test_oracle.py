@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import graph, people, purchases, ratings, recommend, splits, text, weather
+from tessera.plans import graph, logs, people, purchases, ratings, recommend, splits, text, weather
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -65,6 +65,15 @@ CASES.update(
         "bfs_distances": (graph.bfs_distances, graph.BFS_DISTANCES_SQL),
         "reach_by_distance": (graph.reach_by_distance, graph.REACH_BY_DISTANCE_SQL),
         "degrees_of_separation": (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL),
+        "parse_access_log": (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
+        "unparsed_log_lines": (logs.unparsed_log_lines, logs.UNPARSED_LOG_LINES_SQL),
+        "log_status_counts": (logs.log_status_counts, logs.LOG_STATUS_COUNTS_SQL),
+        "top_endpoints": (logs.top_endpoints, logs.TOP_ENDPOINTS_SQL),
+        "endpoint_error_rates": (logs.endpoint_error_rates, logs.ENDPOINT_ERROR_RATES_SQL),
+        "bytes_per_host": (logs.bytes_per_host, logs.BYTES_PER_HOST_SQL),
+        "requests_per_minute": (logs.requests_per_minute, logs.REQUESTS_PER_MINUTE_SQL),
+        "window_top_endpoints": (logs.window_top_endpoints, logs.WINDOW_TOP_ENDPOINTS_SQL),
+        "distinct_hosts_per_endpoint": (logs.distinct_hosts_per_endpoint, logs.DISTINCT_HOSTS_PER_ENDPOINT_SQL),
         "kfold_split": (splits.kfold_split, splits.KFOLD_SPLIT_SQL),
         "kfold_train_set": (splits.kfold_train_set, splits.KFOLD_TRAIN_SET_SQL),
         "write_split_files": (splits.write_split_files, splits.WRITE_SPLIT_FILES_SQL),
