@@ -32,6 +32,12 @@ def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return cosine.item_similarity(read_table(spark, folder, "ratings"))
 
 
+def best_partners(scores: DataFrame, min_score: float, min_pairs: int, k: int) -> DataFrame:
+    """The k best ``(other_item_id, score, num_pairs)`` rows above both strict thresholds."""
+    eligible = scores.where((F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs)))
+    return top_k(eligible, k, [F.col("score").desc(), F.col("other_item_id").asc()])
+
+
 def similar_items(
     spark: SparkSession,
     folder: str,
@@ -46,8 +52,7 @@ def similar_items(
     forming every pair in the catalogue and filtering afterwards.
     """
     scores = cosine.similarity_to(read_table(spark, folder, "ratings"), item_id)
-    eligible = scores.where((F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs)))
-    best = top_k(eligible, k, [F.col("score").desc(), F.col("other_item_id").asc()])
+    best = best_partners(scores, min_score, min_pairs, k)
     titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title", fact_key="other_item_id")
     return titled.select("rank", F.col("other_item_id").alias("item_id"), "title", "score", "num_pairs")
 
