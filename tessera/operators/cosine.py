@@ -43,12 +43,21 @@ def collapse_user_items(ratings: DataFrame) -> DataFrame:
 
 
 def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
-    """Attach the block pairs each (user, item) row must meet its partners in."""
-    per_user = collapsed.groupBy("user_id").agg(F.count("*").alias("_d"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
+    """Attach the block pairs each (user, item) row must meet its partners in.
+
+    Only users with more than ``block_size`` distinct items are split; their list is at most
+    (distinct user-item rows) / ``block_size`` long, so the join that attaches it is
+    normally broadcast by adaptive execution, and ordinary users keep block 0 uncopied.
+    """
+    hot = (
+        collapsed.groupBy("user_id")
+        .agg(F.count("*").alias("_d"))
+        .where(F.col("_d") > F.lit(block_size))
+        .select("user_id", F.ceil(F.col("_d") / F.lit(block_size)).cast("int").alias("_nb"))
+    )
     with_block = (
-        collapsed.join(per_user, "user_id")
-        .withColumn("_nb", n_blocks)
+        collapsed.join(hot, "user_id", "left")
+        .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
         .withColumn("_b", F.when(F.col("_nb") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("item_id"), F.col("_nb")).cast("int")))
     )
     other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_c")
