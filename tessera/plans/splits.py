@@ -1,14 +1,17 @@
 """Reproducible train/test splits of the ratings and a cross-validated rating model.
 
 Splits depend only on a total order of the rows (ts, user_id, item_id, rating, ascending,
-nulls first), never on file order or partitioning. Identical rows are interchangeable, so
-the jobs first collapse them into one row with a multiplicity ``m``: positions are then
-computed on distinct rows (a weighted global ordinal, see ``operators.ordinal``) and the
-copies are expanded again at the end. This keeps every step's output a fixed multiset.
+nulls first), never on file order or partitioning. Rows equal in all four columns are
+interchangeable copies; each row gets a row id as a final tie-break, so a large group of
+copies is spread over several ranges of the range-partitioned sort like any other rows,
+instead of being collapsed into one row and expanded again in a single task. Row ids come
+from the input partitioning, which is fixed for a file scan; should they ever differ on a
+recomputation, only the order among identical copies changes, which changes no result.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +26,19 @@ SPLIT_ORDER = ["ts", "user_id", "item_id", "rating"]
 
 
 def _order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in SPLIT_ORDER]
+    return [F.col(c).asc_nulls_first() for c in SPLIT_ORDER] + [F.col("_row").asc()]
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """``RATING_COLUMNS + [m]``: one row per distinct rating row with its copy count."""
-    return rows.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("m"))
-
-
-def expand_copies(df: DataFrame, index_col: str = "copy") -> DataFrame:
-    """One row per copy: ``m`` rows numbered ``1..m`` in ``index_col``."""
-    return df.withColumn(index_col, F.explode(F.sequence(F.lit(1), F.col("m").cast("int"))))
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add ``_row``, a unique id used only to order identical copies."""
+    return rows.withColumn("_row", F.monotonically_increasing_id())
 
 
 def assign_folds(rows: DataFrame, k: int = 5) -> DataFrame:
     """``RATING_COLUMNS + [fold]``: contiguous folds ``floor((position-1)*k/n) + 1``."""
-    positioned = with_global_position(collapse_copies(rows), _order(), weight="m")
-    copies = expand_copies(positioned)
-    p = F.col("position") - F.col("m") + F.col("copy")
-    fold = (F.floor((p - 1) * F.lit(k) / F.col("_total")) + 1).cast("int")
-    return copies.select(*RATING_COLUMNS, fold.alias("fold"))
+    positioned = with_global_position(with_row_ids(rows.select(*RATING_COLUMNS)), _order())
+    fold = (F.floor((F.col("position") - 1) * F.lit(k) / F.col("_total")) + 1).cast("int")
+    return positioned.select(*RATING_COLUMNS, fold.alias("fold"))
 
 
 def kfold_split(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -83,50 +79,27 @@ def write_split_files(spark: SparkSession, folder: str, k: int = 5, out: str | N
     return written.select(F.col("fold").cast("int"), F.col("set").cast("string"), *RATING_COLUMNS)
 
 
-def holdout_counts(rows: DataFrame, start: int, stop: int, max_test: int) -> DataFrame:
-    """Distinct rows ``RATING_COLUMNS + [m, n_test]``: how many copies of each are test rows.
+def label_holdout(rows: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
+    """Every row with ``is_test``: rows ``start..stop`` of each user, up to ``max_test``.
 
-    A row's position within its user follows the global order. Only a user's first
-    ``stop`` distinct rows can hold positions up to ``stop``, and ``row_number() <= stop``
-    lets Spark cut every user to that many rows per map task before the shuffle, so even a
-    user with a third of all rows never lands whole in one task. Candidates are then walked
-    in global order (a weighted global ordinal) to apply the cap.
+    A row's position within its user follows the global order. ``row_number() <= stop``
+    lets Spark cut every user to its first ``stop`` rows per map task before the shuffle, so
+    even a user with a third of all rows never lands whole in one task. The candidates are
+    then walked in global order (a distributed global ordinal) to apply the cap, and the
+    chosen row ids are joined back to all rows.
     """
-    distinct_rows = collapse_copies(rows)
+    tagged = with_row_ids(rows.select(*RATING_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     by_user = Window.partitionBy("user_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ["ts", "item_id", "rating"]]
-    )
-    first = distinct_rows.withColumn("_rn", F.row_number().over(by_user)).where(F.col("_rn") <= F.lit(stop))
-    before = F.coalesce(F.sum("m").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    slots = F.greatest(
-        F.lit(0), F.least(F.col("_before") + F.col("m"), F.lit(stop)) - F.greatest(F.col("_before") + 1, F.lit(start)) + 1
-    )
-    candidates = (
-        first.withColumn("_before", before)
-        .withColumn("_slots", slots)
-        .where(F.col("_slots") > 0)
-        .select(*RATING_COLUMNS, "_slots")
+        *[F.col(c).asc_nulls_first() for c in ["ts", "item_id", "rating"]], F.col("_row").asc()
     )
+    first = tagged.withColumn("_p", F.row_number().over(by_user)).where(F.col("_p") <= F.lit(stop))
+    candidates = first.where(F.col("_p") >= F.lit(start)).drop("_p")
     if max_test > 0:
-        walked = with_global_position(candidates, _order(), weight="_slots")
-        first_slot = F.col("position") - F.col("_slots") + 1
-        taken = F.greatest(F.lit(0), F.least(F.col("position"), F.lit(max_test)) - first_slot + 1)
-        candidates = walked.select(*RATING_COLUMNS, taken.alias("n_test"))
-    else:
-        candidates = candidates.select(*RATING_COLUMNS, F.col("_slots").alias("n_test"))
-    renamed = candidates.select(*[F.col(c).alias(f"_c_{c}") for c in RATING_COLUMNS], "n_test")
-    same_row = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in RATING_COLUMNS]
-    cond = same_row[0]
-    for c in same_row[1:]:
-        cond = cond & c
-    joined = distinct_rows.join(renamed, cond, "left")
-    return joined.select(*RATING_COLUMNS, "m", F.coalesce(F.col("n_test"), F.lit(0)).alias("n_test"))
-
-
-def label_holdout(rows: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
-    """Every row with ``is_test``: rows ``start..stop`` of each user, up to ``max_test``."""
-    counted = expand_copies(holdout_counts(rows, start, stop, max_test))
-    return counted.select(*RATING_COLUMNS, (F.col("copy") <= F.col("n_test")).alias("is_test"))
+        walked = with_global_position(candidates, _order())
+        candidates = walked.where(F.col("position") <= F.lit(max_test))
+    chosen = candidates.select("_row", F.lit(True).alias("is_test"))
+    labelled = tagged.join(chosen, "_row", "left")
+    return labelled.select(*RATING_COLUMNS, F.coalesce(F.col("is_test"), F.lit(False)).alias("is_test"))
 
 
 def per_user_holdout(
@@ -208,7 +181,9 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
 def rating_prediction_eval(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(fold, n_test, rmse, baseline_rmse)``: k-fold error of a bias model vs the mean."""
     ratings = read_table(spark, folder, "ratings").where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    errors = _bias_model_errors(assign_folds(ratings, k), k)
+    # The folded rows feed four aggregations; keep them rather than re-deriving positions.
+    folded = assign_folds(ratings, k).persist(StorageLevel.MEMORY_AND_DISK)
+    errors = _bias_model_errors(folded, k)
     return errors.select(F.col("i").cast("int").alias("fold"), "n_test", "rmse", "baseline_rmse").orderBy("fold")
 
 
