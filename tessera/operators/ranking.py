@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, ranked 1..k without gaps.
 
-    Planned as a bounded top-k (each partition keeps its best ``k`` rows, the driver-side
+    Planned as a bounded top-k (each partition keeps its best ``k`` rows, the final
     merge sees at most ``k`` per partition); the rank is numbered over those ``k`` rows only.
     """
     best = df.orderBy(*order).limit(k)

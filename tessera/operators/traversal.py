@@ -3,7 +3,7 @@
 Links run only from a source vertex to the ids it lists. Each round joins the current
 frontier to the edge entries, and only the frontier moves: the entries are partitioned by
 source once and checkpointed, so later rounds reuse that partitioning and never reshuffle
-the graph. The driver receives only tiny answers (whether the target was hit, whether the
+the graph. The Spark driver receives only tiny answers (whether the target was hit, whether the
 frontier is empty), and every round's frontier is checkpointed to the shared checkpoint
 folder, which cuts the lineage so a lost executor recomputes one round, not all of them.
 """

@@ -233,6 +233,7 @@ def test_unparsed_lines_and_sliding_windows(spark, tmp_path):
 
 def test_csv_reader_is_permissive_with_a_declared_schema(spark, tmp_path):
     path = tmp_path / "people.csv"
+    # Deliberately malformed rows, made up for the test: an extra field, missing fields, a bad number.
     path.write_bytes(b"1,ann,30,5,extra\r\n2,bob\r\n3,cy,old,7\r\n4, padded ,40,\r\n")
     rows = {r["id"]: r for r in read_delimited(spark, str(path), SCHEMAS["people"]).collect()}
     assert (rows[1]["name"], rows[1]["age"], rows[1]["friends"]) == ("ann", 30, 5)
