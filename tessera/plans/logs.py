@@ -8,7 +8,7 @@ line; each job then filters what it needs, and Catalyst prunes the fields it doe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.access_log import PARSED_COLUMNS, parse_access_lines
@@ -156,6 +156,61 @@ def approx_content_size_quantiles(spark: SparkSession, folder: str, accuracy: in
     return per.select("endpoint", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
+# Inactivity that ends a client session.
+SESSION_GAP_SECONDS = 30 * 60
+# Width of the per-host time buckets summarised before sessions are cut; it must not exceed
+# the gap, so two requests in one bucket always belong to the same session.
+SESSION_BUCKET_SECONDS = 60
+
+
+def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(host, session_start, session_end, n_requests, n_endpoints)`` per client session.
+
+    A host's requests (by request time) form one session until a request comes at least
+    ``gap_seconds`` after the previous one. Lines without a host or a time are ignored;
+    ``n_endpoints`` counts distinct non-empty endpoints.
+
+    Requests are first summarised per host and minute (first and last time, count), so the
+    per-host ordering that cuts sessions runs over at most one row per active minute: a host
+    sending a third of all lines still yields a small, bounded window partition. Distinct
+    endpoints are counted from (host, minute, endpoint) triples joined to the session ids.
+    """
+    if gap_seconds < SESSION_BUCKET_SECONDS:
+        raise ValueError(f"gap_seconds must be at least {SESSION_BUCKET_SECONDS}")
+    timed = parsed_log(spark, folder).where((F.col("host") != "") & F.col("event_time").isNotNull())
+    secs = F.unix_seconds(F.col("event_time"))
+    keyed = timed.select("host", "endpoint", secs.alias("t"), F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"))
+    buckets = keyed.groupBy("host", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count("*").alias("n")
+    )
+    by_host = Window.partitionBy("host").orderBy("bucket")
+    starts = F.coalesce(
+        ((F.col("first_t") - F.lag("last_t").over(by_host)) >= F.lit(gap_seconds)).cast("int"), F.lit(1)
+    )
+    sessions = buckets.withColumn("_new", starts).withColumn(
+        "session", F.sum("_new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_session = sessions.groupBy("host", "session").agg(
+        F.min("first_t").alias("_start"), F.max("last_t").alias("_end"), F.sum("n").alias("n_requests")
+    )
+    endpoints = (
+        keyed.where(F.col("endpoint") != "")
+        .select("host", "bucket", "endpoint")
+        .distinct()
+        .join(sessions.select("host", "bucket", "session"), ["host", "bucket"])
+        .groupBy("host", "session")
+        .agg(F.countDistinct("endpoint").alias("n_endpoints"))
+    )
+    joined = per_session.join(endpoints, ["host", "session"], "left")
+    return joined.select(
+        "host",
+        F.timestamp_seconds("_start").alias("session_start"),
+        F.timestamp_seconds("_end").alias("session_end"),
+        "n_requests",
+        F.coalesce(F.col("n_endpoints"), F.lit(0)).alias("n_endpoints"),
+    )
+
+
 _DUCK_PARSED = r"""
 (SELECT line_id, file_name, value, host, time_text,
         CAST(CASE WHEN regexp_full_match(time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
@@ -216,3 +271,16 @@ SELECT endpoint, count(DISTINCT host) AS n_hosts FROM {_DUCK_PARSED} WHERE endpo
 """
 STREAM_TOP_ENDPOINTS_SQL = f"SELECT * FROM {_DUCK_WINDOW_COUNTS} ORDER BY n DESC, window_start, endpoint"
 ENDPOINT_COUNTS_SQL = f"SELECT endpoint, count(*) AS n FROM {_DUCK_PARSED} GROUP BY endpoint"
+HOST_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT host, endpoint, epoch(event_time)::BIGINT AS t FROM {_DUCK_PARSED} WHERE host <> '' AND event_time IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY host ORDER BY t) >= 1800 THEN 1
+                 WHEN lag(t) OVER (PARTITION BY host ORDER BY t) IS NULL THEN 1 ELSE 0 END AS new_session
+  FROM timed),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY host ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT host, to_timestamp(min(t))::TIMESTAMP AS session_start, to_timestamp(max(t))::TIMESTAMP AS session_end,
+       count(*) AS n_requests, count(DISTINCT endpoint) FILTER (WHERE endpoint <> '') AS n_endpoints
+FROM numbered GROUP BY host, session
+"""

@@ -145,6 +145,56 @@ def approx_distinct_raters_per_item(spark: SparkSession, folder: str, rsd: float
     return ratings.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
 
 
+def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """``(genre, n_items, n_ratings, mean_rating)`` per genre of the rated items.
+
+    An item's genres are the union over its titles rows; an item in several genres counts in
+    each. Ratings (non-null item and rating) are reduced to one row per item before the join
+    to the item-genre pairs, so the most popular item moves one row, not a tenth of the table.
+    """
+    per_item = (
+        ratings_table(spark, folder)
+        .where(F.col("item_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count("*").alias("_n"), F.sum(F.col("rating").cast("bigint")).alias("_sum"))
+    )
+    genres = (
+        read_table(spark, folder, "titles")
+        .select("item_id", F.explode("genres").alias("genre"))
+        .where(F.col("genre").isNotNull())
+        .distinct()
+    )
+    per_genre = per_item.join(genres, "item_id").groupBy("genre").agg(
+        F.count("*").alias("n_items"), F.sum("_n").alias("n_ratings"), F.sum("_sum").alias("_sum")
+    )
+    return per_genre.select(
+        "genre", "n_items", "n_ratings", exact_mean(F.col("_sum"), F.col("n_ratings")).alias("mean_rating")
+    )
+
+
+def rater_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """``(age_band, gender, n_ratings, mean_rating, n_users)`` by ten-year age band and gender.
+
+    ``age_band`` is the age rounded down to a multiple of ten (null age stays null);
+    ``gender`` is trimmed and upper-cased (null stays null). Only users with a profile
+    count. Ratings are reduced to one row per user before the join to the profiles.
+    """
+    per_user = ratings_table(spark, folder).groupBy("user_id").agg(
+        F.count("rating").alias("_n"), F.sum(F.col("rating").cast("bigint")).alias("_sum")
+    )
+    raters = read_table(spark, folder, "raters").select(
+        "user_id",
+        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
+        F.upper(F.regexp_replace("gender", r"^\s+|\s+$", "")).alias("gender"),
+    )
+    grouped = per_user.join(raters, "user_id").groupBy("age_band", "gender").agg(
+        F.sum("_n").alias("n_ratings"), F.sum("_sum").alias("_sum"), F.count("*").alias("n_users")
+    )
+    return grouped.select(
+        "age_band", "gender", "n_ratings", exact_mean(F.col("_sum"), F.col("n_ratings")).alias("mean_rating"), "n_users"
+    )
+
+
 def rating_rules() -> list[tuple[str, Column]]:
     """Validation rules for rating rows, in the order they are reported."""
     return [
@@ -234,3 +284,18 @@ GROUP BY user_id, item_id
 APPROX_DISTINCT_RATERS_EXACT_SQL = """
 SELECT item_id, count(DISTINCT user_id)::DOUBLE AS approx_users FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id
 """
+GENRE_RATING_SUMMARY_SQL = """
+SELECT g.genre, count(*) AS n_items, sum(r.n) AS n_ratings, sum(r.s)::DOUBLE / sum(r.n) AS mean_rating
+FROM (SELECT item_id, count(*) AS n, sum(rating) AS s FROM ratings
+      WHERE item_id IS NOT NULL AND rating IS NOT NULL GROUP BY item_id) r
+JOIN (SELECT DISTINCT item_id, unnest(genres) AS genre FROM titles) g USING (item_id)
+WHERE g.genre IS NOT NULL
+GROUP BY g.genre
+"""
+RATER_DEMOGRAPHICS_SQL = """
+SELECT CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band,
+       upper(regexp_replace(p.gender, '^\\s+|\\s+$', '', 'g')) AS gender,
+       count(r.rating) AS n_ratings, avg(r.rating) AS mean_rating, count(DISTINCT r.user_id) AS n_users
+FROM ratings r JOIN raters p USING (user_id)
+GROUP BY 1, 2
+"""

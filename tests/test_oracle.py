@@ -66,6 +66,9 @@ CASES.update(
         "reach_by_distance": (graph.reach_by_distance, graph.REACH_BY_DISTANCE_SQL),
         "degrees_of_separation": (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL),
         "parse_access_log": (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
+        "host_sessions": (logs.host_sessions, logs.HOST_SESSIONS_SQL),
+        "genre_rating_summary": (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),
+        "rater_demographics": (ratings.rater_demographics, ratings.RATER_DEMOGRAPHICS_SQL),
         "unparsed_log_lines": (logs.unparsed_log_lines, logs.UNPARSED_LOG_LINES_SQL),
         "log_status_counts": (logs.log_status_counts, logs.LOG_STATUS_COUNTS_SQL),
         "top_endpoints": (logs.top_endpoints, logs.TOP_ENDPOINTS_SQL),
