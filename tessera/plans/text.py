@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_tokens, non_empty, unicode_tokens
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread_over_cores
 
 
 def book_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def line_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _word_counts(lines: DataFrame, tokens) -> DataFrame:
-    words = lines.select(F.explode(tokens(F.col("value"))).alias("word"))
+    words = spread_over_cores(lines).select(F.explode(tokens(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -44,7 +44,7 @@ def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def top_words_per_book(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(book_id, rank, word, n)``: each book's k most frequent case-folded words."""
-    lines = read_table(spark, folder, "book_lines")
+    lines = spread_over_cores(read_table(spark, folder, "book_lines").select("book_id", "value"))
     words = lines.select("book_id", F.explode(non_empty(unicode_tokens(F.col("value")))).alias("word"))
     counts = words.groupBy("book_id", "word").agg(F.count("*").alias("n"))
     ranked = top_k_per_group(counts, ["book_id"], k, [F.col("n").desc(), F.col("word").asc()])

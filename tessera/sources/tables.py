@@ -33,3 +33,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than there are.
+
+    For CPU-heavy per-row work (regular-expression parsing, tokenising) on an input stored
+    as a few large row groups, which would otherwise be parsed by one task per row group
+    until the first shuffle. Inputs that already have at least one partition per core are
+    returned unchanged, so on large data this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
