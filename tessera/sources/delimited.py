@@ -40,6 +40,30 @@ def read_delimited(
     )
 
 
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Plain text files as one row per line in a single ``value`` column (blank lines kept)."""
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    return reader.text(path)
+
+
+def read_space_separated(spark: SparkSession, path: str, schema: str = "id bigint, name string") -> DataFrame:
+    """Space-separated text where a value containing spaces is wrapped in double quotes.
+
+    An unquoted value ends at its first space (the rest of the line counts as extra
+    fields and is dropped); a quoted one keeps its spaces.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("sep", " ")
+        .option("quote", '"')
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "")
+        .csv(path)
+    )
+
+
 def read_tab_separated(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder of headerless tab-separated files with a declared schema."""
     return read_delimited(spark, path, schema, sep="\t")

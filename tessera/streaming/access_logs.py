@@ -32,17 +32,29 @@ from tessera.plans.logs import WINDOW_LENGTH, WINDOW_SLIDE, endpoint_counts, sli
 LOG_BATCH_SCHEMA = "line_id bigint, file_name string, value string"
 
 
-def log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the log lines in files arriving in ``folder``."""
-    reader = spark.readStream.schema(LOG_BATCH_SCHEMA)
+def log_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """A streaming DataFrame ``(line_id, file_name, value)`` of the lines arriving in ``folder``.
+
+    ``fmt="parquet"`` reads collector batches that carry line ids; ``fmt="text"`` reads plain
+    log files, one line per row, with the file's name and a null line id.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if fmt == "text":
+        return reader.text(folder).select(
+            F.lit(None).cast("bigint").alias("line_id"), F.col("_metadata.file_name").alias("file_name"), "value"
+        )
+    return reader.schema(LOG_BATCH_SCHEMA).parquet(folder)
 
 
-def parsed_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parsed_log_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """The stream, parsed exactly like the batch log (every line kept)."""
-    return parse_access_lines(log_stream(spark, folder, max_files_per_trigger))
+    return parse_access_lines(log_stream(spark, folder, max_files_per_trigger, fmt))
 
 
 def _start(writer, name: str, checkpoint: str, trigger: dict | None):
@@ -87,9 +99,10 @@ def start_status_counts(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Running lines per status; after each micro-batch the full counts replace ``table``."""
-    counts = status_counts(parsed_log_stream(spark, folder, max_files_per_trigger))
+    counts = status_counts(parsed_log_stream(spark, folder, max_files_per_trigger, fmt))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
     return _start(writer, "stream_status_counts", checkpoint, trigger).start()
 

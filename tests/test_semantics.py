@@ -250,3 +250,21 @@ def test_top_k_ties_go_to_the_lower_key_at_any_partition_count(spark, tmp_path,
     write_tables(spark, folder, titles=[(5, "five", None, None)])
     top = recommend.popular_items(spark, folder, k=3).collect()
     assert [(r["item_id"], r["n"]) for r in top] == [(5, 3), (2, 2), (4, 2)]
+
+
+def test_text_and_space_separated_readers(spark, tmp_path):
+    from tessera.sources.delimited import read_lines, read_space_separated
+
+    (tmp_path / "book.txt").write_text("first line\n\nthird  line\n")
+    assert [r["value"] for r in read_lines(spark, str(tmp_path / "book.txt")).collect()] == ["first line", "", "third  line"]
+    (tmp_path / "names.txt").write_text('1 "SPIDER MAN"\n2 PLAIN NAME\n3 "ONE"\n')
+    names = {r["id"]: r["name"] for r in read_space_separated(spark, str(tmp_path / "names.txt")).collect()}
+    assert names == {1: "SPIDER MAN", 2: "PLAIN", 3: "ONE"}
+
+
+def test_map_lookup_returns_null_for_unknown_keys(spark):
+    from tessera.functions.lookup import map_lookup
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
+    got = [r[0] for r in df.select(map_lookup(F.col("id"), {1: "one", 3: "three"})).collect()]
+    assert got == ["one", None, None]

@@ -106,3 +106,16 @@ def test_watermarked_windows_are_final_counts(spark, tmp_path):
     assert emitted
     assert len(emitted) == len(set(emitted))
     assert all(emitted[k] <= exact[k] for k in emitted)
+
+
+def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
+    rows = made_up_lines(120)
+    incoming, table, checkpoint = (str(tmp_path / p) for p in ("incoming", "table", "checkpoint"))
+    for part in range(2):
+        chunk = rows[part * 60 : (part + 1) * 60]
+        (tmp_path / "incoming").mkdir(exist_ok=True)
+        (tmp_path / "incoming" / f"access-{part}.log").write_text("".join(v + "\n" for _, _, v in chunk))
+        query = access_logs.start_status_counts(spark, incoming, table, checkpoint, fmt="text")
+        query.awaitTermination(300)
+        assert query.exception() is None
+    assert rows_of(spark.read.parquet(table)) == rows_of(status_counts(batch_parsed(spark, rows)))
