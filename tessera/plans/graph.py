@@ -65,12 +65,13 @@ def merge_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 def graph_edges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """``(src, dst)``: distinct directed edges, written as the graph's edge table.
 
-    The table is written partitioned-by-hash on ``src`` and read back, so downstream graph
-    jobs start from a materialised edge list.
+    Duplicates collapse map-side and the shuffle is on the whole edge, so a vertex listing a
+    large share of all entries does not funnel them into one task. The written table is read
+    back, so downstream graph jobs start from a materialised edge list.
     """
     out = out or fresh_folder(spark, "graph_edges")
     edges = entries_of(adjacency(spark, folder)).distinct()
-    edges.repartition("src").write.mode("errorifexists").parquet(out)
+    edges.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -126,8 +126,10 @@ def write_sorted_tab_separated(
 
     Rows are range-partitioned on ``set_columns + sort_by`` and sorted inside each partition,
     so reading a set's part files in name order yields its rows sorted by ``sort_by``. The
-    sort is a distributed range sort: no single task holds a whole set.
+    sort is a distributed range sort: no single task holds a whole set. A row id is the last
+    range key, so even rows equal in every sort key (say, a third of the rows are copies of
+    one row) spread over several ranges.
     """
-    keys = [*set_columns, *sort_by]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = [*set_columns, *sort_by, "_row"]
+    ordered = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     write_lines(ordered, path, columns, "\t", partition_by=set_columns)

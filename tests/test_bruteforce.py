@@ -157,3 +157,23 @@ def test_current_ratings_do_not_depend_on_batches(spark, tmp_path):
         if i is not None and r is not None and 1 <= r <= 5 and ts is not None:
             best[(u, i)] = max(best.get((u, i), (ts, r)), (ts, r))
     assert {(r["user_id"], r["item_id"]): (r["ts"], r["rating"]) for r in once.collect()} == best
+
+
+def test_written_sets_are_sorted_by_user_then_item(spark, tmp_path):
+    import glob
+    import os
+
+    rows = random_ratings(9, n=300)
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(rows, SCHEMAS["ratings"]).repartition(3).write.parquet(f"{folder}/ratings.parquet")
+    out = str(tmp_path / "out")
+    written = splits.write_split_files(spark, folder, k=3, out=out)
+    assert written.count() == 3 * len(rows)
+    for set_dir in glob.glob(os.path.join(out, "fold=*", "set=*")):
+        keys = []
+        for part in sorted(glob.glob(os.path.join(set_dir, "part-*"))):
+            with open(part, encoding="utf-8") as fh:
+                for line in fh:
+                    user, item = line.rstrip("\n").split("\t")[:2]
+                    keys.append((int(user), int(item)))
+        assert keys == sorted(keys), set_dir
