@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.strings import is_blank
 from tessera.operators.quarantine import classify, read_clean_and_quarantine, write_clean_and_quarantine
 from tessera.sources.tables import read_table
 from tessera.sources.workspace import fresh_folder
@@ -62,7 +63,7 @@ def people_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 def people_rules():
     """Validation rules for roster rows, in the order they are reported."""
     return [
-        ("name", F.col("name").isNull() | F.col("name").rlike(r"^\s*$")),
+        ("name", F.col("name").isNull() | is_blank(F.col("name"))),
         ("age", F.col("age").isNull() | (F.col("age") < 0) | (F.col("age") > 120)),
         ("friends", F.col("friends").isNull() | (F.col("friends") < 0)),
     ]
@@ -96,7 +97,7 @@ PEOPLE_PREVIEW_SQL = "SELECT id, name, age, friends FROM people ORDER BY id LIMI
 VALIDATE_PEOPLE_SQL = """
 SELECT id, name, age, friends, reason IS NULL AS valid, reason
 FROM (SELECT *, CASE
-        WHEN name IS NULL OR regexp_full_match(name, '\\s*') THEN 'name'
+        WHEN name IS NULL OR regexp_full_match(name, '[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]*') THEN 'name'
         WHEN age IS NULL OR age < 0 OR age > 120 THEN 'age'
         WHEN friends IS NULL OR friends < 0 THEN 'friends'
       END AS reason

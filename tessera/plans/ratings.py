@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.strings import strip_white_space
 from tessera.operators.dimension import lookup, with_attribute
 from tessera.operators.quarantine import classify, read_clean_and_quarantine, write_clean_and_quarantine
 from tessera.operators.ranking import top_k
@@ -100,7 +101,7 @@ def mean_rating_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
         F.count("rating").alias("_n"), F.sum(F.col("rating").cast("bigint")).alias("_sum")
     )
     raters = read_table(spark, folder, "raters").select(
-        "user_id", F.lower(F.regexp_replace("occupation", r"^\s+|\s+$", "")).alias("occupation")
+        "user_id", F.lower(strip_white_space(F.col("occupation"))).alias("occupation")
     )
     joined = per_user.join(raters, "user_id", "left")
     per_occupation = joined.groupBy("occupation").agg(
@@ -185,7 +186,7 @@ def rater_demographics(spark: SparkSession, folder: str) -> DataFrame:
     raters = read_table(spark, folder, "raters").select(
         "user_id",
         (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
-        F.upper(F.regexp_replace("gender", r"^\s+|\s+$", "")).alias("gender"),
+        F.upper(strip_white_space(F.col("gender"))).alias("gender"),
     )
     grouped = per_user.join(raters, "user_id").groupBy("age_band", "gender").agg(
         F.sum("_n").alias("n_ratings"), F.sum("_sum").alias("_sum"), F.count("*").alias("n_users")
@@ -256,7 +257,7 @@ SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_items, avg(rati
 FROM ratings GROUP BY user_id
 """
 MEAN_RATING_BY_OCCUPATION_SQL = """
-SELECT lower(regexp_replace(p.occupation, '^\\s+|\\s+$', '', 'g')) AS occupation,
+SELECT lower(regexp_replace(p.occupation, '^[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+$', '', 'g')) AS occupation,
        count(r.rating) AS n_ratings, avg(r.rating) AS mean_rating, count(DISTINCT r.user_id) AS n_users
 FROM ratings r LEFT JOIN raters p USING (user_id)
 GROUP BY 1
@@ -294,7 +295,7 @@ GROUP BY g.genre
 """
 RATER_DEMOGRAPHICS_SQL = """
 SELECT CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band,
-       upper(regexp_replace(p.gender, '^\\s+|\\s+$', '', 'g')) AS gender,
+       upper(regexp_replace(p.gender, '^[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+$', '', 'g')) AS gender,
        count(r.rating) AS n_ratings, avg(r.rating) AS mean_rating, count(DISTINCT r.user_id) AS n_users
 FROM ratings r JOIN raters p USING (user_id)
 GROUP BY 1, 2

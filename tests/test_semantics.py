@@ -57,11 +57,11 @@ def test_sql_range_and_strict_bound_and_derived_columns(spark, tmp_path):
 
 
 def test_validate_people_reports_first_failing_rule(spark, tmp_path):
-    rows = [(1, "  ", 30, 5), (2, "b", 130, -1), (3, "c", 30, -1), (4, "d", 30, 5), (4, "d", 30, 5)]
+    rows = [(1, "  ", 30, 5), (2, "b", 130, -1), (3, "c", 30, -1), (4, "d", 30, 5), (4, "d", 30, 5), (5, "\u3000\t", 9, 1)]
     folder = write_tables(spark, str(tmp_path / "in"), people=rows)
     out = people.validate_people(spark, folder, out=str(tmp_path / "out"))
-    assert as_dict(out, "id", "reason") == {1: "name", 2: "age", 3: "friends", 4: None}
-    assert out.count() == 4
+    assert as_dict(out, "id", "reason") == {1: "name", 2: "age", 3: "friends", 4: None, 5: "name"}
+    assert out.count() == 5
     assert spark.read.parquet(str(tmp_path / "out" / "clean")).count() == 1
 
 
