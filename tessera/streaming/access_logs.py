@@ -10,8 +10,9 @@ or counted twice.
 Sinks:
 
 - parsed lines: append to a Parquet table (the file sink commits each micro-batch exactly once);
-- running counts in complete mode: each micro-batch overwrites the result table with the
-  full, updated counts (idempotent if a batch is replayed);
+- running counts in complete mode: each micro-batch writes the full, updated counts to its
+  own epoch folder (rewritten if that batch is replayed), and the current table is the latest
+  epoch folder;
 - running counts in update mode: each micro-batch writes its changed rows to its own epoch
   folder of a change log, and the current table is the latest row per key;
 - watermarked windows in append mode: each window is written once, after it is final.
@@ -19,6 +20,7 @@ Sinks:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from tessera.operators.upsert import latest_per_key
 from tessera.plans.logs import WINDOW_LENGTH, WINDOW_SLIDE, endpoint_counts, sliding_window_counts, status_counts
 
 LOG_BATCH_SCHEMA = "line_id bigint, file_name string, value string"
+_EPOCH = re.compile(r"/epoch=([0-9]+)/")
 
 
 def log_stream(
@@ -77,14 +80,25 @@ def start_parse_to_table(
     return _start(writer, "parse_access_log", checkpoint, trigger).start(table)
 
 
-def _overwrite_each_batch(table: str, order: Sequence[str] = ()):
+def _snapshot_each_batch(table: str, order: Sequence[str] = ()):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = batch.orderBy(*order) if order else batch
-        out.write.mode("overwrite").parquet(table)
+        out.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
     return write
 
 
+def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest epoch folder of a complete-mode result table.
+
+    Only the file listing is inspected on the driver (one name per written file) to find
+    the newest epoch; the rows are then read from that folder alone.
+    """
+    files = spark.read.parquet(table).inputFiles()
+    epochs = {int(m.group(1)) for m in (_EPOCH.search(f) for f in files) if m}
+    return spark.read.parquet(f"{table}/epoch={max(epochs)}")
+
+
 def _changelog_each_batch(table: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
@@ -101,9 +115,9 @@ def start_status_counts(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Running lines per status; after each micro-batch the full counts replace ``table``."""
+    """Running lines per status; after each micro-batch the full counts form a new snapshot."""
     counts = status_counts(parsed_log_stream(spark, folder, max_files_per_trigger, fmt))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table))
     return _start(writer, "stream_status_counts", checkpoint, trigger).start()
 
 
@@ -144,7 +158,7 @@ def start_top_endpoints(
     """
     counts = sliding_window_counts(parsed_log_stream(spark, folder, max_files_per_trigger), "event_time", length, slide)
     ordered = counts.orderBy(F.col("n").desc(), "window_start", "endpoint")
-    writer = ordered.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
+    writer = ordered.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table))
     return _start(writer, "stream_top_endpoints", checkpoint, trigger).start()
 
 

@@ -63,7 +63,7 @@ def test_running_status_counts_equal_batch(spark, tmp_path):
     rows, table = run_waves(
         spark, tmp_path, lambda i, t, c: access_logs.start_status_counts(spark, i, t, c, max_files_per_trigger=2)
     )
-    assert rows_of(spark.read.parquet(table)) == rows_of(status_counts(batch_parsed(spark, rows)))
+    assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(status_counts(batch_parsed(spark, rows)))
 
 
 def test_update_mode_endpoint_counts_equal_batch(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_windowed_counts_equal_batch_in_complete_mode(spark, tmp_path):
         spark, tmp_path, lambda i, t, c: access_logs.start_top_endpoints(spark, i, t, c, max_files_per_trigger=2)
     )
     expected = sliding_window_counts(batch_parsed(spark, rows))
-    assert rows_of(spark.read.parquet(table)) == rows_of(expected)
+    assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(expected)
 
 
 def test_processing_time_windows_count_every_line_six_times(spark, tmp_path):
@@ -118,4 +118,4 @@ def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
         query = access_logs.start_status_counts(spark, incoming, table, checkpoint, fmt="text")
         query.awaitTermination(300)
         assert query.exception() is None
-    assert rows_of(spark.read.parquet(table)) == rows_of(status_counts(batch_parsed(spark, rows)))
+    assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(status_counts(batch_parsed(spark, rows)))
