@@ -23,7 +23,7 @@ WINDOW_SLIDE = "5 seconds"
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, host, time_text, event_time, method, endpoint, protocol, status, content_size)``."""
-    return parse_access_lines(spread_over_cores(read_table(spark, folder, "access_lines")))
+    return parse_access_lines(spread_over_cores(read_table(spark, folder, "access_lines"), "line_id"))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def unusable_reason() -> Column:
 def unparsed_log_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """``(line_id, file_name, value, reason)``: unusable lines, written to a quarantine table."""
     out = out or fresh_folder(spark, "log_quarantine")
-    lines = spread_over_cores(read_table(spark, folder, "access_lines"))
+    lines = spread_over_cores(read_table(spark, folder, "access_lines"), "line_id")
     parsed = parse_access_lines(lines, keep=("line_id", "file_name", "value"))
     bad = parsed.select("line_id", "file_name", "value", unusable_reason().alias("reason")).where(
         F.col("reason").isNotNull()

@@ -15,36 +15,41 @@ def book_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_lines").select("value")
 
 
+def _spread_lines(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("value",)) -> DataFrame:
+    """Book lines spread over all cores (by line id) for tokenising, keeping ``columns``."""
+    lines = read_table(spark, folder, "book_lines").select("line_id", *columns)
+    return spread_over_cores(lines, "line_id").select(*columns)
+
+
 def line_count(spark: SparkSession, folder: str) -> DataFrame:
     """``n_lines``: every line counts, blank and repeated ones included."""
     return book_text(spark, folder).agg(F.count("*").alias("n_lines"))
 
 
 def _word_counts(lines: DataFrame, tokens) -> DataFrame:
-    words = spread_over_cores(lines).select(F.explode(tokens(F.col("value"))).alias("word"))
+    words = lines.select(F.explode(tokens(F.col("value"))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def word_count_unicode(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)`` over case-folded Unicode words, empty token kept; by n, then word."""
-    return _word_counts(book_text(spark, folder), unicode_tokens).orderBy("n", "word")
+    return _word_counts(_spread_lines(spark, folder), unicode_tokens).orderBy("n", "word")
 
 
 def word_count_ascii(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)`` over case-kept ASCII words, empty token kept; by n, then word."""
-    return _word_counts(book_text(spark, folder), ascii_tokens).orderBy("n", "word")
+    return _word_counts(_spread_lines(spark, folder), ascii_tokens).orderBy("n", "word")
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """``(rank, word, n)``: the k most frequent case-folded words, empty token excluded."""
-    lines = book_text(spark, folder)
-    counts = _word_counts(lines, lambda v: non_empty(unicode_tokens(v)))
+    counts = _word_counts(_spread_lines(spark, folder), lambda v: non_empty(unicode_tokens(v)))
     return top_k(counts, k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n")
 
 
 def top_words_per_book(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(book_id, rank, word, n)``: each book's k most frequent case-folded words."""
-    lines = spread_over_cores(read_table(spark, folder, "book_lines").select("book_id", "value"))
+    lines = _spread_lines(spark, folder, ("book_id", "value"))
     words = lines.select("book_id", F.explode(non_empty(unicode_tokens(F.col("value")))).alias("word"))
     counts = words.groupBy("book_id", "word").agg(F.count("*").alias("n"))
     ranked = top_k_per_group(counts, ["book_id"], k, [F.col("n").desc(), F.col("word").asc()])
