@@ -170,44 +170,42 @@ def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_G
     ``gap_seconds`` after the previous one. Lines without a host or a time are ignored;
     ``n_endpoints`` counts distinct non-empty endpoints.
 
-    Requests are first summarised per host and minute (first and last time, count), so the
-    per-host ordering that cuts sessions runs over at most one row per active minute: a host
-    sending a third of all lines still yields a small, bounded window partition. Distinct
-    endpoints are counted from (host, minute, endpoint) triples joined to the session ids.
+    Requests are first summarised per host, minute and endpoint (first and last time,
+    count), and then per host and minute, so the per-host ordering that cuts sessions runs
+    over at most one row per active minute: a host sending a third of all lines still yields
+    a small, bounded window partition. The summaries are then labelled with their session and
+    aggregated once more, distinct endpoints included.
     """
     if gap_seconds < SESSION_BUCKET_SECONDS:
         raise ValueError(f"gap_seconds must be at least {SESSION_BUCKET_SECONDS}")
     timed = parsed_log(spark, folder).where((F.col("host") != "") & F.col("event_time").isNotNull())
     secs = F.unix_seconds(F.col("event_time"))
-    keyed = timed.select("host", "endpoint", secs.alias("t"), F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"))
-    buckets = keyed.groupBy("host", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count("*").alias("n")
+    per_endpoint = timed.groupBy("host", F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"), "endpoint").agg(
+        F.min(secs).alias("first_t"), F.max(secs).alias("last_t"), F.count("*").alias("n")
     )
+    buckets = per_endpoint.groupBy("host", "bucket").agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
     by_host = Window.partitionBy("host").orderBy("bucket")
     starts = F.coalesce(
         ((F.col("first_t") - F.lag("last_t").over(by_host)) >= F.lit(gap_seconds)).cast("int"), F.lit(1)
     )
-    sessions = buckets.withColumn("_new", starts).withColumn(
-        "session", F.sum("_new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = (
+        buckets.withColumn("_new", starts)
+        .withColumn("session", F.sum("_new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .select("host", "bucket", "session")
     )
-    per_session = sessions.groupBy("host", "session").agg(
-        F.min("first_t").alias("_start"), F.max("last_t").alias("_end"), F.sum("n").alias("n_requests")
-    )
-    endpoints = (
-        keyed.where(F.col("endpoint") != "")
-        .select("host", "bucket", "endpoint")
-        .distinct()
-        .join(sessions.select("host", "bucket", "session"), ["host", "bucket"])
-        .groupBy("host", "session")
-        .agg(F.countDistinct("endpoint").alias("n_endpoints"))
+    labelled = per_endpoint.join(sessions, ["host", "bucket"])
+    per_session = labelled.groupBy("host", "session").agg(
+        F.min("first_t").alias("_start"),
+        F.max("last_t").alias("_end"),
+        F.sum("n").alias("n_requests"),
+        F.countDistinct(F.when(F.col("endpoint") != "", F.col("endpoint"))).alias("n_endpoints"),
     )
-    joined = per_session.join(endpoints, ["host", "session"], "left")
-    return joined.select(
+    return per_session.select(
         "host",
         F.timestamp_seconds("_start").alias("session_start"),
         F.timestamp_seconds("_end").alias("session_end"),
         "n_requests",
-        F.coalesce(F.col("n_endpoints"), F.lit(0)).alias("n_endpoints"),
+        "n_endpoints",
     )
 
 
