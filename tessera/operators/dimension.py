@@ -31,6 +31,21 @@ def with_attribute(facts: DataFrame, dim: DataFrame, key: str, value: str, fact_
     return facts.join(reduced, fact_key, "left")
 
 
+def with_attribute_for_few(
+    facts: DataFrame, dim: DataFrame, key: str, value: str, fact_key: str | None = None
+) -> DataFrame:
+    """As ``with_attribute``, for a fact table whose size is bounded by a parameter (top-k).
+
+    Only the dimension rows whose key occurs in ``facts`` are reduced: the fact keys (at
+    most k rows) are broadcast into a semi-join on the dimension scan, so a large catalogue
+    is filtered in place instead of being aggregated whole to enrich k rows.
+    """
+    fact_key = fact_key or key
+    wanted = F.broadcast(facts.select(F.col(fact_key).alias(key)).distinct())
+    relevant = dim.join(wanted, key, "left_semi")
+    return with_attribute(facts, relevant, key, value, fact_key)
+
+
 def lookup(dim: DataFrame, key: str, value: str, key_value: int) -> DataFrame:
     """Exactly one row ``(key, value)`` for ``key_value``, with a null value if it is unknown."""
     wanted = dim.where(F.col(key) == F.lit(key_value))

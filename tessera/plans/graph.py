@@ -84,6 +84,12 @@ def vertex_degree(spark: SparkSession, folder: str) -> DataFrame:
     return degrees(spark, folder)
 
 
+def _names_for(best: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the ids in a bounded result (top-k), filtering the name table to those ids."""
+    wanted = F.broadcast(best.select("id").distinct())
+    return one_value_per_key(read_table(spark, folder, "vertex_names").join(wanted, "id", "left_semi"), "id", "name")
+
+
 def _names(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, name)`` with one row per id that has any name row; greatest non-null name."""
     return one_value_per_key(read_table(spark, folder, "vertex_names"), "id", "name")
@@ -92,7 +98,7 @@ def _names(spark: SparkSession, folder: str) -> DataFrame:
 def most_connected_vertex(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, degree, name)``: the highest degree, lowest id on ties."""
     best = top_k(degrees(spark, folder), 1, [F.col("degree").desc(), F.col("id").asc()])
-    return best.join(_names(spark, folder), "id", "left").select("id", "degree", "name")
+    return best.join(_names_for(best, spark, folder), "id", "left").select("id", "degree", "name")
 
 
 def least_connected_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +121,7 @@ def vertex_degree_named(spark: SparkSession, folder: str) -> DataFrame:
 def top_connected_vertices(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """``(rank, id, degree, name)``: the k highest degrees, lower id on ties."""
     best = top_k(degrees(spark, folder), k, [F.col("degree").desc(), F.col("id").asc()])
-    return best.join(_names(spark, folder), "id", "left").select("rank", "id", "degree", "name")
+    return best.join(_names_for(best, spark, folder), "id", "left").select("rank", "id", "degree", "name")
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.strings import strip_white_space
-from tessera.operators.dimension import lookup, with_attribute
+from tessera.operators.dimension import lookup, with_attribute, with_attribute_for_few
 from tessera.operators.quarantine import classify, read_clean_and_quarantine, write_clean_and_quarantine
 from tessera.operators.ranking import top_k
 from tessera.operators.upsert import merge_latest
@@ -71,7 +71,7 @@ def top_rated_items(spark: SparkSession, folder: str, k: int = 10, min_count: in
         .withColumn("mean_rating", exact_mean(F.col("_sum"), F.col("n_ratings")))
     )
     best = top_k(stats, k, [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()])
-    titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title")
+    titled = with_attribute_for_few(best, read_table(spark, folder, "titles"), "item_id", "title")
     return titled.select("rank", "item_id", "title", "mean_rating", "n_ratings")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cosine
-from tessera.operators.dimension import with_attribute
+from tessera.operators.dimension import with_attribute_for_few
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def popular_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     ratings = read_table(spark, folder, "ratings").where(F.col("item_id").isNotNull())
     counts = ratings.groupBy("item_id").agg(F.count("*").alias("n"))
     best = top_k(counts, k, [F.col("n").desc(), F.col("item_id").asc()])
-    titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title")
+    titled = with_attribute_for_few(best, read_table(spark, folder, "titles"), "item_id", "title")
     return titled.select("rank", "item_id", "n", "title")
 
 
@@ -53,7 +53,9 @@ def similar_items(
     """
     scores = cosine.similarity_to(read_table(spark, folder, "ratings"), item_id)
     best = best_partners(scores, min_score, min_pairs, k)
-    titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title", fact_key="other_item_id")
+    titled = with_attribute_for_few(
+        best, read_table(spark, folder, "titles"), "item_id", "title", fact_key="other_item_id"
+    )
     return titled.select("rank", F.col("other_item_id").alias("item_id"), "title", "score", "num_pairs")
 
 
