@@ -106,6 +106,25 @@ def precipitation_total_by_station(spark: SparkSession, folder: str) -> DataFram
     return per_station.select("station_id", tenths(F.col("_total")).alias("total_mm"), "n_days", "wet_days")
 
 
+def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station_id, kind, n_days, first_date, last_date, coverage)`` per station and kind.
+
+    Counts the distinct days with a valid reading (value present, not the missing marker,
+    quality check passed, and a real yyyymmdd date), the first and last such day, and
+    ``coverage = n_days / (last_date - first_date + 1)``, the share of days in the
+    station's reporting span that have a usable reading of that kind. Copies count once.
+    """
+    readings = _readings(spark, folder)
+    day = F.try_to_date(F.col("obs_date").cast("string"), "yyyyMMdd")
+    real = F.col("obs_date").cast("string").rlike("^[0-9]{8}$") & (F.date_format(day, "yyyyMMdd") == F.col("obs_date").cast("string"))
+    valid = readings.where(valid_reading() & F.coalesce(real, F.lit(False))).select("station_id", "kind", day.alias("day"))
+    per_kind = valid.groupBy("station_id", "kind").agg(
+        F.countDistinct("day").alias("n_days"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+    span = F.datediff(F.col("last_date"), F.col("first_date")) + 1
+    return per_kind.withColumn("coverage", F.col("n_days").cast("double") / span)
+
+
 def observation_rules() -> list[tuple[str, Column]]:
     """Validation rules for readings, in the order they are reported."""
     text = F.col("obs_date").cast("string")
@@ -177,3 +196,11 @@ FROM (SELECT *, CASE
       END AS reason
       FROM (SELECT DISTINCT * FROM observations))
 """
+STATION_COVERAGE_SQL = f"""
+SELECT station_id, kind, count(DISTINCT d) AS n_days, min(d) AS first_date, max(d) AS last_date,
+       count(DISTINCT d)::DOUBLE / (date_diff('day', min(d), max(d)) + 1) AS coverage
+FROM (SELECT station_id, kind, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS d, obs_date
+      FROM observations WHERE {_DUCK_VALID} AND regexp_full_match(CAST(obs_date AS VARCHAR), '[0-9]{{8}}'))
+WHERE d IS NOT NULL AND strftime(d, '%Y%m%d') = CAST(obs_date AS VARCHAR)
+GROUP BY station_id, kind
+"""
