@@ -29,6 +29,11 @@ STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})(?:[^0-9]|$)'
 # Digits after the status and a space.
 SIZE_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} ([0-9]+)'
 
+# The quoted referrer of a Combined Log Format line, after the status and size.
+REFERRER_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
+# The host part of an absolute URL.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)"
+
 PARSED_COLUMNS = [
     "host",
     "time_text",
@@ -68,3 +73,8 @@ def parse_fields(value: Column) -> list[Column]:
 def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Parse every line of ``lines.value``; ``keep`` columns are carried through first."""
     return lines.select(*keep, *parse_fields(F.col("value")))
+
+
+def referrer_host(value: Column) -> Column:
+    """Host of the referrer URL of a Combined Log Format line; '' if absent, '-' or relative."""
+    return F.regexp_extract(F.regexp_extract(value, REFERRER_PATTERN, 1), URL_HOST_PATTERN, 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.access_log import PARSED_COLUMNS, parse_access_lines
+from tessera.functions.access_log import PARSED_COLUMNS, parse_access_lines, referrer_host
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.sources.tables import read_table, spread_over_cores
 from tessera.sources.workspace import fresh_folder
@@ -156,6 +156,26 @@ def approx_content_size_quantiles(spark: SparkSession, folder: str, accuracy: in
     return per.select("endpoint", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
+def top_referrers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(rank, referrer_host, n_requests, n_hosts)``: the k referring sites sending most traffic.
+
+    Only Combined Log Format lines whose referrer is an absolute URL count; the referring
+    site is the URL's host, compared as exact text. ``n_hosts`` counts the distinct client
+    hosts (non-empty) among those requests. Ties in ``n_requests`` go to the lower host.
+    """
+    lines = spread_over_cores(read_table(spark, folder, "access_lines"), "line_id")
+    refs = lines.select(
+        referrer_host(F.col("value")).alias("referrer_host"),
+        F.regexp_extract(F.col("value"), r"^([^ ]*) ", 1).alias("host"),
+    ).where(F.col("referrer_host") != "")
+    counts = refs.groupBy("referrer_host").agg(
+        F.count("*").alias("n_requests"),
+        F.countDistinct(F.when(F.col("host") != "", F.col("host"))).alias("n_hosts"),
+    )
+    best = top_k(counts, k, [F.col("n_requests").desc(), F.col("referrer_host").asc()])
+    return best.select("rank", "referrer_host", "n_requests", "n_hosts")
+
+
 # Inactivity that ends a client session.
 SESSION_GAP_SECONDS = 30 * 60
 # Width of the per-host time buckets summarised before sessions are cut; it must not exceed
@@ -282,3 +302,13 @@ SELECT host, to_timestamp(min(t))::TIMESTAMP AS session_start, to_timestamp(max(
        count(*) AS n_requests, count(DISTINCT endpoint) FILTER (WHERE endpoint <> '') AS n_endpoints
 FROM numbered GROUP BY host, session
 """
+TOP_REFERRERS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, referrer_host) AS INTEGER) AS rank, referrer_host, n_requests, n_hosts
+FROM (SELECT referrer_host, count(*) AS n_requests, count(DISTINCT host) FILTER (WHERE host <> '') AS n_hosts
+      FROM (SELECT regexp_extract(regexp_extract(value, '^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"', 1),
+                                  '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)', 1) AS referrer_host,
+                   regexp_extract(value, '^([^ ]*) ', 1) AS host
+            FROM access_lines)
+      WHERE referrer_host <> '' GROUP BY referrer_host)
+QUALIFY rank <= 10
+"""

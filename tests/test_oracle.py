@@ -67,6 +67,7 @@ CASES.update(
         "degrees_of_separation": (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL),
         "parse_access_log": (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
         "host_sessions": (logs.host_sessions, logs.HOST_SESSIONS_SQL),
+        "top_referrers": (logs.top_referrers, logs.TOP_REFERRERS_SQL),
         "station_coverage": (weather.station_coverage, weather.STATION_COVERAGE_SQL),
         "genre_rating_summary": (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),
         "rater_demographics": (ratings.rater_demographics, ratings.RATER_DEMOGRAPHICS_SQL),
