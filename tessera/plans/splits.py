@@ -131,8 +131,9 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
     The model predicts ``mu + b_item + b_user`` clipped to 1..5, where, on the training
     rows of fold i, ``mu`` is the mean rating, ``b_item`` the shrunk mean residual of the
     item and ``b_user`` the shrunk mean residual of the user after the item offset. Training
-    statistics of fold i are whole-table sums minus fold-i sums, so no training set is ever
-    materialised k times; only the user step copies each row to the k-1 folds it trains.
+    statistics of fold i are whole-table sums minus fold-i sums (one aggregation per item
+    holding a sum and a count per fold), so no training set is ever materialised k times;
+    only the user step copies each row to the k-1 folds it trains.
     """
     r = F.col("rating").cast("double")
     per_fold = folded.groupBy("fold").agg(F.sum(r).alias("_s"), F.count("*").alias("_n"))
@@ -141,14 +142,14 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
     grand_n = F.sum("_n").over(everything)
     mu = per_fold.select(F.col("fold").alias("i"), ((grand_s - F.col("_s")) / (grand_n - F.col("_n"))).alias("mu"))
 
-    item_fold = folded.groupBy("item_id", "fold").agg(F.sum(r).alias("_s"), F.count("*").alias("_n"))
-    item_all = item_fold.groupBy("item_id").agg(F.sum("_s").alias("_ts"), F.sum("_n").alias("_tn"))
-    item_i = item_all.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(k))))
-    item_i = item_i.join(
-        item_fold.select("item_id", F.col("fold").alias("i"), "_s", "_n"), ["item_id", "i"], "left"
-    ).join(F.broadcast(mu), "i")
-    train_s = F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))
-    train_n = F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))
+    fold_sums = F.array(*[F.coalesce(F.sum(F.when(F.col("fold") == f, r)), F.lit(0.0)) for f in range(1, k + 1)])
+    fold_counts = F.array(*[F.count(F.when(F.col("fold") == f, True)) for f in range(1, k + 1)])
+    item_stats = folded.groupBy("item_id").agg(
+        F.sum(r).alias("_ts"), F.count("*").alias("_tn"), fold_sums.alias("_fs"), fold_counts.alias("_fn")
+    )
+    item_i = item_stats.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(k)))).join(F.broadcast(mu), "i")
+    train_s = F.col("_ts") - F.element_at("_fs", F.col("i"))
+    train_n = F.col("_tn") - F.element_at("_fn", F.col("i"))
     item_bias = item_i.select(
         "item_id", "i", ((train_s - F.col("mu") * train_n) / (train_n + F.lit(ITEM_SHRINKAGE))).alias("b_item")
     )
