@@ -74,6 +74,31 @@ def read_pipe_latin1(spark: SparkSession, path: str, schema: str = "item_id bigi
     return read_delimited(spark, path, schema, sep="|", encoding="ISO-8859-1")
 
 
+def parse_delimited_lines(
+    lines: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    sep: str = ",",
+    strict: bool = False,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Split each ``value`` line at ``sep`` and type its fields by position.
+
+    ``fields`` lists ``(name, type)`` for positions 0, 1, ... ; empty fields are kept as
+    pieces. By default a missing field or one that does not parse as its type becomes
+    null; with ``strict=True`` either raises (ANSI casts), for inputs that must be clean.
+    ``keep`` columns of ``lines`` are carried through first.
+    """
+    pieces = F.split(F.col("value"), f"\\Q{sep}\\E", -1)
+    columns = []
+    for position, (name, type_name) in enumerate(fields):
+        if strict:
+            column = F.element_at(pieces, position + 1).cast(type_name)
+        else:
+            column = F.get(pieces, position).try_cast(type_name)
+        columns.append(column.alias(name))
+    return lines.select(*keep, *columns)
+
+
 def delimited_line(columns: Sequence[str | Column], sep: str) -> Column:
     """One text line from ``columns``: values cast to text, nulls as empty fields."""
     fields = [F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("")) for c in columns]

@@ -268,3 +268,17 @@ def test_map_lookup_returns_null_for_unknown_keys(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
     got = [r[0] for r in df.select(map_lookup(F.col("id"), {1: "one", 3: "three"})).collect()]
     assert got == ["one", None, None]
+
+
+def test_delimited_lines_parse_by_position(spark):
+    from pyspark.errors import PySparkException
+
+    from tessera.sources.delimited import parse_delimited_lines
+
+    # Made-up lines for the test: a clean one, an extra field, a missing field, a bad number.
+    lines = spark.createDataFrame([("1|ann|30",), ("2|bob|41|x",), ("3|cy",), ("4||old",)], "value string")
+    fields = [("id", "bigint"), ("name", "string"), ("age", "int")]
+    got = {r["id"]: (r["name"], r["age"]) for r in parse_delimited_lines(lines, fields, sep="|").collect()}
+    assert got == {1: ("ann", 30), 2: ("bob", 41), 3: ("cy", None), 4: ("", None)}
+    with pytest.raises(PySparkException):
+        parse_delimited_lines(lines, fields, sep="|", strict=True).collect()
