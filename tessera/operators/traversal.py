@@ -1,11 +1,14 @@
 """Breadth-first search over a directed edge list, one hop per Spark job round.
 
 Links run only from a source vertex to the ids it lists. Each round joins the current
-frontier to the edge entries, and only the frontier moves: the entries are partitioned by
-source once and checkpointed, so later rounds reuse that partitioning and never reshuffle
-the graph. The Spark driver receives only tiny answers (whether the target was hit, whether the
-frontier is empty), and every round's frontier is checkpointed to the shared checkpoint
-folder, which cuts the lineage so a lost executor recomputes one round, not all of them.
+frontier to the edge entries. The entries are spread evenly once (by a hash of the whole
+edge, so a vertex listing a third of all entries is not confined to one partition) and
+checkpointed; a small frontier is then broadcast into a join that streams the entries where
+they lie, and a large one is shuffled with the entries, where adaptive execution splits the
+partition of a hot source. The Spark driver receives only tiny answers (whether the target
+was hit, whether the frontier is empty), and every round's frontier is checkpointed to the
+shared checkpoint folder, which cuts the lineage so a lost executor recomputes one round,
+not all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from tessera.sources.workspace import ensure_checkpoint_dir
 def _prepare_entries(entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     ensure_checkpoint_dir(spark)
-    return entries.select("src", "dst").repartition("src").checkpoint(eager=True)
+    edges = entries.select("src", "dst")
+    return edges.repartition(F.xxhash64("src", "dst")).checkpoint(eager=True)
 
 
 def _start(entries: DataFrame, source: int) -> DataFrame:
