@@ -177,3 +177,52 @@ def test_written_sets_are_sorted_by_user_then_item(spark, tmp_path):
                     user, item = line.rstrip("\n").split("\t")[:2]
                     keys.append((int(user), int(item)))
         assert keys == sorted(keys), set_dir
+
+
+def model_bfs(entries, source, max_depth):
+    adjacency = defaultdict(list)
+    for s, d in entries:
+        adjacency[s].append(d)
+    dist = {source: 0}
+    frontier = [source]
+    for depth in range(1, max_depth + 1):
+        nxt = []
+        for v in frontier:
+            for d in adjacency[v]:
+                if d not in dist:
+                    dist[d] = depth
+                    nxt.append(d)
+        frontier = nxt
+    return dist
+
+
+def model_separation(entries, source, target, max_depth):
+    adjacency = defaultdict(list)
+    for s, d in entries:
+        adjacency[s].append(d)
+    visited, frontier = {source}, {source}
+    for depth in range(1, max_depth + 1):
+        hits = sum(1 for v in frontier for d in adjacency[v] if d == target)
+        if hits:
+            return [(depth, hits)]
+        frontier = {d for v in frontier for d in adjacency[v]} - visited
+        if not frontier:
+            return []
+        visited |= frontier
+    return []
+
+
+@pytest.mark.parametrize("seed,partitions", [(21, 1), (22, 4)])
+def test_breadth_first_search_matches_model(spark, seed, partitions):
+    from tessera.operators import traversal
+
+    rng = random.Random(seed)
+    entries = [(rng.randint(1, 40), rng.randint(1, 45)) for _ in range(90)]
+    entries += [(3, rng.randint(1, 45)) for _ in range(30)]
+    entries += entries[:10]
+    df = spark.createDataFrame(entries, "src bigint, dst bigint").repartition(partitions)
+    got = {r["id"]: r["distance"] for r in traversal.bfs_distances(df, 1, max_depth=4).collect()}
+    assert got == model_bfs(entries, 1, 4)
+    for target in (1, 3, 17, 44):
+        result = [(r["distance"], r["hits"]) for r in traversal.degrees_of_separation(df, 1, target, 5).collect()]
+        assert result == model_separation(entries, 1, target, 5), target
