@@ -6,20 +6,21 @@ numbered locally, and every range is shifted by the total weight of the ranges b
 The per-range totals form a table with one row per range, so its size is bounded by the
 partition count, not by the data, and it is the only thing broadcast.
 
-The range-partitioned rows are persisted before they are read twice (once to number, once
-to total). Both reads must see the same ranges: two separate range shuffles would sample
-their boundaries separately and could disagree. Persisted blocks that are lost are rebuilt
-from the same shuffle, with the same partitioner, so the ranges stay consistent.
+The range-partitioned rows are checkpointed to the shared checkpoint folder before they are
+read twice (once to number, once to total). Both reads must see the same ranges: two
+separate range shuffles would sample their boundaries separately and could disagree. The
+checkpoint fixes the ranges once, cuts the lineage, and survives the loss of any executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import ensure_checkpoint_dir
+
 
 def with_global_position(
     df: DataFrame,
@@ -36,13 +37,14 @@ def with_global_position(
     all weights (the row count without ``weight``).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     ranged = (
         df.withColumn("_w", w_col)
         .repartitionByRange(n, *order)
         .withColumn("_range", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
 
     local = ranged.withColumn(

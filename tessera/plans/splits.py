@@ -5,13 +5,13 @@ nulls first), never on file order or partitioning. Rows equal in all four column
 interchangeable copies; each row gets a row id as a final tie-break, so a large group of
 copies is spread over several ranges of the range-partitioned sort like any other rows,
 instead of being collapsed into one row and expanded again in a single task. Row ids come
-from the input partitioning, which is fixed for a file scan; should they ever differ on a
-recomputation, only the order among identical copies changes, which changes no result.
+from the input partitioning, which is fixed for a file scan, so every branch of a plan that
+re-reads the input sees the same ids; should they ever differ on a recomputation, only the
+order among identical copies changes, which changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +88,7 @@ def label_holdout(rows: DataFrame, start: int = 1, stop: int = 10, max_test: int
     then walked in global order (a distributed global ordinal) to apply the cap, and the
     chosen row ids are joined back to all rows.
     """
-    tagged = with_row_ids(rows.select(*RATING_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = with_row_ids(rows.select(*RATING_COLUMNS))
     by_user = Window.partitionBy("user_id").orderBy(
         *[F.col(c).asc_nulls_first() for c in ["ts", "item_id", "rating"]], F.col("_row").asc()
     )
@@ -182,9 +182,7 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
 def rating_prediction_eval(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(fold, n_test, rmse, baseline_rmse)``: k-fold error of a bias model vs the mean."""
     ratings = read_table(spark, folder, "ratings").where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    # The folded rows feed four aggregations; keep them rather than re-deriving positions.
-    folded = assign_folds(ratings, k).persist(StorageLevel.MEMORY_AND_DISK)
-    errors = _bias_model_errors(folded, k)
+    errors = _bias_model_errors(assign_folds(ratings, k), k)
     return errors.select(F.col("i").cast("int").alias("fold"), "n_test", "rmse", "baseline_rmse").orderBy("fold")
 
 
