@@ -73,6 +73,12 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf001, job):
     assert any("Exchange" in lines[i] for i in range(limits[0], limits[-1])), plan
 
 
-def test_global_order_uses_range_partitioning(spark, sf001):
+def test_global_order_numbers_fixed_ranges_in_parallel(spark, sf001):
     plan = plan_text(splits.kfold_split(spark, sf001))
-    assert "rangepartitioning" in plan.lower()
+    tree = plan.split("\n\n")[0]
+    # The range-partitioned rows are read back from their checkpoint, and every window over
+    # them is partitioned by range; only the per-range totals meet in one partition.
+    assert "Scan ExistingRDD" in tree
+    assert "hashpartitioning(_range" in plan
+    single = [ln for ln in plan.splitlines() if "SinglePartition" in ln]
+    assert len(single) <= 1
