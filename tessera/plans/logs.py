@@ -144,11 +144,12 @@ def approx_distinct_hosts_per_endpoint(spark: SparkSession, folder: str, rsd: fl
     )
 
 
-def approx_content_size_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def approx_content_size_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """``(endpoint, n, p50, p95)``: exact count and approximate median and 95th percentile.
 
-    ``percentile_approx`` keeps a bounded summary per endpoint (rank error about
-    1/accuracy of n) and always returns a value that occurs in the data.
+    ``percentile_approx`` keeps a bounded summary per endpoint (rank error at most n/accuracy,
+    a tenth of the one-percent tolerance these figures are read with) that merges map-side,
+    and always returns a value that occurs in the data.
     """
     sized = parsed_log(spark, folder).where((F.col("endpoint") != "") & F.col("content_size").isNotNull())
     q = F.percentile_approx("content_size", [0.5, 0.95], accuracy)
