@@ -114,7 +114,7 @@ def mean_rating_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 def utc_month(epoch_seconds: Column) -> Column:
     """First day of the UTC calendar month of an epoch-seconds value (any session zone)."""
-    return F.trunc(F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int")), "month")
+    return F.trunc(F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).try_cast("int")), "month")
 
 
 def ratings_per_month(spark: SparkSession, folder: str) -> DataFrame:
