@@ -226,3 +226,37 @@ def test_breadth_first_search_matches_model(spark, seed, partitions):
     for target in (1, 3, 17, 44):
         result = [(r["distance"], r["hits"]) for r in traversal.degrees_of_separation(df, 1, target, 5).collect()]
         assert result == model_separation(entries, 1, target, 5), target
+
+
+def model_tokens(line: str, unicode_words: bool) -> list[str]:
+    import re
+
+    if unicode_words:
+        folded = "".join("i" if c == "İ" else c.lower() for c in line)
+        return re.split(r"[^\w]+", folded)
+    return re.split(r"[^A-Za-z0-9_]+", line, flags=re.ASCII)
+
+
+def test_tokenisers_match_a_python_model_on_random_text(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import ascii_tokens, unicode_tokens
+
+    rng = random.Random(31)
+    pool = (
+        "abcXYZ019_ \t\r.,;:'-—…\"()"
+        "éÉßæñØ"
+        "ΣσςΟΔα"
+        "ЖжИ"
+        "²¹⁵½"
+        "́̈"
+        "İﬁ"
+    )
+    lines = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 25))) for _ in range(300)] + [""]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = {
+        r["i"]: (list(r["u"]), list(r["a"]))
+        for r in df.select("i", unicode_tokens(F.col("value")).alias("u"), ascii_tokens(F.col("value")).alias("a")).collect()
+    }
+    for i, line in enumerate(lines):
+        assert got[i] == (model_tokens(line, True), model_tokens(line, False)), repr(line)
