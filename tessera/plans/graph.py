@@ -43,6 +43,7 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
 
 
 def adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed adjacency lines of the ``graph_lines`` table."""
     return parse_adjacency_lines(read_table(spark, folder, "graph_lines"))
 
 
@@ -81,6 +82,7 @@ def degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vertex_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, degree)`` for every vertex that begins a line (0 when its lines list nobody)."""
     return degrees(spark, folder)
 
 

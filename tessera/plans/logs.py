@@ -1,6 +1,6 @@
 """Access-log analytics in batch: parsing, quarantine of unusable lines, status and
 endpoint statistics, per-host traffic, per-minute traffic, sliding-window top endpoints,
-and exact and approximate distinct counts and quantiles.
+exact and approximate distinct counts and quantiles, referring sites and client sessions.
 
 Every job starts from the same native parse (``functions.access_log``), which keeps every
 line; each job then filters what it needs, and Catalyst prunes the fields it does not.
@@ -27,6 +27,7 @@ def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access-log line, junk included, split into its fields."""
     return parsed_log(spark, folder)
 
 
@@ -63,6 +64,7 @@ def endpoint_counts(parsed: DataFrame) -> DataFrame:
 
 
 def log_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(status, n)`` over the whole log; lines without a status form the null row."""
     return status_counts(parsed_log(spark, folder))
 
 

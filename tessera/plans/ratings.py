@@ -23,6 +23,7 @@ RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 
 def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``ratings`` table with its declared schema."""
     return read_table(spark, folder, "ratings")
 
 
