@@ -13,17 +13,27 @@ not all of them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.sources.workspace import ensure_checkpoint_dir
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (it is cached while written)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def _prepare_entries(entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     ensure_checkpoint_dir(spark)
     edges = entries.select("src", "dst")
-    return edges.repartition(F.xxhash64("src", "dst")).checkpoint(eager=True)
+    return _checkpoint(edges.repartition(F.xxhash64("src", "dst")))
 
 
 def _start(entries: DataFrame, source: int) -> DataFrame:
@@ -43,23 +53,25 @@ def degrees_of_separation(entries: DataFrame, source: int, target: int, max_dept
     """
     entries = _prepare_entries(entries)
     spark = entries.sparkSession
-    frontier = _start(entries, source).checkpoint(eager=True)
+    frontier = _start(entries, source)
     visited = frontier
     for depth in range(1, max_depth + 1):
-        reached = (
+        reached = _checkpoint(
             frontier.join(entries, frontier["id"] == entries["src"])
             .groupBy("dst")
             .agg(F.count("*").alias("entries"))
-            .checkpoint(eager=True)
+            .join(visited.select(F.col("id").alias("dst"), F.lit(True).alias("seen")), "dst", "left")
         )
         hit = reached.where(F.col("dst") == F.lit(target))
-        if not hit.isEmpty():
+        status = reached.agg(
+            F.count(F.when(F.col("dst") == F.lit(target), True)).alias("hit"),
+            F.count(F.when(F.col("seen").isNull(), True)).alias("new"),
+        ).first()
+        if status["hit"]:
             return hit.select(F.lit(depth).cast("int").alias("distance"), F.col("entries").cast("bigint").alias("hits"))
-        frontier = (
-            reached.select(F.col("dst").alias("id")).join(visited, "id", "left_anti").checkpoint(eager=True)
-        )
-        if frontier.isEmpty():
+        if not status["new"]:
             break
+        frontier = reached.where(F.col("seen").isNull()).select(F.col("dst").alias("id"))
         visited = visited.unionByName(frontier)
     return spark.createDataFrame([], "distance int, hits bigint")
 
@@ -70,16 +82,15 @@ def bfs_distances(entries: DataFrame, source: int, max_depth: int = 10) -> DataF
     The source is always reported at distance 0; unreached ids have no row.
     """
     entries = _prepare_entries(entries)
-    frontier = _start(entries, source).checkpoint(eager=True)
+    frontier = _start(entries, source)
     layers = [frontier.select("id", F.lit(0).alias("distance"))]
     visited = frontier
     for depth in range(1, max_depth + 1):
-        frontier = (
+        frontier = _checkpoint(
             frontier.join(entries, frontier["id"] == entries["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
-            .checkpoint(eager=True)
         )
         if frontier.isEmpty():
             break
