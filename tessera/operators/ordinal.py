@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.workspace import ensure_checkpoint_dir
+from tessera.sources.workspace import checkpoint_once
 
 
 def with_global_position(
@@ -37,14 +37,10 @@ def with_global_position(
     all weights (the row count without ``weight``).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    ranged = (
-        df.withColumn("_w", w_col)
-        .repartitionByRange(n, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = checkpoint_once(
+        df.withColumn("_w", w_col).repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     )
 
     local = ranged.withColumn(

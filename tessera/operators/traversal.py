@@ -13,27 +13,15 @@ not all of them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.workspace import ensure_checkpoint_dir
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder, computing it once (it is cached while written)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+from tessera.sources.workspace import checkpoint_once
 
 
 def _prepare_entries(entries: DataFrame) -> DataFrame:
-    spark = entries.sparkSession
-    ensure_checkpoint_dir(spark)
     edges = entries.select("src", "dst")
-    return _checkpoint(edges.repartition(F.xxhash64("src", "dst")))
+    return checkpoint_once(edges.repartition(F.xxhash64("src", "dst")))
 
 
 def _start(entries: DataFrame, source: int) -> DataFrame:
@@ -56,7 +44,7 @@ def degrees_of_separation(entries: DataFrame, source: int, target: int, max_dept
     frontier = _start(entries, source)
     visited = frontier
     for depth in range(1, max_depth + 1):
-        reached = _checkpoint(
+        reached = checkpoint_once(
             frontier.join(entries, frontier["id"] == entries["src"])
             .groupBy("dst")
             .agg(F.count("*").alias("entries"))
@@ -86,7 +74,7 @@ def bfs_distances(entries: DataFrame, source: int, max_depth: int = 10) -> DataF
     layers = [frontier.select("id", F.lit(0).alias("distance"))]
     visited = frontier
     for depth in range(1, max_depth + 1):
-        frontier = _checkpoint(
+        frontier = checkpoint_once(
             frontier.join(entries, frontier["id"] == entries["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
