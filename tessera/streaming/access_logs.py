@@ -80,10 +80,11 @@ def start_parse_to_table(
     return _start(writer, "parse_access_log", checkpoint, trigger).start(table)
 
 
-def _snapshot_each_batch(table: str, order: Sequence[str] = ()):
+def _write_epoch_folders(table: str):
+    """A micro-batch writer putting each batch in ``table/epoch=<id>`` (rewritten on replay)."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = batch.orderBy(*order) if order else batch
-        out.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
     return write
 
@@ -99,13 +100,6 @@ def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/epoch={max(epochs)}")
 
 
-def _changelog_each_batch(table: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
-
-    return write
-
-
 def start_status_counts(
     spark: SparkSession,
     folder: str,
@@ -117,7 +111,7 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Running lines per status; after each micro-batch the full counts form a new snapshot."""
     counts = status_counts(parsed_log_stream(spark, folder, max_files_per_trigger, fmt))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_status_counts", checkpoint, trigger).start()
 
 
@@ -131,7 +125,7 @@ def start_endpoint_counts(
 ) -> StreamingQuery:
     """Running lines per endpoint in update mode: each micro-batch logs only changed counts."""
     counts = endpoint_counts(parsed_log_stream(spark, folder, max_files_per_trigger))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_each_batch(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_endpoint_counts", checkpoint, trigger).start()
 
 
@@ -158,7 +152,7 @@ def start_top_endpoints(
     """
     counts = sliding_window_counts(parsed_log_stream(spark, folder, max_files_per_trigger), "event_time", length, slide)
     ordered = counts.orderBy(F.col("n").desc(), "window_start", "endpoint")
-    writer = ordered.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(table))
+    writer = ordered.writeStream.outputMode("complete").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_top_endpoints", checkpoint, trigger).start()
 
 
@@ -179,7 +173,7 @@ def start_processing_time_windows(
     """
     stamped = parsed_log_stream(spark, folder, max_files_per_trigger).withColumn("processed_at", F.current_timestamp())
     counts = sliding_window_counts(stamped, "processed_at", length, slide)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_each_batch(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_window_counts_processing_time", checkpoint, trigger).start()
 
 
