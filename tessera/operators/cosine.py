@@ -117,17 +117,17 @@ def similarity_to(ratings: DataFrame, item_id: int) -> DataFrame:
     """
     collapsed = collapse_user_items(ratings)
     target = collapsed.where(F.col("item_id") == F.lit(item_id)).select(
-        "user_id", F.col("m").alias("tm"), F.col("s").alias("ts_"), F.col("q").alias("tq")
+        "user_id", F.col("m").alias("t_m"), F.col("s").alias("t_s"), F.col("q").alias("t_q")
     )
     others = collapsed.where(F.col("item_id") != F.lit(item_id))
     sums = (
         others.join(target, "user_id")
         .groupBy(F.col("item_id").alias("other_item_id"))
         .agg(
-            F.sum(F.col("tm") * F.col("m")).alias("num_pairs"),
-            F.sum(F.col("ts_") * F.col("s")).alias("sxy"),
-            F.sum(F.col("tq") * F.col("m")).alias("sxx"),
-            F.sum(F.col("tm") * F.col("q")).alias("syy"),
+            F.sum(F.col("t_m") * F.col("m")).alias("num_pairs"),
+            F.sum(F.col("t_s") * F.col("s")).alias("sxy"),
+            F.sum(F.col("t_q") * F.col("m")).alias("sxx"),
+            F.sum(F.col("t_m") * F.col("q")).alias("syy"),
         )
     )
     return sums.select("other_item_id", cosine_score().alias("score"), "num_pairs")
