@@ -4,8 +4,8 @@ A line looks like::
 
     host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm] "METHOD path PROTOCOL" status size ["referrer" "agent"]
 
-Each field is extracted on its own with a native regular expression, so a malformed field
-never drops the line: unmatched text becomes ``''`` and unmatched numbers become null. The
+Each field is extracted on its own with native string functions and regular expressions,
+so a malformed field never drops the line: unmatched text becomes ``''`` and unmatched numbers become null. The
 status and size are read from their positions after the quoted request, which keeps a user
 name that looks like a status code from being mistaken for one.
 """
@@ -22,12 +22,11 @@ TIME_PATTERN = r"^[^\[]*\[([^\]]*)\]"
 # A time text the timestamp parser may read: dd/Mon/yyyy:HH:mm:ss and a signed offset.
 TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-# Inside the first "..." pair.
-REQUEST_PATTERN = r'^[^"]*"([^"]*)"'
-# Three digits right after the request's closing quote and a space.
-STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})(?:[^0-9]|$)'
+# Three digits right after the request's closing quote and a space, read from the text
+# that follows the closing quote.
+STATUS_PATTERN = r"^ ([0-9]{3})(?:[^0-9]|$)"
 # Digits after the status and a space.
-SIZE_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} ([0-9]+)'
+SIZE_PATTERN = r"^ [0-9]{3} ([0-9]+)"
 
 # The quoted referrer of a Combined Log Format line, after the status and size.
 REFERRER_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
@@ -51,9 +50,17 @@ def _request_part(request: Column, index: int) -> Column:
 
 
 def parse_fields(value: Column) -> list[Column]:
-    """The parsed fields of a log line, in ``PARSED_COLUMNS`` order, as named columns."""
+    """The parsed fields of a log line, in ``PARSED_COLUMNS`` order, as named columns.
+
+    The line is cut once at its first two double quotes: the text between them is the
+    request and the text after them holds status and size, so the long request (paths run to
+    thousands of characters) is scanned once rather than once per field.
+    """
     time_text = F.regexp_extract(value, TIME_PATTERN, 1)
-    request = F.regexp_extract(value, REQUEST_PATTERN, 1)
+    quoted = F.split(value, '"', 3)
+    has_request = F.size(quoted) == 3
+    request = F.when(has_request, F.get(quoted, 1)).otherwise(F.lit(""))
+    after = F.when(has_request, F.get(quoted, 2))
     event_time = F.when(
         time_text.rlike(TIME_SHAPE),
         F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)),
@@ -65,8 +72,8 @@ def parse_fields(value: Column) -> list[Column]:
         F.when(request == "", F.lit("")).otherwise(_request_part(request, 0)).alias("method"),
         _request_part(request, 1).alias("endpoint"),
         _request_part(request, 2).alias("protocol"),
-        F.regexp_extract(value, STATUS_PATTERN, 1).try_cast("int").alias("status"),
-        F.regexp_extract(value, SIZE_PATTERN, 1).try_cast("bigint").alias("content_size"),
+        F.regexp_extract(after, STATUS_PATTERN, 1).try_cast("int").alias("status"),
+        F.regexp_extract(after, SIZE_PATTERN, 1).try_cast("bigint").alias("content_size"),
     ]
 
 
