@@ -28,8 +28,9 @@ STATUS_PATTERN = r"^ ([0-9]{3})(?:[^0-9]|$)"
 # Digits after the status and a space.
 SIZE_PATTERN = r"^ [0-9]{3} ([0-9]+)"
 
-# The quoted referrer of a Combined Log Format line, after the status and size.
-REFERRER_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
+# The quoted referrer of a Combined Log Format line, in the text after the request: it
+# follows the status and the size.
+REFERRER_PATTERN = r'^ [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
 # The host part of an absolute URL.
 URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)"
 
@@ -49,6 +50,13 @@ def _request_part(request: Column, index: int) -> Column:
     return F.coalesce(F.get(F.split(request, " ", -1), index), F.lit(""))
 
 
+def _request_and_rest(value: Column) -> tuple[Column, Column]:
+    """The text inside the first "..." pair ('' if none) and the text after it (null if none)."""
+    quoted = F.split(value, '"', 3)
+    has_request = F.size(quoted) == 3
+    return F.when(has_request, F.get(quoted, 1)).otherwise(F.lit("")), F.when(has_request, F.get(quoted, 2))
+
+
 def parse_fields(value: Column) -> list[Column]:
     """The parsed fields of a log line, in ``PARSED_COLUMNS`` order, as named columns.
 
@@ -57,10 +65,7 @@ def parse_fields(value: Column) -> list[Column]:
     thousands of characters) is scanned once rather than once per field.
     """
     time_text = F.regexp_extract(value, TIME_PATTERN, 1)
-    quoted = F.split(value, '"', 3)
-    has_request = F.size(quoted) == 3
-    request = F.when(has_request, F.get(quoted, 1)).otherwise(F.lit(""))
-    after = F.when(has_request, F.get(quoted, 2))
+    request, after = _request_and_rest(value)
     event_time = F.when(
         time_text.rlike(TIME_SHAPE),
         F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)),
@@ -84,4 +89,5 @@ def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
 
 def referrer_host(value: Column) -> Column:
     """Host of the referrer URL of a Combined Log Format line; '' if absent, '-' or relative."""
-    return F.regexp_extract(F.regexp_extract(value, REFERRER_PATTERN, 1), URL_HOST_PATTERN, 1)
+    _, after = _request_and_rest(value)
+    return F.coalesce(F.regexp_extract(F.regexp_extract(after, REFERRER_PATTERN, 1), URL_HOST_PATTERN, 1), F.lit(""))
