@@ -282,3 +282,36 @@ def test_delimited_lines_parse_by_position(spark):
     assert got == {1: ("ann", 30), 2: ("bob", 41), 3: ("cy", None), 4: ("", None)}
     with pytest.raises(PySparkException):
         parse_delimited_lines(lines, fields, sep="|", strict=True).collect()
+
+
+def test_spreading_only_splits_scans_with_fewer_partitions_than_cores(spark):
+    from tessera.sources.tables import spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_over_cores(narrow, "id").rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores + 2)
+    assert spread_over_cores(wide, "id") is wide
+    assert sorted(r["id"] for r in spread_over_cores(narrow).collect()) == list(range(100))
+
+
+def test_checkpoint_once_keeps_rows_and_cuts_lineage(spark):
+    import contextlib
+    import io
+
+    from tessera.sources.workspace import checkpoint_once
+
+    df = spark.range(50).withColumn("sq", F.col("id") * F.col("id")).repartition(3)
+    saved = checkpoint_once(df)
+    assert sorted(tuple(r) for r in saved.collect()) == [(i, i * i) for i in range(50)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        saved.explain()
+    assert "ExistingRDD" in out.getvalue() and "Range" not in out.getvalue()
+
+
+def test_map_lookup_refuses_large_dictionaries(spark):
+    from tessera.functions.lookup import MAX_ENTRIES, map_lookup
+
+    with pytest.raises(ValueError):
+        map_lookup(F.col("id"), {i: str(i) for i in range(MAX_ENTRIES + 1)})
