@@ -260,3 +260,71 @@ def test_tokenisers_match_a_python_model_on_random_text(spark):
     }
     for i, line in enumerate(lines):
         assert got[i] == (model_tokens(line, True), model_tokens(line, False)), repr(line)
+
+
+def model_log_fields(value: str):
+    import datetime as dt
+    import re
+
+    def extract(pattern, text):
+        m = re.search(pattern, text) if text is not None else None
+        return m.group(1) if m else ""
+
+    host = extract(r"^([^ ]*) ", value)
+    time_text = extract(r"^[^\[]*\[([^\]]*)\]", value)
+    event_time = None
+    if re.fullmatch(r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}", time_text):
+        try:
+            parsed = dt.datetime.strptime(time_text, "%d/%b/%Y:%H:%M:%S %z")
+            event_time = parsed.astimezone(dt.UTC).replace(tzinfo=None)
+        except ValueError:
+            event_time = None
+    pieces = value.split('"', 2)
+    request = pieces[1] if len(pieces) == 3 else ""
+    after = pieces[2] if len(pieces) == 3 else ""
+    parts = request.split(" ")
+    method = "" if request == "" else parts[0]
+    endpoint = parts[1] if len(parts) > 1 else ""
+    protocol = parts[2] if len(parts) > 2 else ""
+    status = extract(r"^ ([0-9]{3})(?:[^0-9]|$)", after)
+    size = extract(r"^ [0-9]{3} ([0-9]+)", after)
+    return (
+        host,
+        time_text,
+        event_time,
+        method,
+        endpoint,
+        protocol,
+        int(status) if status else None,
+        int(size) if size and len(size) < 19 else None,
+    )
+
+
+def test_log_parsing_matches_a_python_model_on_random_lines(spark):
+    from tessera.functions.access_log import PARSED_COLUMNS, parse_access_lines
+
+    rng = random.Random(41)
+    # Made-up log fragments for the test, recombined into well-formed, odd and broken lines.
+    hosts = ["10.0.0.7", "localhost", "::1", "", "dyn-1.example.net", "a b"]
+    users = ["-", "404", "bob"]
+    times = [
+        "[03/Jun/2024:00:00:30 -0000]",
+        "[02/Jun/2024:17:49:15 -0700]",
+        "[03/Jun/2024:01:00:00 +0200]",
+        "[31/Feb/2024:00:00:00 +0000]",
+        "[03/Jun/202",
+        "",
+        "[x]",
+    ]
+    requests = ['"GET /a HTTP/1.1"', '"POST /b?x=1&y=%C3%A9"', '"-"', '""', '"GET  /double"', '"HEAD /c HTTP/2.0', ""]
+    tails = [" 200 123", " 304 -", " 2000 5", " 500", "", ' 200 9 "http://r.example/x" "agent"', " abc"]
+    lines = []
+    for _ in range(400):
+        parts = [rng.choice(hosts), " - ", rng.choice(users), " ", rng.choice(times), " ", rng.choice(requests), rng.choice(tails)]
+        if rng.random() < 0.1:
+            parts = parts[: rng.randint(1, len(parts))]
+        lines.append("".join(parts))
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    got = {r["line_id"]: tuple(r[c] for c in PARSED_COLUMNS) for r in parse_access_lines(df).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == model_log_fields(line), repr(line)
