@@ -15,7 +15,7 @@ from tessera.functions.strings import strip_white_space
 from tessera.operators.dimension import lookup, with_attribute, with_attribute_for_few
 from tessera.operators.quarantine import classify, read_clean_and_quarantine, write_clean_and_quarantine
 from tessera.operators.ranking import top_k
-from tessera.operators.upsert import merge_latest
+from tessera.operators.upsert import latest_per_key, merge_latest
 from tessera.sources.tables import read_table
 from tessera.sources.workspace import fresh_folder
 
@@ -220,13 +220,25 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("item_id").isNotNull() & F.col("rating").between(1, 5) & F.col("ts").isNotNull())
 
 
+RATING_KEY = ["user_id", "item_id"]
+# Later ts wins; on equal ts the larger rating.
+RATING_VERSION = ["ts", "rating"]
+
+
+def merged_current_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The current-rating table after merging a batch (not written)."""
+    changes = valid_ratings(batch).select(*RATING_COLUMNS)
+    combined = changes if current is None else current.select(*RATING_COLUMNS).unionByName(changes)
+    return latest_per_key(combined, RATING_KEY, RATING_VERSION)
+
+
 def merge_current_ratings(current: DataFrame | None, batch: DataFrame, path: str) -> DataFrame:
     """Merge a batch of ratings into the current-rating table written at ``path``.
 
     Per (user, item) the valid row with the greatest ts wins, the larger rating on equal ts;
     an older arrival never replaces a newer rating.
     """
-    return merge_latest(current, valid_ratings(batch).select(*RATING_COLUMNS), ["user_id", "item_id"], ["ts", "rating"], path)
+    return merge_latest(current, valid_ratings(batch).select(*RATING_COLUMNS), RATING_KEY, RATING_VERSION, path)
 
 
 def dedupe_ratings_latest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

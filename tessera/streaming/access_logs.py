@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,15 +90,21 @@ def _write_epoch_folders(table: str):
     return write
 
 
-def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest epoch folder of a complete-mode result table.
+def epochs_written(spark: SparkSession, table: str) -> list[int]:
+    """The epoch folders present under ``table`` (empty if it has none yet).
 
-    Only the file listing is inspected on the driver (one name per written file) to find
-    the newest epoch; the rows are then read from that folder alone.
+    Only the file listing is inspected on the driver (one name per written file).
     """
-    files = spark.read.parquet(table).inputFiles()
-    epochs = {int(m.group(1)) for m in (_EPOCH.search(f) for f in files) if m}
-    return spark.read.parquet(f"{table}/epoch={max(epochs)}")
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for m in (_EPOCH.search(f) for f in files) if m})
+
+
+def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest epoch folder of a complete-mode result table."""
+    return spark.read.parquet(f"{table}/epoch={max(epochs_written(spark, table))}")
 
 
 def start_status_counts(

@@ -119,3 +119,28 @@ def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
         query.awaitTermination(300)
         assert query.exception() is None
     assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(status_counts(batch_parsed(spark, rows)))
+
+
+def test_streamed_rating_batches_build_the_current_table(spark, tmp_path):
+    import random
+
+    from tessera.plans.ratings import merge_current_ratings
+    from tessera.sources.tables import SCHEMAS
+    from tessera.streaming.ratings import start_current_ratings
+
+    rng = random.Random(7)
+    rows = [
+        (rng.randint(1, 20), rng.randint(1, 15), rng.choice([1, 2, 3, 4, 5, 0, None]), rng.choice([None] + list(range(100, 130))))
+        for _ in range(300)
+    ]
+    incoming, table, checkpoint = (str(tmp_path / p) for p in ("incoming", "table", "checkpoint"))
+    # Later batches carry older timestamps too: arrival order must not decide the winner.
+    for part in range(3):
+        chunk = rows[part * 100 : (part + 1) * 100]
+        spark.createDataFrame(chunk, SCHEMAS["ratings"]).coalesce(1).write.mode("append").parquet(incoming)
+        query = start_current_ratings(spark, incoming, table, checkpoint)
+        query.awaitTermination(300)
+        assert query.exception() is None
+    current = access_logs.read_latest_snapshot(spark, table)
+    whole = merge_current_ratings(None, spark.createDataFrame(rows, SCHEMAS["ratings"]), str(tmp_path / "whole"))
+    assert rows_of(current) == rows_of(whole)
