@@ -1 +1 @@
-"""Structured Streaming jobs over folders of arriving access-log batches."""
+"""Structured Streaming jobs over folders of arriving access-log and rating files."""
