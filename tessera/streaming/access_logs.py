@@ -104,7 +104,10 @@ def epochs_written(spark: SparkSession, table: str) -> list[int]:
 
 def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The newest epoch folder of a complete-mode result table."""
-    return spark.read.parquet(f"{table}/epoch={max(epochs_written(spark, table))}")
+    epochs = epochs_written(spark, table)
+    if not epochs:
+        raise FileNotFoundError(f"no micro-batch has been written under {table} yet")
+    return spark.read.parquet(f"{table}/epoch={epochs[-1]}")
 
 
 def start_status_counts(
