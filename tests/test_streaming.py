@@ -144,3 +144,10 @@ def test_streamed_rating_batches_build_the_current_table(spark, tmp_path):
     current = access_logs.read_latest_snapshot(spark, table)
     whole = merge_current_ratings(None, spark.createDataFrame(rows, SCHEMAS["ratings"]), str(tmp_path / "whole"))
     assert rows_of(current) == rows_of(whole)
+
+
+def test_reading_a_snapshot_before_any_batch_is_a_clear_error(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(FileNotFoundError):
+        access_logs.read_latest_snapshot(spark, str(tmp_path / "nothing-yet"))
