@@ -6,4 +6,5 @@ Modules group the jobs by the data they read: ``text`` (book lines), ``people``
 ``recommend`` (popularity and item similarity), ``splits`` (train/test splits and the
 rating model evaluation), ``graph`` (adjacency lists) and ``logs`` (access logs).
 Beside most jobs sits a DuckDB statement stating the same result, used by the tests.
+The streaming counterparts of the log and rating jobs live in ``tessera.streaming``.
 """
