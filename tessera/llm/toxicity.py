@@ -2,9 +2,9 @@
 
 The features are densities over the whole text: words of a learned lexicon, plain and after
 undoing look-alike characters, how near they stand to words that address the reader,
-capitals, punctuation, and words with characters swapped in. The lexicon is learned from how many
-toxic and other documents use each word. The trees' output is then calibrated by isotonic
-regression on documents the trees have not seen.
+capitals, punctuation, and words with characters swapped in. The lexicon holds words and word stems,
+learned from how many toxic and other documents use them. The trees' output is then
+calibrated by isotonic regression on documents the trees have not seen.
 
 Learning uses a bounded sample of the labelled documents; every document is scored, in one
 pass without a shuffle.
@@ -29,11 +29,15 @@ from tessera.llm.frames import read_corpus, written
 
 THRESHOLD = 0.3
 # Labelled documents to learn from, at most about this many.
-SAMPLE_ROWS = 40_000
-LEXICON_WORDS = 400
-# A lexicon word is used by toxic documents at least this many times as often.
+SAMPLE_ROWS = 20_000
+LEXICON_TERMS = 400
+# Besides whole words, their first letters up to these lengths count, to catch inflected forms.
+STEM_LETTERS = (4, 5, 7)
+# A lexicon term is used by toxic documents at least this many times as often, and by this many or
+# this share of them.
 LEAST_RATIO = 8.0
 LEAST_TOXIC_DOCS = 3
+LEAST_TOXIC_SHARE = 0.01
 # Words on either side of a lexicon word in which an address to the reader counts as near.
 NEAR = 4
 TREES = 20
@@ -48,29 +52,42 @@ SECOND_PERSON = frozenset(
 LOOK_ALIKES = str.maketrans("013457@$!|", "oieastasil")
 
 _TOKEN = re.compile(r"[^\W_]+(?:[@$!|*0-9]+[^\W_]+)*")
-_PLAIN = re.compile(r"[^\W\d_]+\Z")
 _PUNCTUATION = re.compile(r"[^\w\s]")
 _SHOUT = re.compile(r"[!?]")
 
 
-def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+@dataclass(frozen=True)
+class Lexicon:
+    """Whole words and stems with their weights: the logarithm of how much commoner they are
+    in toxic documents."""
+
+    words: dict[str, float]
+    stems: dict[str, float]
+
+    def weight(self, word: str) -> float:
+        """Weight of a lower-case word, 0 if neither it nor a stem of it is listed."""
+        stem = self.stems.get
+        return self.words.get(word) or stem(word[:7]) or stem(word[:5]) or stem(word[:4]) or 0.0
+
+
+def text_features(text: str | None, lexicon: Lexicon) -> list[float]:
     """Features of a whole text; all 0 for a null or empty one."""
     text = text or ""
     words = _TOKEN.findall(text.lower())
     n = len(words) or 1
     plain = hidden = swapped = near = 0
-    weight = 0.0
+    total = 0.0
     for i, word in enumerate(words):
-        if word in lexicon:
+        if weight := lexicon.weight(word):
             plain += 1
-            weight += lexicon[word]
-        elif not _PLAIN.match(word):
+            total += weight
+        elif word.isalpha():
+            continue
+        else:
             swapped += 1
-            if word.translate(LOOK_ALIKES) not in lexicon:
+            if not lexicon.weight(word.translate(LOOK_ALIKES)):
                 continue
             hidden += 1
-        else:
-            continue
         near += not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1])
     found = plain + hidden
     chars = len(text) or 1
@@ -79,7 +96,7 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         plain / n,
         hidden / n,
         math.log1p(found),
-        weight / n,
+        total / n,
         near / (found or 1),
         capitals / chars,
         len(_PUNCTUATION.findall(text)) / chars,
@@ -89,25 +106,38 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     ]
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Words far commoner in toxic documents, with the logarithm of how much commoner.
+def stems_of(words: Column, letters: int) -> Column:
+    """The first letters of each word that has so many, marked by ``*``."""
+    long_enough = F.filter(words, lambda w: F.length(w) >= letters)
+    return F.transform(long_enough, lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
+
+
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
+    """Words and stems far commoner in toxic documents.
 
     ``labelled`` has the columns ``text`` and ``toxic``.
     """
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    used = words.where("word != ''").groupBy("word").agg(
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    terms = F.array_distinct(F.concat(words, *[stems_of(words, letters) for letters in STEM_LETTERS]))
+    terms = labelled.select("toxic", F.explode(terms).alias("term"))
+    used = terms.where("term != ''").groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     bad, good = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    ratio = ((F.col("bad") + 0.1) / ((bad or 0) + 1.0)) / ((F.col("good") + 0.5) / ((good or 0) + 1.0))
+    bad, good = bad or 0, good or 0
+    ratio = (F.col("bad") / (bad + 1.0)) / ((F.col("good") + 0.5) / (good + 1.0))
     top = (
-        used.where(F.col("bad") >= LEAST_TOXIC_DOCS)
-        .select("word", "bad", F.log(ratio).alias("weight"))
+        used.where(F.col("bad") >= max(LEAST_TOXIC_DOCS, LEAST_TOXIC_SHARE * bad))
+        .select("term", "bad", F.log(ratio).alias("weight"))
         .where(F.col("weight") >= math.log(LEAST_RATIO))
-        .orderBy(F.col("weight").desc(), F.col("bad").desc(), "word")
-        .limit(LEXICON_WORDS)
+        .orderBy((F.col("weight") * F.col("bad")).desc(), "term")
+        .limit(LEXICON_TERMS)
+    )
+    found = {r.term: r.weight for r in top.collect()}
+    return Lexicon(
+        {term: weight for term, weight in found.items() if term[-1] != "*"},
+        {term[:-1]: weight for term, weight in found.items() if term[-1] == "*"},
     )
-    return {r.word: r.weight for r in top.collect()}
 
 
 @dataclass(frozen=True)
@@ -115,7 +145,7 @@ class ToxicityModel:
     """A lexicon, trees over the features and their calibration; without trees, every text
     has the score ``rate``."""
 
-    lexicon: dict[str, float]
+    lexicon: Lexicon
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     rate: float
@@ -128,7 +158,7 @@ def sample_labels(labels: DataFrame, rows: int) -> DataFrame:
     return one_each.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
 
 
-def features_column(spark: SparkSession, lexicon: dict[str, float]) -> Callable[[str], Column]:
+def features_column(spark: SparkSession, lexicon: Lexicon) -> Callable[[str], Column]:
     """A function from a text column to the column of its features."""
     sent = spark.sparkContext.broadcast(lexicon)
 
