@@ -43,8 +43,8 @@ PIVOTS = 16
 BROADCAST_IDS = 2_000_000
 
 
-def least_share(size: int, percent: int) -> int:
-    """Shingles that a set of this size shares with any similar one."""
+def least_share(size: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that sets of these sizes share with any similar one."""
     return -(-percent * size // 100)
 
 
@@ -108,15 +108,16 @@ def index_blocks(docs: DataFrame, words: int, parts: int) -> DataFrame:
     return docs.mapInArrow(pack, "part bigint, keys binary, sizes binary, held binary, shingles binary")
 
 
-def common_shingles(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Of one part of the index: the shingles of each set that other sets hold as well, and in
-    how many sets they are, as powers of two."""
+def unpacked(blocks: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+    """The numbers of a packed column, block after block."""
+    return np.frombuffer(b"".join(blocks[column]), dtype=kind)
 
-    def joined(column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(blocks[column]), dtype=kind)
 
-    keys, sizes, held = joined("keys", np.int64), joined("sizes", np.int32), joined("held", np.int32)
-    shingles = joined("shingles", np.uint32)
+def common_shingles(blocks: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Of one part of the index: the shingles of each set that other sets hold as well, and in
+    how many sets they are, as powers of two. Sets are packed by a hash of their keys."""
+    keys, sizes = unpacked(blocks, "keys", np.int64), unpacked(blocks, "sizes", np.int32)
+    held, shingles = unpacked(blocks, "held", np.int32), unpacked(blocks, "shingles", np.uint32)
     first = np.zeros(len(keys), dtype=bool)
     first[np.unique(keys, return_index=True)[1]] = True  # equal sets of other batches count once
     shingles = shingles[np.repeat(first, held)]
@@ -125,50 +126,49 @@ def common_shingles(blocks: pd.DataFrame) -> pd.DataFrame:
     spread = counts[place]
     shared = spread > 1
     owner = np.repeat(np.arange(len(keys)), held)[shared]
-    n_shared = np.bincount(owner, minlength=len(keys))
-    ends = np.concatenate(([0], np.cumsum(n_shared)))
-    found, ranks = shingles[shared], np.log2(spread[shared]).astype(np.uint8)
-    there = np.flatnonzero(n_shared)
-    return pd.DataFrame(
-        {
-            "key": keys[there],
-            "size": sizes[there],
-            "n_shared": n_shared[there],
-            "part": blocks["part"].iloc[0],
-            "shingles": [found[ends[i] : ends[i + 1]].tobytes() for i in there],
-            "ranks": [ranks[ends[i] : ends[i + 1]].tobytes() for i in there],
-        }
-    )
-
-
-def rare_shingles(blocks: DataFrame, percent: int) -> DataFrame:
+    bucket = (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)[owner]
+    order = np.argsort(bucket, kind="stable")
+    owner, found, ranks = owner[order], shingles[shared][order], np.log2(spread[shared][order]).astype(np.uint8)
+    ends = np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=parts))))
+    rows = []
+    for b in np.flatnonzero(np.diff(ends)):
+        own = slice(ends[b], ends[b + 1])
+        starts = np.flatnonzero(np.diff(owner[own], prepend=-1))
+        there = owner[own][starts]
+        n_shared = np.diff(starts, append=ends[b + 1] - ends[b]).astype(np.int32)
+        packed = (keys[there], sizes[there], n_shared, found[own], ranks[own])
+        rows.append((int(b), blocks["part"].iloc[0], *(values.tobytes() for values in packed)))
+    return pd.DataFrame(rows, columns=["bucket", "part", "keys", "sizes", "held", "shingles", "ranks"])
+
+
+def rarest_shared(blocks: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Of the sets in one bucket: those that can be similar to others, with their rarest shared shingles."""
+    held = unpacked(blocks, "held", np.int32)
+    key = np.repeat(unpacked(blocks, "keys", np.int64), held)
+    size = np.repeat(unpacked(blocks, "sizes", np.int32), held).astype(np.int64)
+    part = np.repeat(blocks["part"].to_numpy(dtype=np.int64), [len(s) // 4 for s in blocks["shingles"]])
+    shingle = unpacked(blocks, "shingles", np.uint32).astype(np.int64) | (part << 32)
+    order = np.lexsort((shingle, unpacked(blocks, "ranks", np.uint8), key))
+    key, size, shingle = key[order], size[order], shingle[order]
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    n_shared = np.diff(starts, append=len(key))
+    place = np.arange(len(key)) - np.repeat(starts, n_shared)
+    chosen = place < np.repeat(n_shared, n_shared) - least_share(size, percent) + 1
+    return pd.DataFrame({"key": key[chosen], "shingle": shingle[chosen]})
+
+
+def rare_shingles(blocks: DataFrame, percent: int, parts: int) -> DataFrame:
     """``(key, shingle)``: the rarest shared shingles of each set that can be similar to another.
 
     All sets order shingles alike, by how many sets hold them and then by value. Of two similar sets, the first
     ``size - least share + 1`` shingles have one in common. Shingles held by one set alone come first in
-    this order and cannot be it.
+    this order and cannot be it, so a set with too many of them has none left.
     """
     shared = blocks.groupBy("part").applyInPandas(
-        common_shingles, "key bigint, size int, n_shared int, part bigint, shingles binary, ranks binary"
-    )
-    sets = (
-        shared.groupBy("key", "size")
-        .agg(F.sum("n_shared").alias("n_shared"), F.collect_list(F.struct("part", "shingles", "ranks")).alias("found"))
-        .where(F.col("n_shared") * 100 >= F.col("size") * percent)
+        lambda rows: common_shingles(rows, parts),
+        "bucket bigint, part bigint, keys binary, sizes binary, held binary, shingles binary, ranks binary",
     )
-
-    @F.pandas_udf("array<bigint>")
-    def rarest(found: pd.Series, size: pd.Series, n_shared: pd.Series) -> pd.Series:
-        chosen = []
-        for parts, n, common in zip(found, size, n_shared):
-            values = [np.frombuffer(p["shingles"], dtype=np.uint32) for p in parts]
-            whole = np.concatenate([v.astype(np.int64) | (int(p["part"]) << 32) for v, p in zip(values, parts)])
-            ranks = np.concatenate([np.frombuffer(p["ranks"], dtype=np.uint8) for p in parts])
-            order = np.lexsort((whole, ranks))
-            chosen.append(whole[order[: common - least_share(n, percent) + 1]])
-        return pd.Series(chosen)
-
-    return sets.select("key", F.explode(rarest("found", "size", "n_shared")).alias("shingle"))
+    return shared.groupBy("bucket").applyInPandas(lambda rows: rarest_shared(rows, percent), "key bigint, shingle bigint")
 
 
 def candidate_groups(rare: DataFrame) -> DataFrame:
@@ -260,7 +260,7 @@ def link_similar(
     rows = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
     keyed = written(shingle_keys(rows, words), "shingle-keys")
     parts = max(1, -(-(keyed.agg(F.sum("n_shingles")).first()[0] or 0) // part_shingles))
-    members = written(candidate_groups(rare_shingles(index_blocks(rows, words, parts), percent)), "join-groups")
+    members = written(candidate_groups(rare_shingles(index_blocks(rows, words, parts), percent, parts)), "join-groups")
     sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
     bins = max(1, -(-members.count() // block_sets))
     # Small groups share blocks under root null; a large group has blocks of its own.
