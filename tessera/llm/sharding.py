@@ -83,10 +83,18 @@ def scaled(rows: DataFrame, n_dims: int) -> DataFrame:
     return rows.select("row_id", "size", "text_crc32", "row_hash", F.array(*places).alias("place"))
 
 
+def small_table(spark: SparkSession, rows: list[tuple[int, ...]], schema: str) -> DataFrame:
+    """Integer rows, one per tree node, as a table that is part of the plan."""
+    columns = [column.split() for column in schema.split(", ")]
+    values = ", ".join(str(row) for row in rows)
+    listed = spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(name for name, _ in columns)})")
+    return listed.select(*[F.col(name).cast(kind) for name, kind in columns])
+
+
 def narrow(rows: DataFrame, searched: list[Node]) -> None:
     """One counting pass: move every searched node's bounds to the interval of its median."""
-    spark = rows.sparkSession
-    bounds = spark.createDataFrame(
+    bounds = small_table(
+        rows.sparkSession,
         [(n.node, n.dim, n.low, n.high, n.before, n.goal) for n in searched],
         "node long, dim int, low long, high long, before long, goal long",
     )
@@ -131,7 +139,7 @@ def grow_tree(rows: DataFrame, shards: int, n_dims: int) -> DataFrame:
         while searched := [n for n in level if n.shards > 1 and n.cut is None]:
             narrow(rows, searched)
         cuts = [(n.node, n.dim, n.cut, n.first + n.shards // 2) for n in level if n.shards > 1]
-        table = rows.sparkSession.createDataFrame(cuts, "node long, dim int, cut long, upper int")
+        table = small_table(rows.sparkSession, cuts, "node long, dim int, cut long, upper int")
         above = F.expr("coalesce(place[dim] > cut, false)")
         rows = rows.join(F.broadcast(table), "node", "left").select(
             *[c for c in rows.columns if c not in ("node", "shard")],
