@@ -218,7 +218,8 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
                     if marks and item.tag and item.tag != "article":
                         (inside if marks[0] < i < marks[-1] or i > marks[0] == marks[-1] else around)[item.tag] += 1
         tags = sorted({*inside, *around})
-        yield pd.DataFrame({"tag": tags, "inside": [inside[t] for t in tags], "around": [around[t] for t in tags]})
+        if tags:
+            yield pd.DataFrame({"tag": tags, "inside": [inside[t] for t in tags], "around": [around[t] for t in tags]})
 
     labelled = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article"))
     share = min(1.0, sample_pages / max(1, pages.count()))

@@ -8,8 +8,9 @@ sizes.
 
 A median is found by distributed counting: sizes are summed per interval of the dimension,
 and the interval that holds the median is divided again. Only one interval per node reaches
-the Spark driver, never documents. A value held by many documents is divided by a
-hash that follows the value in the order, so a hot source or length can be cut anywhere.
+the Spark driver, never documents. A value held by many documents is divided by hashes of
+text and id that follow the value in the order, so a hot source or length can be cut anywhere;
+equal texts stay side by side, and even a large group of them can be cut.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tessera.llm.frames import read_corpus, written
 SHARDS = 24
 # Bytes that every document adds to its shard besides its text.
 ROW_OVERHEAD = 8
-# Intervals per counting pass; the order has 62 bits: 31 of the dimension, 31 of the hash.
+# Intervals per counting pass; the order has 62 bits: 31 of the dimension, 15 of the text's hash and 16 of the id's.
 INTERVALS = 4096
 HALF_BITS = 31
 # A median is exact enough when its interval holds this share of a shard.
@@ -63,7 +64,7 @@ def metadata(docs: DataFrame, id_col: str, text_col: str, dims: list[Column]) ->
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.array(*[d.cast("double") for d in dims]).alias("raw"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - HALF_BITS).alias("tie"),
+        (F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 49), 16) + F.shiftrightunsigned(F.xxhash64(id_col), 48)).alias("tie"),
         F.xxhash64(id_col, text_col).alias("row_hash"),
     )
 
