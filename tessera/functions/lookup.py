@@ -1,27 +1,20 @@
-"""Enrichment from a small caller-supplied dictionary, evaluated inside the JVM.
+"""Enrichment from a dictionary of any size that the caller supplies.
 
-The dictionary becomes a literal map in the plan, so every task already holds it (no Python
-worker, no separate broadcast variable). It is meant for dictionaries the caller knows to be
-small; anything that grows with the data belongs in a table and a join
-(``operators.dimension``).
+The dictionary becomes a table that is joined, so the optimizer broadcasts it only while it is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many entries a dictionary should be a dimension table joined instead.
-MAX_ENTRIES = 10_000
 
-
-def map_lookup(key: Column, mapping: Mapping) -> Column:
-    """The value ``mapping[key]``, or null for a key the dictionary lacks (or a null key)."""
-    if len(mapping) > MAX_ENTRIES:
-        raise ValueError(f"dictionary has {len(mapping)} entries; join a dimension table instead")
+def map_lookup(rows: DataFrame, key: str, mapping: Mapping, value: str) -> DataFrame:
+    """``rows`` with the column ``value``: ``mapping[key]``, or null for a key the dictionary
+    lacks and for a null key."""
     if not mapping:
-        return F.lit(None)
-    pairs = [x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))]
-    return F.try_element_at(F.create_map(*pairs), key)
+        return rows.withColumn(value, F.lit(None))
+    entries = rows.sparkSession.createDataFrame(list(mapping.items()), [key, value])
+    return rows.join(entries, key, "left")

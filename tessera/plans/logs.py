@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.access_log import PARSED_COLUMNS, parse_access_lines, referrer_host
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.sources.tables import read_table, spread_over_cores
+from tessera.sources.tables import read_table
 from tessera.sources.workspace import fresh_folder
 
 # Sliding windows over request time.
@@ -23,7 +23,7 @@ WINDOW_SLIDE = "5 seconds"
 
 def parsed_log(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, host, time_text, event_time, method, endpoint, protocol, status, content_size)``."""
-    return parse_access_lines(spread_over_cores(read_table(spark, folder, "access_lines"), "line_id"))
+    return parse_access_lines(read_table(spark, folder, "access_lines"))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def unusable_reason() -> Column:
 def unparsed_log_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """``(line_id, file_name, value, reason)``: unusable lines, written to a quarantine table."""
     out = out or fresh_folder(spark, "log_quarantine")
-    lines = spread_over_cores(read_table(spark, folder, "access_lines"), "line_id")
+    lines = read_table(spark, folder, "access_lines")
     parsed = parse_access_lines(lines, keep=("line_id", "file_name", "value"))
     bad = parsed.select("line_id", "file_name", "value", unusable_reason().alias("reason")).where(
         F.col("reason").isNotNull()
@@ -139,10 +139,11 @@ def distinct_hosts_per_endpoint(spark: SparkSession, folder: str) -> DataFrame:
     return _hosts_by_endpoint(spark, folder).groupBy("endpoint").agg(F.countDistinct("host").alias("n_hosts"))
 
 
-def approx_distinct_hosts_per_endpoint(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
-    """``(endpoint, approx_hosts)``: HyperLogLog++ estimate, a fixed-size sketch per endpoint."""
+def approx_distinct_hosts_per_endpoint(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
+    """``(endpoint, approx_hosts)``: HyperLogLog estimate, a sketch of at most ``2 ** lg_k``
+    registers per endpoint that is exact for small groups."""
     return _hosts_by_endpoint(spark, folder).groupBy("endpoint").agg(
-        F.approx_count_distinct("host", rsd).cast("double").alias("approx_hosts")
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).cast("double").alias("approx_hosts")
     )
 
 
@@ -166,7 +167,7 @@ def top_referrers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     site is the URL's host, compared as exact text. ``n_hosts`` counts the distinct client
     hosts (non-empty) among those requests. Ties in ``n_requests`` go to the lower host.
     """
-    lines = spread_over_cores(read_table(spark, folder, "access_lines"), "line_id")
+    lines = read_table(spark, folder, "access_lines")
     refs = lines.select(
         referrer_host(F.col("value")).alias("referrer_host"),
         F.regexp_extract(F.col("value"), r"^([^ ]*) ", 1).alias("host"),

@@ -3,7 +3,7 @@ preview and validated ingest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.strings import is_blank
@@ -55,6 +55,35 @@ def people_derived_columns(spark: SparkSession, folder: str, suffix: str = " (me
     )
 
 
+def parse_roster_lines(lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Roster rows from comma-separated ``value`` lines, by field position.
+
+    A line parses if it has four pieces or more and the first, third and fourth are integers that fit
+    their columns; later pieces are ignored. All lines are written once under ``out``, those that do
+    not parse in the quarantine folder ``parsed=false``, and returned as written:
+    ``(value, id, name, age, friends, parsed)``.
+    """
+    pieces = F.split("value", ",", -1)
+
+    def number(position: int, kind: str) -> Column:
+        piece = F.get(pieces, F.lit(position))
+        return F.when(piece.rlike(r"\A-?[0-9]+\z"), piece.try_cast(kind))
+
+    found = lines.select(
+        "value",
+        number(0, "bigint").alias("id"),
+        F.get(pieces, F.lit(1)).alias("name"),
+        number(2, "int").alias("age"),
+        number(3, "int").alias("friends"),
+    )
+    parsed = F.col("id").isNotNull() & F.col("age").isNotNull() & F.col("friends").isNotNull()
+    fields = [F.when(parsed, F.col(c)).alias(c) for c in ["id", "name", "age", "friends"]]
+    out = out or fresh_folder(lines.sparkSession, "roster-lines")
+    found.select("value", *fields, parsed.alias("parsed")).write.partitionBy("parsed").parquet(out)
+    schema = "value string, id bigint, name string, age int, friends int, parsed boolean"
+    return lines.sparkSession.read.schema(schema).parquet(out)
+
+
 def people_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` rows with the smallest id (a bounded top-n), ascending by id."""
     return read_table(spark, folder, "people").orderBy("id").limit(n)

@@ -17,7 +17,7 @@ from tessera.operators.quarantine import classify, read_clean_and_quarantine, wr
 from tessera.operators.ranking import top_k
 from tessera.operators.upsert import latest_per_key, merge_latest
 from tessera.sources.tables import read_table
-from tessera.sources.workspace import fresh_folder
+from tessera.sources.workspace import fresh_folder, written
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -137,14 +137,25 @@ def item_title_lookup(spark: SparkSession, folder: str, item_id: int = 7) -> Dat
     return lookup(read_table(spark, folder, "titles"), "item_id", "title", item_id)
 
 
-def approx_distinct_raters_per_item(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
-    """``(item_id, approx_users)``: HyperLogLog++ estimate of distinct users per item.
+def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating row with its item's title and its rater's age, gender and occupation.
 
-    The sketch has a fixed size per item whatever the item's popularity and merges
+    The result is written as a table and read back. Unknown items and raters leave nulls.
+    """
+    titled = with_attribute(ratings_table(spark, folder), read_table(spark, folder, "titles"), "item_id", "title")
+    profiles = read_table(spark, folder, "raters").select("user_id", "age", "gender", "occupation")
+    columns = ["user_id", "item_id", "rating", "ts", "title", "age", "gender", "occupation"]
+    return written(titled.join(profiles, "user_id", "left").select(*columns), "enriched-ratings")
+
+
+def approx_distinct_raters_per_item(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
+    """``(item_id, approx_users)``: HyperLogLog estimate of distinct users per item.
+
+    The sketch is exact for few users and has a bounded size per item whatever the item's popularity and merges
     map-side, so it is the cheap alternative to an exact distinct count on huge catalogues.
     """
     ratings = ratings_table(spark, folder).where(F.col("item_id").isNotNull())
-    return ratings.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+    return ratings.groupBy("item_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"))
 
 
 def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,3 +324,10 @@ SELECT CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band,
 FROM ratings r JOIN raters p USING (user_id)
 GROUP BY 1, 2
 """
+
+ENRICH_RATINGS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts, t.title, p.age, p.gender, p.occupation
+FROM ratings r
+LEFT JOIN (SELECT item_id, max(title) AS title FROM titles GROUP BY item_id) t USING (item_id)
+LEFT JOIN raters p USING (user_id)
+"""

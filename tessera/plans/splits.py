@@ -5,9 +5,8 @@ nulls first), never on file order or partitioning. Rows equal in all four column
 interchangeable copies; each row gets a row id as a final tie-break, so a large group of
 copies is spread over several ranges of the range-partitioned sort like any other rows,
 instead of being collapsed into one row and expanded again in a single task. Row ids come
-from the input partitioning, which is fixed for a file scan, so every branch of a plan that
-re-reads the input sees the same ids; should they ever differ on a recomputation, only the
-order among identical copies changes, which changes no result.
+from how the input is split when it is read. Where rows are found again by their ids, they are
+stored with them first, since a second scan may be split differently.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ordinal import with_global_position
 from tessera.sources.delimited import read_tab_separated, write_sorted_tab_separated
 from tessera.sources.tables import read_table
-from tessera.sources.workspace import fresh_folder
+from tessera.sources.workspace import fresh_folder, written
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating int, ts bigint"
@@ -75,8 +74,8 @@ def write_split_files(spark: SparkSession, folder: str, k: int = 5, out: str | N
     out = out or fresh_folder(spark, "split_files")
     sets = fold_sets(kfold_split(spark, folder, k), k)
     write_sorted_tab_separated(sets, out, RATING_COLUMNS, ["user_id", "item_id"], set_columns=["fold", "set"])
-    written = read_written_sets(spark, out)
-    return written.select(F.col("fold").cast("int"), F.col("set").cast("string"), *RATING_COLUMNS)
+    found = read_written_sets(spark, out)
+    return found.select(F.col("fold").cast("int"), F.col("set").cast("string"), *RATING_COLUMNS)
 
 
 def label_holdout(rows: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000) -> DataFrame:
@@ -88,7 +87,7 @@ def label_holdout(rows: DataFrame, start: int = 1, stop: int = 10, max_test: int
     then walked in global order (a distributed global ordinal) to apply the cap, and the
     chosen row ids are joined back to all rows.
     """
-    tagged = with_row_ids(rows.select(*RATING_COLUMNS))
+    tagged = written(with_row_ids(rows.select(*RATING_COLUMNS)), "holdout-rows")
     by_user = Window.partitionBy("user_id").orderBy(
         *[F.col(c).asc_nulls_first() for c in ["ts", "item_id", "rating"]], F.col("_row").asc()
     )
@@ -116,8 +115,8 @@ def per_user_holdout(
     labelled = label_holdout(read_table(spark, folder, "ratings"), start, stop, max_test)
     sets = labelled.withColumn("set", F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("base")))
     write_sorted_tab_separated(sets, out, RATING_COLUMNS, ["user_id", "item_id"], set_columns=["set"])
-    written = read_written_sets(spark, out)
-    return written.select(*RATING_COLUMNS, (F.col("set") == "test").alias("is_test"))
+    found = read_written_sets(spark, out)
+    return found.select(*RATING_COLUMNS, (F.col("set") == "test").alias("is_test"))
 
 
 # Shrinkage of the item and user offsets toward zero (ratings of pseudo-observations).
@@ -125,8 +124,9 @@ ITEM_SHRINKAGE = 10.0
 USER_SHRINKAGE = 15.0
 
 
-def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
-    """Per fold: test count, squared error of the bias model and of the training mean.
+def held_out_predictions(folded: DataFrame, k: int) -> DataFrame:
+    """Every row with its prediction by a model that has not seen its fold:
+    ``(user_id, i, r, mu, predicted, n_train)``, ``n_train`` being the user's training rows.
 
     The model predicts ``mu + b_item + b_user`` clipped to 1..5, where, on the training
     rows of fold i, ``mu`` is the mean rating, ``b_item`` the shrunk mean residual of the
@@ -161,7 +161,7 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
         .select("user_id", "i", (r - F.col("mu") - F.coalesce(F.col("b_item"), F.lit(0.0))).alias("_res"))
     )
     user_bias = residual.groupBy("user_id", "i").agg(
-        (F.sum("_res") / (F.count("*") + F.lit(USER_SHRINKAGE))).alias("b_user")
+        (F.sum("_res") / (F.count("*") + F.lit(USER_SHRINKAGE))).alias("b_user"), F.count("*").alias("n_train")
     )
 
     tests = (
@@ -172,20 +172,35 @@ def _bias_model_errors(folded: DataFrame, k: int) -> DataFrame:
     )
     raw = F.col("mu") + F.coalesce(F.col("b_item"), F.lit(0.0)) + F.coalesce(F.col("b_user"), F.lit(0.0))
     predicted = F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw))
-    return tests.groupBy("i").agg(
-        F.count("*").alias("n_test"),
-        F.sqrt(F.avg(F.pow(predicted - r, 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("mu") - r, 2))).alias("baseline_rmse"),
-    )
+    n_train = F.coalesce(F.col("n_train"), F.lit(0)).alias("n_train")
+    return tests.select("user_id", "i", r.alias("r"), "mu", predicted.alias("predicted"), n_train)
+
+
+def _predicted_ratings(spark: SparkSession, folder: str, k: int) -> DataFrame:
+    ratings = read_table(spark, folder, "ratings").where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
+    return held_out_predictions(assign_folds(ratings, k), k)
+
+
+def _errors() -> list[Column]:
+    return [
+        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("r"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("mu") - F.col("r"), 2))).alias("baseline_rmse"),
+    ]
 
 
 def rating_prediction_eval(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(fold, n_test, rmse, baseline_rmse)``: k-fold error of a bias model vs the mean."""
-    ratings = read_table(spark, folder, "ratings").where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    errors = _bias_model_errors(assign_folds(ratings, k), k)
+    errors = _predicted_ratings(spark, folder, k).groupBy("i").agg(F.count("*").alias("n_test"), *_errors())
     return errors.select(F.col("i").cast("int").alias("fold"), "n_test", "rmse", "baseline_rmse").orderBy("fold")
 
 
+def rating_error_by_user_activity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """``(n_train, n_test, n_users, rmse, baseline_rmse)``: the k-fold error by how many ratings of
+    the user the model was trained on; 0 shows users it had never seen."""
+    counts = [F.count("*").alias("n_test"), F.countDistinct("user_id").alias("n_users")]
+    return _predicted_ratings(spark, folder, k).groupBy("n_train").agg(*counts, *_errors()).orderBy("n_train")
+
+
 _DUCK_FOLDED = """
 (SELECT user_id, item_id, rating, ts,
         CAST(floor((row_number() OVER (ORDER BY ts NULLS FIRST, user_id NULLS FIRST, item_id NULLS FIRST,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_tokens, non_empty, unicode_tokens
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.sources.tables import read_table, spread_over_cores
+from tessera.sources.tables import read_table
 
 
 def book_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +18,7 @@ def book_text(spark: SparkSession, folder: str) -> DataFrame:
 def _spread_lines(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("value",)) -> DataFrame:
     """Book lines spread over all cores (by line id) for tokenising, keeping ``columns``."""
     lines = read_table(spark, folder, "book_lines").select("line_id", *columns)
-    return spread_over_cores(lines, "line_id").select(*columns)
+    return lines.select(*columns)
 
 
 def line_count(spark: SparkSession, folder: str) -> DataFrame:

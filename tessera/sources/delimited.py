@@ -52,12 +52,14 @@ def read_space_separated(spark: SparkSession, path: str, schema: str = "id bigin
     """Space-separated text where a value containing spaces is wrapped in double quotes.
 
     An unquoted value ends at its first space (the rest of the line counts as extra
-    fields and is dropped); a quoted one keeps its spaces.
+    fields and is dropped); a quoted one keeps its spaces and backslashes, and two double quotes in it
+    stand for one.
     """
     return (
         spark.read.schema(schema)
         .option("sep", " ")
         .option("quote", '"')
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .csv(path)

@@ -7,7 +7,6 @@ column types drift fails loudly instead of silently changing a job's arithmetic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "ratings": "user_id bigint, item_id bigint, rating int, ts bigint",
@@ -34,19 +33,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def spread_over_cores(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are.
-
-    For CPU-heavy per-row work (regular-expression parsing, tokenising) on an input stored
-    as a few large row groups, which would otherwise be parsed by one task per row group
-    until the first shuffle. Rows are hash-partitioned on ``key`` (a unique column, when the
-    table has one) or on a hash of the whole row, which needs no sort to be repeatable on a
-    retry, unlike a round-robin split. Inputs that already have at least one partition per
-    core are returned unchanged, so on large data this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.col(key) if key else F.xxhash64(*df.columns))

@@ -38,6 +38,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tessera/rdd-checkpoints")
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared root and read it back.
+
+    The files cut the lineage, can be read by every executor and outlive any of them, so
+    later steps neither repeat the work nor depend on one machine.
+    """
+    path = fresh_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_once(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 

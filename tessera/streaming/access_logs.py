@@ -23,7 +23,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +32,7 @@ from tessera.operators.upsert import latest_per_key
 from tessera.plans.logs import WINDOW_LENGTH, WINDOW_SLIDE, endpoint_counts, sliding_window_counts, status_counts
 
 LOG_BATCH_SCHEMA = "line_id bigint, file_name string, value string"
-_EPOCH = re.compile(r"/epoch=([0-9]+)/")
+_EPOCH = re.compile(r"^epoch=([0-9]+)$")
 
 
 def log_stream(
@@ -91,15 +90,19 @@ def _write_epoch_folders(table: str):
 
 
 def epochs_written(spark: SparkSession, table: str) -> list[int]:
-    """The epoch folders present under ``table`` (empty if it has none yet).
+    """The finished epoch folders under ``table`` (empty if it has none yet).
 
-    Only the file listing is inspected on the driver (one name per written file).
+    Only folders are listed on the driver, one per micro-batch. A folder that is still being written
+    lacks its success marker and is left out.
     """
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(table)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
         return []
-    return sorted({int(m.group(1)) for m in (_EPOCH.search(f) for f in files) if m})
+    folders = [status.getPath() for status in files.listStatus(root)]
+    found = [(_EPOCH.search(folder.getName()), folder) for folder in folders]
+    return sorted(int(m.group(1)) for m, folder in found if m and files.exists(hadoop.Path(folder, "_SUCCESS")))
 
 
 def read_latest_snapshot(spark: SparkSession, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tessera.plans import logs, ratings, splits
 from tests.compare import duck_rows
+from tests.tables import write_tables
 
 
 def test_approx_distinct_raters_within_ten_percent(spark, sf001, duck001):
@@ -43,3 +44,19 @@ def test_bias_model_beats_the_mean_on_every_fold(spark, sf001, duck001):
     assert [r["fold"] for r in rows] == [1, 2, 3, 4, 5]
     assert sum(r["n_test"] for r in rows) == next(iter(usable))[0]
     assert all(r["rmse"] < r["baseline_rmse"] for r in rows)
+
+
+def test_distinct_estimates_hold_for_small_groups(spark, tmp_path):
+    rows = [(user, item, 3, 0) for item in range(4000) for user in range(item * 10, item * 10 + 2 + item % 8)]
+    folder = write_tables(spark, str(tmp_path), ratings=rows)
+    found = ratings.approx_distinct_raters_per_item(spark, folder).collect()
+    assert len(found) == 4000
+    assert all(abs(r["approx_users"] - (2 + r["item_id"] % 8)) <= 0.1 * (2 + r["item_id"] % 8) for r in found)
+
+
+def test_error_by_activity_adds_up_to_the_error_by_fold(spark, sf001):
+    by_fold = splits.rating_prediction_eval(spark, sf001).collect()
+    by_activity = splits.rating_error_by_user_activity(spark, sf001).collect()
+    assert sum(r["n_test"] for r in by_activity) == sum(r["n_test"] for r in by_fold)
+    total = [sum(r["n_test"] * r["rmse"] ** 2 for r in rows) for rows in (by_fold, by_activity)]
+    assert abs(total[0] - total[1]) < 1e-6 * total[0]

@@ -266,8 +266,45 @@ def test_map_lookup_returns_null_for_unknown_keys(spark):
     from tessera.functions.lookup import map_lookup
 
     df = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
-    got = [r[0] for r in df.select(map_lookup(F.col("id"), {1: "one", 3: "three"})).collect()]
-    assert got == ["one", None, None]
+    got = {r["id"]: r["word"] for r in map_lookup(df, "id", {1: "one", 3: "three"}, "word").collect()}
+    assert got == {1: "one", 2: None, None: None}
+
+
+def test_map_lookup_takes_large_dictionaries(spark):
+    from tessera.functions.lookup import map_lookup
+
+    found = map_lookup(spark.range(20_001), "id", {i: str(i) for i in range(20_000)}, "word")
+    assert found.where("word = cast(id as string)").count() == 20_000
+    assert found.where("word is null").count() == 1
+
+
+def test_holdout_is_the_same_however_the_input_is_split(spark, sf0001):
+    from tessera.plans.splits import label_holdout
+    from tessera.sources.tables import read_table
+
+    def chosen(limit):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+        labelled = label_holdout(read_table(spark, sf0001, "ratings"), max_test=500)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+        return sorted(map(str, labelled.where("is_test").collect()))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        first = chosen("128m")
+        assert len(first) == 500 and first == chosen("8k")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_roster_lines_that_do_not_parse_are_set_aside(spark, tmp_path):
+    from tessera.plans.people import parse_roster_lines
+
+    # Made-up lines for the test: clean, a comma in the name, a missing age, too large an age, empty.
+    lines = ["1,ann,30,5", "2,bob, jr,41,6", "3,cy,,7", "4,di,99999999999,8", "", "5,,-1,0,more"]
+    found = parse_roster_lines(spark.createDataFrame([(x,) for x in lines], "value string"), str(tmp_path / "out"))
+    parsed = {r["value"]: (r["id"], r["name"], r["age"], r["friends"]) for r in found.where("parsed").collect()}
+    assert parsed == {"1,ann,30,5": (1, "ann", 30, 5), "5,,-1,0,more": (5, "", -1, 0)}
+    assert found.where("not parsed and id is null and name is null").count() == 4
 
 
 def test_delimited_lines_parse_by_position(spark):
@@ -284,17 +321,6 @@ def test_delimited_lines_parse_by_position(spark):
         parse_delimited_lines(lines, fields, sep="|", strict=True).collect()
 
 
-def test_spreading_only_splits_scans_with_fewer_partitions_than_cores(spark):
-    from tessera.sources.tables import spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_over_cores(narrow, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 2)
-    assert spread_over_cores(wide, "id") is wide
-    assert sorted(r["id"] for r in spread_over_cores(narrow).collect()) == list(range(100))
-
-
 def test_checkpoint_once_keeps_rows_and_cuts_lineage(spark):
     import contextlib
     import io
@@ -308,10 +334,3 @@ def test_checkpoint_once_keeps_rows_and_cuts_lineage(spark):
     with contextlib.redirect_stdout(out):
         saved.explain()
     assert "ExistingRDD" in out.getvalue() and "Range" not in out.getvalue()
-
-
-def test_map_lookup_refuses_large_dictionaries(spark):
-    from tessera.functions.lookup import MAX_ENTRIES, map_lookup
-
-    with pytest.raises(ValueError):
-        map_lookup(F.col("id"), {i: str(i) for i in range(MAX_ENTRIES + 1)})

@@ -39,7 +39,7 @@ def run_waves(spark, tmp_path, start, waves: int = 3):
             incoming
         )
         query = start(incoming, table, checkpoint)
-        query.awaitTermination(300)
+        assert query.awaitTermination(300)
         assert query.exception() is None
     return rows, table
 
@@ -116,7 +116,7 @@ def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
         (tmp_path / "incoming").mkdir(exist_ok=True)
         (tmp_path / "incoming" / f"access-{part}.log").write_text("".join(v + "\n" for _, _, v in chunk))
         query = access_logs.start_status_counts(spark, incoming, table, checkpoint, fmt="text")
-        query.awaitTermination(300)
+        assert query.awaitTermination(300)
         assert query.exception() is None
     assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(status_counts(batch_parsed(spark, rows)))
 
@@ -139,7 +139,7 @@ def test_streamed_rating_batches_build_the_current_table(spark, tmp_path):
         chunk = rows[part * 100 : (part + 1) * 100]
         spark.createDataFrame(chunk, SCHEMAS["ratings"]).coalesce(1).write.mode("append").parquet(incoming)
         query = start_current_ratings(spark, incoming, table, checkpoint)
-        query.awaitTermination(300)
+        assert query.awaitTermination(300)
         assert query.exception() is None
     current = access_logs.read_latest_snapshot(spark, table)
     whole = merge_current_ratings(None, spark.createDataFrame(rows, SCHEMAS["ratings"]), str(tmp_path / "whole"))
