@@ -47,7 +47,7 @@ def write_token_files(
     sent = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(sent.value)
+        words = WordTokens.shared(sent.value)
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             coded = [ids + end for ids in words.encode(batch.column(1).to_pylist())]

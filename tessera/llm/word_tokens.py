@@ -7,14 +7,15 @@ library and then looked up.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
 
 from tokenizers import Tokenizer
 
-# Pieces remembered before the memory starts anew.
-REMEMBERED = 600_000
+# Pieces remembered before the older half of the memory is dropped; pieces in use move to the newer half.
+REMEMBERED = 300_000
 # Texts that are split and looked up together.
 TEXTS_AT_ONCE = 500
 
@@ -34,11 +35,15 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces - self._known.keys())
+        new = pieces - self._known.keys()
         if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = {}, list(pieces)
+            self._known, self._older, new = {}, self._known, pieces
+        moved = new & self._older.keys()
+        self._known.update((piece, self._older[piece]) for piece in moved)
+        new = list(new - moved)
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
@@ -51,6 +56,12 @@ class WordTokens:
             coded += [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
         return coded
 
+    @staticmethod
+    @functools.lru_cache(maxsize=1)
+    def shared(tokenizer_json: str) -> WordTokens:
+        """The encoder of this process, which remembers pieces from one task to the next."""
+        return WordTokens(tokenizer_json)
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         if _WIDE_SPACE.search(text):
