@@ -42,6 +42,17 @@ def collapse_user_items(ratings: DataFrame) -> DataFrame:
     )
 
 
+def items_within_reach(collapsed: DataFrame, min_pairs: int) -> DataFrame:
+    """``collapsed`` without the items that cannot have more than ``min_pairs`` co-ratings with any other.
+
+    A user adds at most the item's rows times the most rows the user has for one item, so
+    repeated rows are allowed for and no pair above the limit is lost.
+    """
+    most = collapsed.groupBy("user_id").agg(F.max("m").alias("_most"))
+    reach = collapsed.join(most, "user_id").groupBy("item_id").agg(F.sum(F.col("m") * F.col("_most")).alias("_reach"))
+    return collapsed.join(reach.where(F.col("_reach") > F.lit(min_pairs)), "item_id", "left_semi")
+
+
 def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
     """Attach the block pairs each (user, item) row must meet its partners in.
 
@@ -73,9 +84,16 @@ def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(item1, item2, num_pairs, sxy, sxx, syy)`` for every co-rated pair ``item1 < item2``."""
-    blocked = _blocked(collapse_user_items(ratings), block_size)
+def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pairs: int = 0) -> DataFrame:
+    """``(item1, item2, num_pairs, sxy, sxx, syy)`` for every co-rated pair ``item1 < item2``.
+
+    With ``min_pairs``, pairs of no more co-ratings may be missing: items that cannot exceed it
+    are dropped before pairs are formed.
+    """
+    collapsed = collapse_user_items(ratings)
+    if min_pairs:
+        collapsed = items_within_reach(collapsed, min_pairs)
+    blocked = _blocked(collapsed, block_size)
     a = blocked.alias("a")
     b = blocked.alias("b")
     joined = a.join(
@@ -102,9 +120,9 @@ def cosine_score(sxy: str = "sxy", sxx: str = "sxx", syy: str = "syy") -> F.Colu
     return F.when(denominator == 0, F.lit(0.0)).otherwise(F.col(sxy).cast("double") / denominator)
 
 
-def item_similarity(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(item1, item2, score, num_pairs)`` for every pair of items with a common rater."""
-    sums = pair_sums(ratings, block_size)
+def item_similarity(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pairs: int = 0) -> DataFrame:
+    """``(item1, item2, score, num_pairs)`` for every pair of items with more than ``min_pairs`` co-ratings."""
+    sums = pair_sums(ratings, block_size, min_pairs).where(F.col("num_pairs") > F.lit(min_pairs))
     return sums.select("item1", "item2", cosine_score().alias("score"), "num_pairs")
 
 

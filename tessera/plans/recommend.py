@@ -68,13 +68,13 @@ def similar_items_all(
 ) -> DataFrame:
     """``(item_id, rank, other_item_id, score, num_pairs)``: every item's k best partners.
 
-    Each qualifying pair is listed under both of its items (one pass over the pairs); the
+    Items with too few ratings to qualify are dropped before pairs are formed. Each
+    qualifying pair is listed under both of its items (one pass over the pairs); the
     per-item top-k keeps at most k rows per item and map task before the shuffle, so a hub
     item paired with the whole catalogue is cut down map-side.
     """
-    pairs = item_similarity(spark, folder).where(
-        (F.col("score") > F.lit(min_score)) & (F.col("num_pairs") > F.lit(min_pairs))
-    )
+    scores = cosine.item_similarity(read_table(spark, folder, "ratings"), min_pairs=min_pairs)
+    pairs = scores.where(F.col("score") > F.lit(min_score))
     directions = F.array(
         F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("other_item_id"), "score", "num_pairs"),
         F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("other_item_id"), "score", "num_pairs"),

@@ -1,7 +1,7 @@
 """Streaming access-log jobs.
 
 Log lines arrive as files dropped into a folder, each file a batch of
-``(line_id, file_name, value)`` rows as shipped by a log collector. Every job reads the
+``(line_id, file_name, value)`` rows as shipped by a log collector, or a plain text log. Every job reads the
 folder with ``readStream`` (new files only, oldest first, optionally capped per trigger),
 parses lines with the same native expressions as the batch jobs, and keeps its progress and
 state in a checkpoint folder, so a stopped job resumes where it left off with no line lost
@@ -73,9 +73,10 @@ def start_parse_to_table(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append parsed lines to the Parquet table at ``table``."""
-    parsed = parsed_log_stream(spark, folder, max_files_per_trigger)
+    parsed = parsed_log_stream(spark, folder, max_files_per_trigger, fmt)
     writer = parsed.writeStream.format("parquet").outputMode("append")
     return _start(writer, "parse_access_log", checkpoint, trigger).start(table)
 
@@ -135,9 +136,10 @@ def start_endpoint_counts(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Running lines per endpoint in update mode: each micro-batch logs only changed counts."""
-    counts = endpoint_counts(parsed_log_stream(spark, folder, max_files_per_trigger))
+    counts = endpoint_counts(parsed_log_stream(spark, folder, max_files_per_trigger, fmt))
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_endpoint_counts", checkpoint, trigger).start()
 
@@ -157,13 +159,14 @@ def start_top_endpoints(
     slide: str = WINDOW_SLIDE,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Count per sliding window of request time and endpoint, largest counts first.
 
     Complete mode keeps every window (no line is dropped for lateness), so the state grows
     with the number of windows; the watermarked variant bounds it.
     """
-    counts = sliding_window_counts(parsed_log_stream(spark, folder, max_files_per_trigger), "event_time", length, slide)
+    counts = sliding_window_counts(parsed_log_stream(spark, folder, max_files_per_trigger, fmt), "event_time", length, slide)
     ordered = counts.orderBy(F.col("n").desc(), "window_start", "endpoint")
     writer = ordered.writeStream.outputMode("complete").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_top_endpoints", checkpoint, trigger).start()
@@ -178,13 +181,14 @@ def start_processing_time_windows(
     slide: str = WINDOW_SLIDE,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Sliding-window counts per endpoint stamped with the time each line is processed.
 
     The request time is ignored, so a backlog read in one micro-batch lands in the same
     windows whatever its log times. Results go to an update-mode change log.
     """
-    stamped = parsed_log_stream(spark, folder, max_files_per_trigger).withColumn("processed_at", F.current_timestamp())
+    stamped = parsed_log_stream(spark, folder, max_files_per_trigger, fmt).withColumn("processed_at", F.current_timestamp())
     counts = sliding_window_counts(stamped, "processed_at", length, slide)
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_epoch_folders(table))
     return _start(writer, "stream_window_counts_processing_time", checkpoint, trigger).start()
@@ -200,13 +204,14 @@ def start_watermarked_windows(
     slide: str = WINDOW_SLIDE,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Sliding-window counts per endpoint on request time, final once the watermark passes.
 
     Lines later than ``lateness`` behind the latest request time seen are dropped, windows
     behind the watermark are written once (append mode) and their state is evicted.
     """
-    parsed = parsed_log_stream(spark, folder, max_files_per_trigger).withWatermark("event_time", lateness)
+    parsed = parsed_log_stream(spark, folder, max_files_per_trigger, fmt).withWatermark("event_time", lateness)
     counts = sliding_window_counts(parsed, "event_time", length, slide)
     writer = counts.writeStream.format("parquet").outputMode("append")
     return _start(writer, "stream_window_counts_watermarked", checkpoint, trigger).start(table)

@@ -101,11 +101,22 @@ def test_watermarked_windows_are_final_counts(spark, tmp_path):
         tmp_path,
         lambda i, t, c: access_logs.start_watermarked_windows(spark, i, t, c, lateness="1 minute"),
     )
-    emitted = {(r["window_start"], r["endpoint"]): r["n"] for r in spark.read.parquet(table).collect()}
-    exact = {(r["window_start"], r["endpoint"]): r["n"] for r in sliding_window_counts(batch_parsed(spark, rows)).collect()}
-    assert emitted
-    assert len(emitted) == len(set(emitted))
-    assert all(emitted[k] <= exact[k] for k in emitted)
+    emitted = Counter({(r["window_start"], r["endpoint"]): r["n"] for r in spark.read.parquet(table).collect()})
+    assert emitted == final_windows(spark, [rows[i : i + 100] for i in range(0, 300, 100)], dt.timedelta(minutes=1))
+
+
+def final_windows(spark, waves, lateness):
+    """Counts of the windows that end before the watermark, without lines that come after it."""
+    watermark, open_windows, final = dt.datetime(1970, 1, 1), Counter(), Counter()
+    for wave in waves:
+        parsed = batch_parsed(spark, wave)
+        for r in sliding_window_counts(parsed).collect():
+            if r["window_end"] > watermark:
+                open_windows[r["window_start"], r["window_end"], r["endpoint"]] += r["n"]
+        watermark = max(watermark, parsed.agg(F.max("event_time")).first()[0] - lateness)
+        for start, end, endpoint in [w for w in open_windows if w[1] <= watermark]:
+            final[start, endpoint] = open_windows.pop((start, end, endpoint))
+    return final
 
 
 def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
@@ -121,6 +132,33 @@ def test_plain_text_log_files_stream_like_batches(spark, tmp_path):
     assert rows_of(access_logs.read_latest_snapshot(spark, table)) == rows_of(status_counts(batch_parsed(spark, rows)))
 
 
+def test_every_log_job_reads_plain_text(spark, tmp_path):
+    rows = made_up_lines(100)
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "access.log").write_text("".join(v + "\n" for _, _, v in rows))
+
+    def run(start):
+        table = str(tmp_path / start.__name__)
+        query = start(spark, str(tmp_path / "incoming"), table, f"{table}-checkpoint", fmt="text")
+        assert query.awaitTermination(300)
+        assert query.exception() is None
+        return table
+
+    parsed = batch_parsed(spark, rows)
+    lines = spark.read.parquet(run(access_logs.start_parse_to_table)).drop("line_id", "file_name")
+    assert rows_of(lines) == rows_of(parsed.select(*lines.columns))
+    counts = access_logs.read_current(spark, run(access_logs.start_endpoint_counts), ["endpoint"], "endpoint string, n bigint")
+    assert rows_of(counts) == rows_of(endpoint_counts(parsed))
+    top = access_logs.read_latest_snapshot(spark, run(access_logs.start_top_endpoints))
+    assert rows_of(top) == rows_of(sliding_window_counts(parsed))
+    stamped = spark.read.parquet(run(access_logs.start_processing_time_windows))
+    assert stamped.agg(F.sum("n")).first()[0] == 6 * len(rows)
+    final = spark.read.parquet(run(access_logs.start_watermarked_windows))
+    assert rows_of(final.select("window_start", "endpoint", "n")) == Counter(
+        (*window, n) for window, n in final_windows(spark, [rows], dt.timedelta(minutes=10)).items()
+    )
+
+
 def test_streamed_rating_batches_build_the_current_table(spark, tmp_path):
     import random
 
