@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tessera.llm import decontaminate, exact_dedup, ngram_join
+from tessera.llm.components import connected_components
 from tessera.llm.frames import SCHEMAS
 
 
@@ -88,3 +89,16 @@ def test_benchmark_windows_in_one_pass_and_in_blocks(spark):
             3: (0, [], [], False),
             4: (0, [], [], False),
         }
+
+
+def test_components_of_chains_loops_and_hubs(spark):
+    rng = random.Random(11)
+    edges = [(n, n + 1) for n in range(20)] + [(100, n) for n in range(101, 140)] + [(7, 7), (300, 200), (300, 201)]
+    edges += [(rng.randrange(400, 460), rng.randrange(400, 460)) for _ in range(45)]
+    least = {n: n for edge in edges for n in edge}
+    for _ in least:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((n, root) for n, root in least.items() if n != root)
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
