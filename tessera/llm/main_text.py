@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -46,9 +47,33 @@ BOILERPLATE_NAMES = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs pagination pager toc footer masthead topbar share sharing social "
     "comment comments commentlist disqus replies respond search hidden".split()
 )
+# A class of this form says what is near an element or what it is about, not what it is.
+_ABOUT = re.compile(r"(?<!\S)(?:has|no|not|with|without|category|tag)[-_]\S*", re.IGNORECASE)
+# Whole classes and ids that mark such elements inside an article, where its own words may be any.
+ARTICLE_BOILERPLATE_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising adsbygoogle ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper "
+    "sponsored sponsored-content sponsored-links promo promo-box cookie-banner cookie-consent cookie-notice popup modal "
+    "newsletter newsletter-box newsletter-form newsletter-signup subscribe subscribe-box subscribe-form signup signup-form "
+    "sidebar widget widget-area related related-articles related-content related-links related-news related-posts related-stories "
+    "recommendations recommended-articles recommended-posts recommended-stories nav navbar navigation nav-links post-navigation "
+    "breadcrumb breadcrumbs pagination pager toc footer masthead topbar share share-bar share-buttons share-links sharing sharedaddy "
+    "social-bar social-buttons social-icons social-links social-media social-share comments comment-area comment-form comment-list "
+    "comment-respond comment-section comments-area comments-list comments-section commentlist disqus disqus-thread replies".split()
+)
+_COMMENT = re.compile(r"(?:div-|user-)?comment(?:-(?:\d+|body|entry|item))?")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Page headers; inside an article these hold its title.
 HEADER_NAMES = frozenset({"header"})
 LANDMARKS = frozenset({"article", "main"})
+# Tags before which a paragraph ends without an end tag.
+BLOCKS = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup hr "
+    "li main menu nav ol p pre search section summary table ul".split()
+)
+# Other elements that end before a tag without an end tag, and those that shield them from it.
+_ITEMS = (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("td", "th"), ("table",))
+ENDED_BY = {tag: pair for pair in _ITEMS for tag in pair[0]} | {"tr": (("tr",), ("table",))}
+PARAGRAPH_SHIELDS = ("td", "th", "caption", "button", "object")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _ITEM = re.compile(
@@ -58,8 +83,9 @@ _ITEM = re.compile(
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_MARK = re.compile(r"\b(class|id|role|style|aria-hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_MARK = re.compile(r"(?<![\w-])(class|id|role|style|aria-hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_JOINT = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -90,12 +116,29 @@ def read_items(page: str) -> list[Item]:
     return items
 
 
-def is_boilerplate(item: Item, in_article: bool) -> bool:
-    """Whether an opening tag starts an element without article text."""
+def whole_names(value: str) -> list[str]:
+    """The classes or ids of an attribute in one spelling: ``commentList`` and ``comment_list`` are ``comment-list``."""
+    return [_NAME_JOINT.sub("-", name).lower() for name in value.split()]
+
+
+def is_comment(item: Item) -> bool:
+    """Whether a class or id says that an element is one reader's comment."""
+    marks = ("".join(values) for name, *values in _MARK.findall(item.rest) if name.lower() in ("class", "id"))
+    return any(_COMMENT.fullmatch(name) for value in marks for name in whole_names(value))
+
+
+def is_boilerplate(item: Item, in_article: bool, whole: bool) -> bool:
+    """Whether an opening tag starts an element without article text.
+
+    With ``whole``, for elements in or around an article, only whole classes and ids count, otherwise any word in them.
+    An article is left out only if it is a comment.
+    """
     if item.tag in BOILERPLATE or item.tag in HEADER_NAMES and not in_article:
         return True
     if item.tag in ("html", "body", "main") or not item.rest:
         return False
+    if item.tag == "article":
+        return is_comment(item)
     if re.search(r"\bhidden\b(?!\s*=)", re.sub(r"\"[^\"]*\"|'[^']*'", '""', item.rest)):
         return True
     for name, *values in _MARK.findall(item.rest):
@@ -106,41 +149,90 @@ def is_boilerplate(item: Item, in_article: bool) -> bool:
             found = value.lower() == "true"
         elif name == "role":
             found = value.lower() in BOILERPLATE_ROLES
+        elif name == "id" and item.tag in HEADINGS:
+            found = False  # made from the words of the heading
+        elif whole:
+            found = not ARTICLE_BOILERPLATE_NAMES.isdisjoint(whole_names(value))
         else:
-            parts = {p.lower() for p in _NAME_PART.findall(value)}
+            parts = {p.lower() for p in _NAME_PART.findall(_ABOUT.sub("", value))}
             found = not parts.isdisjoint(BOILERPLATE_NAMES) or not in_article and not parts.isdisjoint(HEADER_NAMES)
         if found:
             return True
-    return False
+    return whole and item.tag not in INLINE and is_comment(item)  # inline ones are comments in program code
 
 
-def mark_boilerplate(items: list[Item]) -> dict[int, int]:
-    """Set ``off`` for everything inside elements without article text.
+def element_ends(items: list[Item]) -> dict[int, int]:
+    """The last item of each element by the place of its opening tag.
 
-    An element that is never closed reaches to the next article or main element, or to the end.
-    Returns the place of the closing tag for each opening one that has it.
+    Paragraphs, list items and table cells may lack an end tag and end before the next tag that cannot be in them. Other
+    elements without one end with the element around them. No end tag but its own or that of the page ends an article.
     """
     ends: dict[int, int] = {}
-    opened: dict[str, list[int]] = {}
+    opened: list[int] = []
+    levels: dict[str, list[int]] = {"": []}  # levels of open elements by tag; under "" those of all that are not inline
+
+    def innermost(*tags: str) -> int:
+        return max((levels[tag][-1] for tag in tags if levels.get(tag)), default=-1)
+
+    def end_from(level: int, last: int) -> None:
+        while len(opened) > level:
+            i = opened.pop()
+            ends[i] = last
+            levels[items[i].tag].pop()
+            if items[i].tag not in INLINE:
+                levels[""].pop()
+
     for i, item in enumerate(items):
-        if item.tag and item.closes:
-            if stack := opened.get(item.tag):
-                ends[stack.pop()] = i
-        elif item.tag and item.tag not in EMPTY:
-            opened.setdefault(item.tag, []).append(i)
-    i = articles = 0
+        tag = item.tag
+        if not tag:
+            continue
+        if item.closes:
+            level = innermost(tag)
+            shields = () if tag in ("html", "body", *LANDMARKS) else ("",) if tag in INLINE else tuple(LANDMARKS)
+            if level > innermost(*shields):
+                end_from(level + 1, i - 1)
+                end_from(level, i)
+            continue
+        if tag in BLOCKS and (level := innermost("p")) > innermost(*PARAGRAPH_SHIELDS):
+            end_from(level, i - 1)
+        if tag in ENDED_BY:
+            ended, shields = ENDED_BY[tag]
+            if (level := innermost(*ended)) > innermost(*shields, *LANDMARKS):
+                end_from(level, i - 1)
+        if tag not in EMPTY:
+            levels.setdefault(tag, []).append(len(opened))
+            if tag not in INLINE:
+                levels[""].append(len(opened))
+            opened.append(i)
+    return ends
+
+
+def mark_boilerplate(items: list[Item]) -> dict[int, int]:
+    """Set ``off`` for everything inside elements without article text.
+
+    An element that is never closed reaches to the next article or main element at most.
+    Returns the last item of each element by the place of its opening tag.
+    """
+    ends = element_ends(items)
+    articles = [i for i, item in enumerate(items) if item.tag == "article" and not item.closes and not is_comment(item)]
+    texts = articles or [i for i, item in enumerate(items) if item.tag == "main" and not item.closes]
+    i, article_end, landmark_end = 0, -1, -1
     while i < len(items):
         item = items[i]
-        if item.tag in LANDMARKS:
-            articles = max(0, articles + (-1 if item.closes else 1))
-        if not item.tag or item.closes or item.tag in EMPTY or not is_boilerplate(item, articles > 0):
+        if not item.tag or item.closes or item.tag in EMPTY:
+            i += 1
+            continue
+        end = ends.get(i, len(items) - 1)
+        around = bisect(texts, end) > bisect(texts, i)
+        if not is_boilerplate(item, i <= landmark_end, i <= article_end or around):
+            if item.tag in LANDMARKS:
+                landmark_end = max(landmark_end, end)
+                if item.tag == "article" or not articles:
+                    article_end = max(article_end, end)
             i += 1
             continue
-        if item.tag in LANDMARKS:
-            articles -= 1
-        end = ends.get(i)
-        if end is None:
-            end = next((k - 1 for k in range(i + 1, len(items)) if items[k].tag in LANDMARKS), len(items) - 1)
+        if not (items[end].closes and items[end].tag == item.tag):
+            end = next((k - 1 for k in range(i + 1, end + 1) if items[k].tag in LANDMARKS), end)
         for k in range(i, end + 1):
             items[k].off = True
         i = end + 1

@@ -66,6 +66,23 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert [r["text"] for r in sorted(found)] == ["One Hello world & all friends. Bye.", "", "", "plain"]
 
 
+def test_main_text_keeps_articles_whose_classes_and_ids_hold_any_words():
+    # Made-up pages and what their articles say.
+    pages = {
+        '<article class="post category-search tag-social has-sidebar"><p>A b c.</p></article>': "A b c.",
+        '<div class="content-sidebar-wrap"><article id="post-comment-law"><p>A b c.</p></article></div>': "A b c.",
+        '<div class="page has-sidebar"><p>A b c.</p></div>': "A b c.",
+        '<article><h2 id="related-work">A</h2><p class="social-history">B c.</p></article>': "A B c.",
+        '<article><p>A b<p class="ad">buy<p>C d</article>': "A b C d",
+        '<article><ul><li>A b<li class="share">tell <b>all</b><li>C d</ul><p>E f</article>': "A b C d E f",
+        '<article><pre><span class="token comment"># A</span> b</pre><ol class="comment-list"><li>x</ol></article>': "# A b",
+        '<article><p>A b c d.</p></article><article class="comment" id="comment-7"><p>so true</p></article>': "A b c d.",
+        '<main><article><p>A b c d.</p></article><div class="article-comments"><p>so true</p></div></main>': "A b c d.",
+    }
+    weights = main_text.TagWeights({tag: 0.02 for tag in ("article", "p", "li", "ul", "div")})
+    assert {page: main_text.extract_text(page, weights) for page in pages} == pages
+
+
 def test_best_region_is_the_best_of_all():
     import itertools
     import random
