@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.frames import read_corpus, written
+from tessera.operators.ordinal import with_global_position
 
 SHARDS = 24
 # Bytes that every document adds to its shard besides its text.
@@ -50,12 +51,6 @@ class Node:
     cut: int | None = None
 
 
-def text_prefix(value: Column) -> Column:
-    """The first six bytes of a string as a number, which keeps the order of strings; null is 0."""
-    padded = F.rpad(F.hex(F.coalesce(value, F.lit(""))), 12, "0")
-    return F.conv(padded, 16, 10).cast("long")
-
-
 def metadata(docs: DataFrame, id_col: str, text_col: str, dims: list[Column]) -> DataFrame:
     """Slim rows of one document each: id, size, text checksum, dimensions and tie hash."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -63,12 +58,23 @@ def metadata(docs: DataFrame, id_col: str, text_col: str, dims: list[Column]) ->
         F.col(id_col).alias("row_id"),
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.array(*[d.cast("double") for d in dims]).alias("raw"),
+        *[d.alias(f"dim{i}") for i, d in enumerate(dims)],
         (F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 49), 16) + F.shiftrightunsigned(F.xxhash64(id_col), 48)).alias("tie"),
         F.xxhash64(id_col, text_col).alias("row_hash"),
     )
 
 
+def ranked(rows: DataFrame, n_dims: int) -> DataFrame:
+    """Gather the dimensions as numbers in ``raw``. A string counts as its rank among the distinct ones, from 1, so
+    that names are told apart however long they are alike; a null string is 0."""
+    for name in [f"dim{i}" for i in range(n_dims)]:
+        if rows.schema[name].dataType.typeName() == "string":
+            names = rows.select(name).where(F.col(name).isNotNull()).distinct()
+            ranks = written(with_global_position(names, [F.col(name)], position_col="rank").select(name, "rank"), "shard-ranks")
+            rows = rows.join(ranks, name, "left").withColumn(name, F.coalesce("rank", F.lit(0))).drop("rank")
+    return rows.withColumn("raw", F.array(*[F.col(f"dim{i}").cast("double") for i in range(n_dims)]))
+
+
 def scaled(rows: DataFrame, n_dims: int) -> DataFrame:
     """Replace raw dimensions by places in the order: the value over its whole range in the
     upper bits, the tie hash in the lower ones."""
@@ -188,18 +194,18 @@ def assign_shards(
 ) -> DataFrame:
     """One row per row of ``docs``: id, size, text checksum, shard and slot.
 
-    ``dims`` are numeric metadata columns; by default source, language and text length.
+    ``dims`` are metadata columns, numbers or strings; by default source, language and text length.
     With ``shards=None`` there are as many shards as ``target_bytes`` asks for. A null text
     has no bytes, a null dimension counts as the least value, repeated rows are placed one
     by one, and an empty table gives an empty result. With fewer documents than shards some
     shards stay empty.
     """
     if dims is None:
-        dims = [text_prefix(F.col("source")), text_prefix(F.col("lang")), F.log1p(F.length(text_col))]
+        dims = [F.col("source"), F.col("lang"), F.log1p(F.length(text_col))]
     rows = written(metadata(docs, id_col, text_col, dims), "shard-metadata")
     if shards is None:
         shards = max(1, math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / target_bytes))
-    placed = grow_tree(written(scaled(rows, len(dims)), "shard-places"), shards, len(dims))
+    placed = grow_tree(written(scaled(ranked(rows, len(dims)), len(dims)), "shard-places"), shards, len(dims))
     numbered = number_slots(written(placed.select("row_id", "size", "text_crc32", "row_hash", "shard"), "shard-leaves"))
     return numbered.select(F.col("row_id").alias(id_col), "size", "text_crc32", "shard", "slot")
 

@@ -75,3 +75,10 @@ def test_shards_are_near_equal_and_slots_have_no_gaps(spark):
     sizes = [sum(size for _, size in held) for held in shards.values()]
     assert max(sizes) - min(sizes) <= 3 * 208
     assert sharding.assign_shards(spark.createDataFrame([], SCHEMAS["documents"])).count() == 0
+
+
+def test_shards_separate_sources_with_like_names(spark):
+    sources = [None, "https://a.example", "https://b.example", "https://b.example/1"]
+    rows = [(i, f"{i:09}", "en", sources[i % 4], None) for i in range(400)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMAS["documents"]), shards=4).collect()
+    assert {(r["doc_id"] % 4, r["shard"]) for r in found} == {(n, n) for n in range(4)}
