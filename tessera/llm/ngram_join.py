@@ -10,8 +10,8 @@ shingles, so the search goes from the inverted index inwards:
    they are rare enough, a known bound on prefixes. Passages that many documents share are
    not rare and join no groups.
 3. Each group is searched by merging short inverted lists and probing long ones. Large groups are
-   searched in blocks. What stays apart from the group's largest component is then searched
-   against all blocks, so that no link between components is lost.
+   searched in blocks of sets of like size. What stays apart from the group's largest component is then
+   searched against all blocks whose sizes allow a link, so that no link between components is lost.
 
 Every shingle of a document goes to another part of the index, so copies and common passages
 spread evenly over the tasks.
@@ -180,6 +180,32 @@ def candidate_groups(rare: DataFrame) -> DataFrame:
     return stars.select(F.col("node").alias("key"), "root").union(stars.select("root", "root").distinct())
 
 
+def in_size_order(sets: DataFrame, block_sets: int, block: str) -> DataFrame:
+    """Add the column ``block``: each root's sets, from small to large, in blocks of about ``block_sets``.
+
+    Takes ``sets (root, key, n_shingles, ...)``. Only the number of sets of each size is put in order, so no task
+    gathers the sets of a root.
+    """
+    held = sets.groupBy("root", "n_shingles").agg(F.count(F.lit(1)).alias("held"))
+    upto = Window.partitionBy("root").orderBy("n_shingles")
+    starts = written(held.withColumn("start", F.sum("held").over(upto) - F.col("held")), "join-sizes")
+    place = F.col("start") + F.pmod(F.xxhash64("key"), F.col("held"))
+    return sets.join(starts, ["root", "n_shingles"]).withColumn(block, F.floor(place / block_sets)).drop("start", "held")
+
+
+def pairs_in_reach(chunks: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """``(root, chunk, block)`` where some set of the chunk and some of the block are near enough in size to be similar."""
+
+    def sizes(sets: DataFrame, name: str) -> DataFrame:
+        ends = F.min("n_shingles").alias(f"{name}_least"), F.max("n_shingles").alias(f"{name}_most")
+        return sets.groupBy("root", name).agg(*ends)
+
+    near = (F.col("chunk_least") * percent <= F.col("block_most") * 100) & (
+        F.col("block_least") * percent <= F.col("chunk_most") * 100
+    )
+    return sizes(chunks, "chunk").join(sizes(blocks, "block"), "root").where(near).select("root", "chunk", "block")
+
+
 def search_blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` within each ``(root, block)`` of ``sets (root, block, key, label, shingles)``."""
 
@@ -203,7 +229,7 @@ def search_across(sets: DataFrame, links: DataFrame, percent: int, block_sets: i
     """More links between sets of large groups, whose blocks have been searched alone.
 
     Some sets of the largest component of each block are compared first, in ever fewer blocks. This joins what is left
-    of a group of near copies. Then every set outside the group's largest component is searched against every block.
+    of a group of near copies. Then every set outside the group's largest component is searched against every block with sets of like size.
     """
     own = sets.select("root", "block", "key", "shingles")
     per_block = max(1, min(PIVOTS, block_sets // 4))
@@ -217,22 +243,21 @@ def search_across(sets: DataFrame, links: DataFrame, percent: int, block_sets: i
             .where(F.col("place") <= per_block)
             .select("root", "key", "label", "shingles")
         )
-        blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("root")) / block_sets)
-        pivots = written(
-            pivots.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("key"), "blocks")), "join-pivots"
-        )
+        pivots = written(pivots, "join-pivots")
+        blocks = pivots.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
+        pivots = pivots.join(written(blocks, "join-pivot-blocks"), "root")
+        pivots = pivots.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
         links = written(links.union(search_blocks(pivots, percent)), "join-links")
         if not pivots.where("blocks > 1").head(1):
             break
         pivots = labelled(pivots.where("blocks > 1").select("root", "block", "key", "shingles"), links)
-    state = written(labelled(own, links), "join-state")
+    state = labelled(own, links).withColumn("n_shingles", F.expr("octet_length(shingles) div 8"))
+    state = written(state, "join-state")
     sums = state.groupBy("root", "label").count()
     largest = sums.groupBy("root").agg(F.max(F.struct("count", "label")).alias("top")).select("root", "top.label")
-    rest = state.join(largest.withColumn("inside", F.lit(True)), ["root", "label"], "left").where("inside is null")
-    rest = rest.drop("inside", "block")
-    chunks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("root")) / block_sets)
-    rest = written(rest.withColumn("chunk", F.pmod(F.xxhash64("key"), chunks)), "join-rest")
-    pairs = rest.select("root", "chunk").distinct().join(state.select("root", "block").distinct(), "root")
+    rest = state.join(written(largest, "join-largest"), ["root", "label"], "left_anti").drop("block")
+    rest = written(in_size_order(rest, block_sets, "chunk"), "join-rest")
+    pairs = written(pairs_in_reach(rest, state, percent), "join-pairs")
     task = F.struct("chunk", "block")
     both = (
         rest.join(pairs, ["root", "chunk"])
@@ -263,17 +288,14 @@ def link_similar(
     members = written(candidate_groups(rare_shingles(index_blocks(rows, words, parts), percent, parts)), "join-groups")
     sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
     bins = max(1, -(-members.count() // block_sets))
-    # Small groups share blocks under root null; a large group has blocks of its own.
-    placed = members.join(sizes, "root").select(
-        "key",
-        F.when(F.col("n") > block_sets, F.col("root")).alias("root"),
-        F.when(F.col("n") > block_sets, F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / block_sets)))
-        .otherwise(F.pmod(F.xxhash64("root"), F.lit(bins)))
-        .alias("block"),
-    )
     known = keyed.where("n_shingles > 0 and row_id is not null")
-    texts = known.groupBy("key").agg(F.min("row_id").alias("row_id")).join(placed, "key")
-    texts = written(texts, "join-texts")
+    firsts = known.groupBy("key").agg(F.min("row_id").alias("row_id"), F.max("n_shingles").alias("n_shingles"))
+    grouped = written(firsts.join(members.join(sizes, "root"), "key"), "join-members")
+    # Small groups share blocks under root null; a large group has blocks of its own.
+    small = grouped.where(F.col("n") <= block_sets).withColumn("block", F.pmod(F.xxhash64("root"), F.lit(bins)))
+    large = in_size_order(grouped.where(F.col("n") > block_sets), block_sets, "block")
+    columns = ["row_id", "root", "block", "key"]
+    texts = written(small.withColumn("root", F.lit(None).cast("long")).select(columns).union(large.select(columns)), "join-texts")
     if texts.count() <= BROADCAST_IDS:
         texts = F.broadcast(texts)
 

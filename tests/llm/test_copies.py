@@ -48,6 +48,15 @@ def test_similar_documents_match_brute_force_in_one_block_and_in_many(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_components(texts)
 
 
+def test_blocks_are_paired_only_if_their_sizes_allow_a_link(spark):
+    sizes = [10] * 8 + [13] * 8 + [18] * 8 + [100] * 8
+    sets = spark.createDataFrame([(1, key, n) for key, n in enumerate(sizes)], "root bigint, key bigint, n_shingles bigint")
+    chunks = ngram_join.in_size_order(sets, 8, "chunk")
+    assert {(r["n_shingles"], r["chunk"]) for r in chunks.collect()} == {(10, 0), (13, 1), (18, 2), (100, 3)}
+    pairs = ngram_join.pairs_in_reach(chunks, chunks.withColumnRenamed("chunk", "block"), 75)
+    assert sorted((r["chunk"], r["block"]) for r in pairs.collect()) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 2), (3, 3)]
+
+
 def test_similarity_join_of_an_empty_table(spark):
     assert ngram_join.link_similar(documents(spark, []).limit(0)).count() == 0
 
