@@ -253,10 +253,16 @@ def merge_current_ratings(current: DataFrame | None, batch: DataFrame, path: str
 
 
 def dedupe_ratings_latest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """``(user_id, item_id, rating, ts)``: the current rating per user and item, merged into
-    a fresh current-rating table."""
+    """``(user_id, item_id, rating, ts)``: the current rating per user and item.
+
+    The ratings are merged in two batches: the first makes a fresh current-rating table, the second is
+    merged into it. Rows are dealt by hash, so both batches hold older and newer ratings.
+    """
     out = out or fresh_folder(spark, "current_ratings")
-    return merge_current_ratings(None, ratings_table(spark, folder), f"{out}/v00001")
+    ratings = ratings_table(spark, folder)
+    in_second = F.xxhash64(*RATING_COLUMNS) < 0
+    current = merge_current_ratings(None, ratings.where(~in_second), f"{out}/v00001")
+    return merge_current_ratings(current, ratings.where(in_second), f"{out}/v00002")
 
 
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating ORDER BY rating NULLS FIRST"

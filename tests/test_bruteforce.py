@@ -159,6 +159,16 @@ def test_current_ratings_do_not_depend_on_batches(spark, tmp_path):
     assert {(r["user_id"], r["item_id"]): (r["ts"], r["rating"]) for r in once.collect()} == best
 
 
+def test_current_ratings_come_from_two_merged_batches(spark, tmp_path):
+    whole = spark.createDataFrame(random_ratings(9), SCHEMAS["ratings"])
+    whole.write.parquet(str(tmp_path / "ratings.parquet"))
+    found = rating_jobs.dedupe_ratings_latest(spark, str(tmp_path), str(tmp_path / "current"))
+    first, second = (spark.read.parquet(str(tmp_path / "current" / v)) for v in ("v00001", "v00002"))
+    assert 0 < first.count() < second.count()
+    once = rating_jobs.merge_current_ratings(None, whole, str(tmp_path / "once"))
+    assert sorted(found.collect()) == sorted(second.collect()) == sorted(once.collect())
+
+
 def test_written_sets_are_sorted_by_user_then_item(spark, tmp_path):
     import glob
     import os
