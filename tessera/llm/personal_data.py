@@ -26,7 +26,8 @@ SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,disguised:boolean>
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
+# Starts at a digit that follows none, so that long runs of digits are read once.
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
@@ -53,8 +54,9 @@ _NAME = rf"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?:{_DOT}|\.)[A-Za-z0-9_%+-]+)*"
 _LABEL = "[A-Za-z0-9-]+"
 # Addresses with a bracketed "at", or with a plain one and a disguised dot: "at" and "." alone are prose.
 _ADDRESS = rf"{_NAME}(?:{_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+|(?:\s+at\s+|@){_LABEL}(?:{_DOT}{_LABEL})+)"
-# Four spelled digits or more, with "plus" before and "dot" between them.
-_SPELLED = rf"\b(?:plus\s+)?{_DIGIT}(?:(?:[\s,-]+|\s+{_DOT_WORD}\s+){_DIGIT}){{3,}}\b"
+# A run of spelled digits, with "plus" before and "dot" between them.
+_FEWEST_DIGITS = 4
+_SPELLED = rf"\b(?:plus\s+)?{_DIGIT}(?:(?:[\s,-]+|\s+{_DOT_WORD}\s+){_DIGIT}){{{_FEWEST_DIGITS - 1},}}\b"
 _DISGUISE = re.compile(rf"(?P<hidden>[{_INVISIBLE}]+)|(?P<spelled>{_SPELLED})|(?P<address>{_ADDRESS})", re.IGNORECASE)
 # What stands for a sign or digit inside a disguise, and what for.
 _PIECES = {
@@ -63,8 +65,19 @@ _PIECES = {
     "address": re.compile(rf"(?P<at>{_AT}|\s+at\s+)|(?P<dot>{_DOT})", re.IGNORECASE),
 }
 _SIGNS = {"at": "@", "dot": ".", "plus": "+", "gap": ""}
-# What every disguised address holds; it spares other texts the search for one.
-_HINT = re.compile(rf"[{_INVISIBLE}]|[(\[{{<]\s*(?:at|@)|dot|{_DIGIT}[\s,-]+{_DIGIT}", re.IGNORECASE)
+_OPENED = re.compile(rf"[(\[{{<]\s*(?:at|@|\.|{_DOT_WORD})")
+
+
+def may_be_disguised(text: str) -> bool:
+    """Whether ``text`` holds what every disguise has; it spares most texts the search for them."""
+    if not text.isascii() and any(char in text for char in _INVISIBLE):
+        return True
+    lower = text.lower()
+    if "dot" in lower or _OPENED.search(lower):
+        return True
+    # The first and the last one may touch other signs.
+    words = lower.replace("-", " ").replace(",", " ").split()
+    return sum(map(_DIGIT_OF.__contains__, words)) >= _FEWEST_DIGITS - 2
 
 
 class _AsciiForms(dict):
@@ -160,7 +173,7 @@ class Rewritten:
 def undisguise(text: str) -> Rewritten:
     """``text`` with look-alikes, spelled digits and disguised signs rewritten as plain ASCII."""
     rewritten = Rewritten(text if text.isascii() else text.translate(_ASCII_FORMS))
-    for disguise in _DISGUISE.finditer(rewritten.source) if _HINT.search(rewritten.source) else ():
+    for disguise in _DISGUISE.finditer(rewritten.source) if may_be_disguised(rewritten.source) else ():
         for piece in _PIECES[disguise.lastgroup].finditer(rewritten.source, *disguise.span()):
             sign = _SIGNS.get(piece.lastgroup)
             rewritten.replace(*piece.span(), _DIGIT_OF[piece.group().lower()] if sign is None else sign)
