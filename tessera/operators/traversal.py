@@ -1,11 +1,9 @@
 """Breadth-first search over a directed edge list, one hop per Spark job round.
 
 Links run only from a source vertex to the ids it lists. Each round joins the current
-frontier to the edge entries. The entries are spread evenly once (by a hash of the whole
-edge, so a vertex listing a third of all entries is not confined to one partition) and
-checkpointed; a small frontier is then broadcast into a join that streams the entries where
-they lie, and a large one is shuffled with the entries, where adaptive execution splits the
-partition of a hot source. The Spark driver receives only tiny answers (whether the target
+frontier to the edge entries. The entries are laid out once, bucketed by source, with the entries
+of a very hot source spread over several buckets. So a round never shuffles them: a small frontier
+is broadcast to them and a large one is shuffled to their buckets. The Spark driver receives only tiny answers (whether the target
 was hit, whether the frontier is empty), and every round's frontier is checkpointed to the
 shared checkpoint folder, which cuts the lineage so a lost executor recomputes one round,
 not all of them.
@@ -16,17 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.links import lay_out
 from tessera.sources.workspace import checkpoint_once
 
 
-def _prepare_entries(entries: DataFrame) -> DataFrame:
-    edges = entries.select("src", "dst")
-    return checkpoint_once(edges.repartition(F.xxhash64("src", "dst")))
-
-
 def _start(entries: DataFrame, source: int) -> DataFrame:
-    spark = entries.sparkSession
-    return spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
+    return entries.sparkSession.range(1).select(F.lit(source).cast("bigint").alias("id"))
 
 
 def degrees_of_separation(entries: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
@@ -39,13 +32,12 @@ def degrees_of_separation(entries: DataFrame, source: int, target: int, max_dept
     rounds pass without a hit. ``source == target`` yields the shortest cycle, since the
     source itself is only found by following links.
     """
-    entries = _prepare_entries(entries)
-    spark = entries.sparkSession
+    laid = lay_out(entries)
     frontier = _start(entries, source)
     visited = frontier
     for depth in range(1, max_depth + 1):
         reached = checkpoint_once(
-            frontier.join(entries, frontier["id"] == entries["src"])
+            laid.follow(frontier)
             .groupBy("dst")
             .agg(F.count("*").alias("entries"))
             .join(visited.select(F.col("id").alias("dst"), F.lit(True).alias("seen")), "dst", "left")
@@ -56,12 +48,14 @@ def degrees_of_separation(entries: DataFrame, source: int, target: int, max_dept
             F.count(F.when(F.col("seen").isNull(), True)).alias("new"),
         ).first()
         if status["hit"]:
+            laid.forget()
             return hit.select(F.lit(depth).cast("int").alias("distance"), F.col("entries").cast("bigint").alias("hits"))
         if not status["new"]:
             break
         frontier = reached.where(F.col("seen").isNull()).select(F.col("dst").alias("id"))
         visited = visited.unionByName(frontier)
-    return spark.createDataFrame([], "distance int, hits bigint")
+    laid.forget()
+    return entries.sparkSession.createDataFrame([], "distance int, hits bigint")
 
 
 def bfs_distances(entries: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
@@ -69,13 +63,13 @@ def bfs_distances(entries: DataFrame, source: int, max_depth: int = 10) -> DataF
 
     The source is always reported at distance 0; unreached ids have no row.
     """
-    entries = _prepare_entries(entries)
+    laid = lay_out(entries)
     frontier = _start(entries, source)
     layers = [frontier.select("id", F.lit(0).alias("distance"))]
     visited = frontier
     for depth in range(1, max_depth + 1):
         frontier = checkpoint_once(
-            frontier.join(entries, frontier["id"] == entries["src"])
+            laid.follow(frontier)
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
@@ -84,6 +78,7 @@ def bfs_distances(entries: DataFrame, source: int, max_depth: int = 10) -> DataF
             break
         visited = visited.unionByName(frontier)
         layers.append(frontier.select("id", F.lit(depth).alias("distance")))
+    laid.forget()
     result = layers[0]
     for layer in layers[1:]:
         result = result.unionByName(layer)

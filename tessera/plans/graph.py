@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import traversal
 from tessera.operators.dimension import one_value_per_key
+from tessera.operators.pagerank import pagerank
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
 from tessera.sources.workspace import fresh_folder
@@ -151,6 +152,17 @@ def bfs_distances(spark: SparkSession, folder: str, source: int = SOURCE, max_de
     return traversal.bfs_distances(entries_of(adjacency(spark, folder)), source, max_depth)
 
 
+def vertices(adj: DataFrame) -> DataFrame:
+    """``id``: every vertex that begins a line or is listed on one, once."""
+    return adj.select(F.explode(F.array_append("neighbors", F.col("id"))).alias("id")).distinct()
+
+
+def vertex_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """``(id, pagerank)``: the influence of every vertex; links from influential ones count more."""
+    adj = adjacency(spark, folder)
+    return pagerank(vertices(adj), entries_of(adj).distinct(), damping)
+
+
 def reach_by_distance(spark: SparkSession, folder: str, source: int = SOURCE, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``(distance, n_vertices)``: vertices first reached at each distance; by distance."""
     dist = bfs_distances(spark, folder, source, max_depth)
