@@ -254,6 +254,12 @@ SELECT line_id, file_name, value, CASE
          WHEN method = '' OR endpoint = '' THEN 'request' WHEN status IS NULL THEN 'status' END AS reason
 FROM {_DUCK_PARSED} WHERE host = '' OR event_time IS NULL OR method = '' OR endpoint = '' OR status IS NULL
 """
+INGESTED_LINES_SQL = f"""
+SELECT DISTINCT translate(value, chr(13) || chr(10), '  ') AS value, host, event_time, method, endpoint, protocol, status, content_size,
+       CASE WHEN host = '' THEN 'host' WHEN event_time IS NULL THEN 'time'
+            WHEN method = '' OR endpoint = '' THEN 'request' WHEN status IS NULL THEN 'status' END AS reason
+FROM {_DUCK_PARSED}
+"""
 LOG_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM {_DUCK_PARSED} GROUP BY status"
 TOP_ENDPOINTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, endpoint) AS INTEGER) AS rank, endpoint, n
