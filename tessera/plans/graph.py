@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import traversal
 from tessera.operators.dimension import one_value_per_key
+from tessera.operators.neighborhoods import core_numbers, triangles
 from tessera.operators.pagerank import pagerank
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
@@ -163,6 +164,18 @@ def vertex_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) ->
     return pagerank(vertices(adj), entries_of(adj).distinct(), damping)
 
 
+def vertex_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, n_neighbors, n_triangles, clustering)``: how many neighbors of each vertex are neighbors themselves."""
+    adj = adjacency(spark, folder)
+    return triangles(vertices(adj), entries_of(adj))
+
+
+def vertex_core_number(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, core)``: how deep in the dense center of the graph every vertex lies."""
+    adj = adjacency(spark, folder)
+    return core_numbers(vertices(adj), entries_of(adj))
+
+
 def reach_by_distance(spark: SparkSession, folder: str, source: int = SOURCE, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``(distance, n_vertices)``: vertices first reached at each distance; by distance."""
     dist = bfs_distances(spark, folder, source, max_depth)
@@ -219,3 +232,15 @@ WITH hits AS (
   GROUP BY b.distance)
 SELECT CAST(distance AS INTEGER) AS distance, hits FROM hits ORDER BY distance LIMIT 1
 """
+VERTEX_TRIANGLES_SQL = f"""
+WITH both_ways AS (
+  SELECT src AS a, dst AS b FROM {_DUCK_ENTRIES} WHERE src <> dst UNION SELECT dst, src FROM {_DUCK_ENTRIES} WHERE src <> dst),
+ids AS (SELECT id FROM {_DUCK_PARSED} UNION SELECT dst FROM {_DUCK_ENTRIES}),
+counts AS (SELECT a AS id, count(*) AS n FROM both_ways GROUP BY a),
+closed AS (
+  SELECT x.a AS id, count(*) AS n FROM both_ways x JOIN both_ways y ON x.a = y.a AND x.b < y.b
+  JOIN both_ways z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(c.n, 0) AS n_neighbors, coalesce(t.n, 0) AS n_triangles,
+       CASE WHEN c.n > 1 THEN coalesce(t.n, 0) / (c.n * (c.n - 1) / 2) END AS clustering
+FROM ids LEFT JOIN counts c USING (id) LEFT JOIN closed t USING (id)
+"""

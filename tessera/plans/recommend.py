@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cosine
-from tessera.operators.dimension import with_attribute_for_few
+from tessera.operators.dimension import with_attribute, with_attribute_for_few
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.plans.ratings import DEDUPE_RATINGS_LATEST_SQL, merged_current_ratings
 from tessera.sources.tables import read_table
 
 # Thresholds of the similar-item queries: score and co-rater count must both be exceeded.
@@ -84,6 +85,33 @@ def similar_items_all(
     return ranked.select("item_id", "rank", "other_item_id", "score", "num_pairs")
 
 
+def strengths(current: DataFrame, similar: DataFrame, rated: DataFrame) -> DataFrame:
+    """``(user_id, item_id, strength)``: what users' ratings give to similar items that they have not rated.
+
+    Rows of ``rated`` join the sums as a mark instead of a second join, so a user's items are shuffled once.
+    """
+    given = current.join(similar.select("item_id", "other_item_id", "score"), "item_id").select(
+        "user_id", F.col("other_item_id").alias("item_id"), (F.col("score") * F.col("rating")).alias("given"), F.lit(False).alias("known")
+    )
+    marks = rated.select("user_id", "item_id", F.lit(0.0).alias("given"), F.lit(True).alias("known"))
+    sums = given.unionByName(marks).groupBy("user_id", "item_id").agg(F.sum("given").alias("strength"), F.max("known").alias("known"))
+    return sums.where(~F.col("known")).drop("known")
+
+
+def recommend_items_per_user(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(user_id, rank, item_id, title, strength)``: for each user the k unrated items most like the rated ones.
+
+    An item rated by a user gives its similarity times the rating to each of its similar items. Only the
+    latest valid rating of an item counts, but items with any rating row are never recommended.
+    """
+    ratings = read_table(spark, folder, "ratings")
+    found = strengths(merged_current_ratings(None, ratings), similar_items_all(spark, folder), ratings)
+    order = [F.round("strength", 6).desc(), F.col("item_id").asc()]
+    best = top_k_per_group(found, ["user_id"], k, order)
+    titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title")
+    return titled.select("user_id", "rank", "item_id", "title", "strength")
+
+
 _DUCK_TITLES = "(SELECT item_id, max(title) AS title FROM titles GROUP BY item_id)"
 POPULAR_ITEMS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, c.item_id, c.n, t.title
@@ -122,3 +150,12 @@ FROM (SELECT item1 AS item_id, item2 AS other_item_id, score, num_pairs FROM {_D
       SELECT item2, item1, score, num_pairs FROM {_DUCK_SIMILARITY} WHERE score > 0.97 AND num_pairs > 50)
 QUALIFY rank <= 10
 """
+RECOMMEND_ITEMS_PER_USER_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(strength, 6) DESC, item_id) AS INTEGER) AS rank,
+       item_id, title, strength
+FROM (SELECT r.user_id, s.other_item_id AS item_id, sum(s.score * r.rating) AS strength
+      FROM ({DEDUPE_RATINGS_LATEST_SQL}) r JOIN ({SIMILAR_ITEMS_ALL_SQL}) s USING (item_id) GROUP BY 1, 2)
+LEFT JOIN {_DUCK_TITLES} USING (item_id)
+WHERE (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM ratings)
+QUALIFY rank <= 10
+"""

@@ -15,12 +15,6 @@ def book_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_lines").select("value")
 
 
-def _spread_lines(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("value",)) -> DataFrame:
-    """Book lines spread over all cores (by line id) for tokenising, keeping ``columns``."""
-    lines = read_table(spark, folder, "book_lines").select("line_id", *columns)
-    return lines.select(*columns)
-
-
 def line_count(spark: SparkSession, folder: str) -> DataFrame:
     """``n_lines``: every line counts, blank and repeated ones included."""
     return book_text(spark, folder).agg(F.count("*").alias("n_lines"))
@@ -33,29 +27,49 @@ def _word_counts(lines: DataFrame, tokens) -> DataFrame:
 
 def word_count_unicode(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)`` over case-folded Unicode words, empty token kept; by n, then word."""
-    return _word_counts(_spread_lines(spark, folder), unicode_tokens).orderBy("n", "word")
+    return _word_counts(book_text(spark, folder), unicode_tokens).orderBy("n", "word")
 
 
 def word_count_ascii(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, n)`` over case-kept ASCII words, empty token kept; by n, then word."""
-    return _word_counts(_spread_lines(spark, folder), ascii_tokens).orderBy("n", "word")
+    return _word_counts(book_text(spark, folder), ascii_tokens).orderBy("n", "word")
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """``(rank, word, n)``: the k most frequent case-folded words, empty token excluded."""
-    counts = _word_counts(_spread_lines(spark, folder), lambda v: non_empty(unicode_tokens(v)))
+    counts = _word_counts(book_text(spark, folder), lambda v: non_empty(unicode_tokens(v)))
     return top_k(counts, k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n")
 
 
 def top_words_per_book(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """``(book_id, rank, word, n)``: each book's k most frequent case-folded words."""
-    lines = _spread_lines(spark, folder, ("book_id", "value"))
+    lines = read_table(spark, folder, "book_lines")
     words = lines.select("book_id", F.explode(non_empty(unicode_tokens(F.col("value")))).alias("word"))
     counts = words.groupBy("book_id", "word").agg(F.count("*").alias("n"))
     ranked = top_k_per_group(counts, ["book_id"], k, [F.col("n").desc(), F.col("word").asc()])
     return ranked.select("book_id", "rank", "word", "n")
 
 
+def distinctive_words(lines: DataFrame) -> DataFrame:
+    """``(book_id, word, n, n_books, weight)`` for each book and word of ``lines``, which has ``book_id`` and ``value``.
+
+    ``n`` counts the word in the book and ``n_books`` the books that use it. ``weight`` is ``n`` times the
+    logarithm of all books, wordless ones included, over ``n_books``: 0 for a word of every book.
+    """
+    words = lines.select("book_id", F.explode(non_empty(unicode_tokens(F.col("value")))).alias("word"))
+    counts = words.groupBy("book_id", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_books"))
+    books = lines.select("book_id").distinct().agg(F.count("*").alias("books"))
+    weight = F.col("n") * F.log(F.col("books") / F.col("n_books"))
+    joined = counts.join(spread, "word").crossJoin(F.broadcast(books))
+    return joined.select("book_id", "word", "n", "n_books", weight.alias("weight"))
+
+
+def distinctive_words_per_book(spark: SparkSession, path: str) -> DataFrame:
+    """Word weights of text files that lie in one folder ``book_id=<id>`` per book below ``path``."""
+    return distinctive_words(spark.read.schema("value string, book_id bigint").text(path))
+
+
 # DuckDB statements stating the same results over the tables registered as views.
 _DUCK_UNICODE_TOKENS = (
     "string_split_regex(lower(replace(replace(value, 'Σ', 'σ'), 'İ', 'i')), '[^\\p{L}\\p{N}_]+')"
@@ -85,3 +99,10 @@ FROM (SELECT book_id, word, count(*) AS n
       WHERE word <> '' GROUP BY book_id, word)
 QUALIFY rank <= 5
 """
+DISTINCTIVE_WORDS_PER_BOOK_SQL = f"""
+WITH counts AS (
+  SELECT book_id, word, count(*) AS n FROM (SELECT book_id, unnest({_DUCK_UNICODE_TOKENS}) AS word FROM book_lines)
+  WHERE word <> '' GROUP BY book_id, word)
+SELECT book_id, word, n, n_books, n * ln((SELECT count(DISTINCT book_id) FROM book_lines) / n_books) AS weight
+FROM counts JOIN (SELECT word, count(*) AS n_books FROM counts GROUP BY word) USING (word)
+"""

@@ -52,6 +52,8 @@ CASES.update(
         "item_similarity": (recommend.item_similarity, recommend.ITEM_SIMILARITY_SQL),
         "similar_items": (recommend.similar_items, recommend.SIMILAR_ITEMS_SQL),
         "similar_items_all": (recommend.similar_items_all, recommend.SIMILAR_ITEMS_ALL_SQL),
+        "recommend_items_per_user": (recommend.recommend_items_per_user, recommend.RECOMMEND_ITEMS_PER_USER_SQL),
+        "vertex_triangles": (graph.vertex_triangles, graph.VERTEX_TRIANGLES_SQL),
         "parse_adjacency": (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL),
         "merge_adjacency": (graph.merge_adjacency, graph.MERGE_ADJACENCY_SQL),
         "graph_edges": (graph.graph_edges, graph.GRAPH_EDGES_SQL),
