@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score positive and tags negative: little for tags
 that are common inside articles, much for those common around them. One scan finds the
-contiguous region with the highest sum. Elements that hold no article text by their name,
+contiguous region with the highest sum, inside the page's ``article`` elements if it has any. Whole elements
+count: the region grows to the article it touches or, without one, over the blocks of text beside it. Elements that hold no article text by their name,
 class or role (menus, adverts, forms, comments and so on) score negative as a whole and
 are left out of the region's text.
 
@@ -23,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.folds import in_sample
 from tessera.llm.frames import read_corpus
 
 # Labelled pages to learn from, at most about this many.
@@ -74,6 +76,8 @@ BLOCKS = HEADINGS | frozenset(
 _ITEMS = (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("td", "th"), ("table",))
 ENDED_BY = {tag: pair for pair in _ITEMS for tag in pair[0]} | {"tr": (("tr",), ("table",))}
 PARAGRAPH_SHIELDS = ("td", "th", "caption", "button", "object")
+# Blocks that belong to the text beside them.
+TEXT_BLOCKS = HEADINGS | frozenset("p ul ol dl blockquote pre table figure details".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _ITEM = re.compile(
@@ -98,6 +102,7 @@ class Item:
     text: str = ""
     rest: str = ""
     off: bool = False
+    linked: bool = False
 
 
 def read_items(page: str) -> list[Item]:
@@ -239,16 +244,68 @@ def mark_boilerplate(items: list[Item]) -> dict[int, int]:
     return ends
 
 
+def keep_to_articles(items: list[Item], ends: dict[int, int]) -> None:
+    """Set ``off`` outside the articles that have words; on a page without any, mark the words of links.
+
+    Links are common in menus, but an article may well consist of them.
+    """
+    inside: set[int] = set()
+    for i, item in enumerate(items):
+        if item.tag == "article" and not item.closes and not item.off and i not in inside:
+            span = range(i, ends.get(i, len(items) - 1) + 1)
+            if any(items[k].text.strip() and not items[k].off for k in span):
+                inside.update(span)
+    for i, item in enumerate(items):
+        if inside:
+            item.off = item.off or i not in inside
+        elif item.tag == "a" and not item.closes:
+            for k in range(i, ends.get(i, i) + 1):
+                items[k].linked = True
+
+
+def _parts(items: list[Item], ends: dict[int, int], first: int, last: int) -> list[tuple[int, int]]:
+    """The elements and texts from ``first`` to ``last`` that lie side by side."""
+    parts = []
+    while first <= last:
+        end = max(first, min(last, ends.get(first, first)))
+        parts.append((first, end))
+        first = end + 1
+    return parts
+
+
+def _is_text(items: list[Item], part: tuple[int, int]) -> bool:
+    """Whether an element beside a region of text goes on with it, or is left out anyway."""
+    held = items[part[0] : part[1] + 1]
+    if held[0].off:
+        return True
+    if held[0].tag and held[0].tag not in TEXT_BLOCKS | INLINE | EMPTY:
+        return False
+    linked = sum(len(item.text.split()) for item in held if item.linked)
+    return 2 * linked <= sum(len(item.text.split()) for item in held)
+
+
 def widen(items: list[Item], ends: dict[int, int], region: tuple[int, int]) -> tuple[int, int]:
-    """The innermost article or main element around a region, so that a short title or last line behind a
-    few tags is not lost; the region itself if there is none."""
+    """The article or main element around a region; without one, the region and the blocks of text beside it.
+
+    So a short title, list or last line behind a few tags is not lost.
+    """
     start, end = region
+    holder = -1
     for i in range(start, -1, -1):
-        if items[i].tag in LANDMARKS and not items[i].closes and not items[i].off:
-            last = ends.get(i, len(items) - 1)
-            if start < end <= last + 1:
-                return i, last + 1
-    return region
+        if not items[i].tag or items[i].closes or ends.get(i, -1) < end - 1:
+            continue
+        if items[i].tag in LANDMARKS and not items[i].off:
+            return i, ends[i] + 1
+        if holder < 0 and items[i].tag not in TEXT_BLOCKS | INLINE | set(ENDED_BY):
+            holder = i
+    parts = _parts(items, ends, holder + 1, ends.get(holder, len(items) - 1))
+    first = next(n for n, part in enumerate(parts) if part[1] >= start)
+    last = next(n for n, part in enumerate(parts) if part[1] >= end - 1)
+    while first and _is_text(items, parts[first - 1]):
+        first -= 1
+    while last + 1 < len(parts) and _is_text(items, parts[last + 1]):
+        last += 1
+    return parts[first][0], parts[last][1] + 1
 
 
 @dataclass(frozen=True)
@@ -260,7 +317,7 @@ class TagWeights:
     def score(self, item: Item) -> float:
         if item.tag:
             return -self.penalties.get(item.tag, UNSEEN_PENALTY)
-        return (-WORD_WEIGHT if item.off else WORD_WEIGHT) * len(item.text.split())
+        return (-WORD_WEIGHT if item.off or item.linked else WORD_WEIGHT) * len(item.text.split())
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -279,6 +336,7 @@ def extract_text(page: str | None, weights: TagWeights) -> str:
     """Main text of a page: blocks in page order joined by one space; empty if there is none."""
     items = read_items(page or "")
     ends = mark_boilerplate(items)
+    keep_to_articles(items, ends)
     region = best_region([weights.score(item) for item in items])
     if region == (0, 0):
         return ""
@@ -295,6 +353,9 @@ def extract_text(page: str | None, weights: TagWeights) -> str:
 def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> TagWeights:
     """Weights from pages with an ``article`` element: how much commoner a tag is around it than in it.
 
+    Tags of elements without article text do not count, since their words weigh against them already: lists
+    are common in menus and belong to articles all the same.
+
     Learns from about ``sample_pages`` pages at most, chosen by a hash. Without labelled pages, all tags
     weigh the same.
     """
@@ -305,9 +366,10 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
         for batch in batches:
             for page in batch["html"]:
                 items = read_items(page)
+                mark_boilerplate(items)
                 marks = [i for i, item in enumerate(items) if item.tag == "article"]
                 for i, item in enumerate(items):
-                    if marks and item.tag and item.tag != "article":
+                    if marks and item.tag and item.tag != "article" and not item.off:
                         (inside if marks[0] < i < marks[-1] or i > marks[0] == marks[-1] else around)[item.tag] += 1
         tags = sorted({*inside, *around})
         if tags:
@@ -315,13 +377,11 @@ def learn_weights(pages: DataFrame, html_col: str = "html", sample_pages: int =
 
     labelled = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article"))
     share = min(1.0, sample_pages / max(1, pages.count()))
-    sample = labelled.where(F.pmod(F.xxhash64(F.lit(3), "html"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sample = labelled.where(in_sample(share, F.lit(3), "html"))
     found = (
         sample.mapInPandas(count, "tag string, inside long, around long")
         .groupBy("tag")
         .agg(F.sum("inside").alias("inside"), F.sum("around").alias("around"))
-        .orderBy((F.col("inside") + F.col("around")).desc(), "tag")
-        .limit(500)
         .collect()
     )
     if not found:

@@ -83,6 +83,24 @@ def test_main_text_keeps_articles_whose_classes_and_ids_hold_any_words():
     assert {page: main_text.extract_text(page, weights) for page in pages} == pages
 
 
+def test_main_text_ends_with_the_article_and_keeps_lists(spark):
+    # Made-up pages and their texts: with one article, with two, without any, and labelled pages to learn from.
+    words = "A b c d e f g h i j."
+    other = " ".join(["other"] * 40)
+    pages = {
+        f"<body><article><p>{words}</p></article><div>{other}</div></body>": words,
+        f"<body><div>{other}</div><article><p>{words}</p></article><p>{other}</p></body>": words,
+        f"<body><article><p>{words}</p></article><div>x</div><article><p>{words}</p></article></body>": f"{words} {words}",
+        "<h1>T</h1><p>One two three four five six.</p><ul><li>a<li>b<li>c<li>d</ul><p>End.</p>": "T One two three four five six. a b c d End.",
+        f'<ul><li><a href="/">Home</a><li><a href="/b">Old news</a></ul><div><h2>T</h2><p>{words}</p><ol><li>x</ol></div>': f"T {words} x",
+        f"<article></article><div><p>{words}</p></div>": words,
+    }
+    menu = "<nav><ul><li><a>Home</a><li><a>News</a></ul></nav><div>top</div>"
+    learned = [(i, "u", f"<body>{menu}<article><p>{words}</p></article>{menu}</body>") for i in range(20)]
+    weights = main_text.learn_weights(spark.createDataFrame(learned, SCHEMAS["pages"]))
+    assert {page: main_text.extract_text(page, weights) for page in pages} == pages
+
+
 def test_best_region_is_the_best_of_all():
     import itertools
     import random
