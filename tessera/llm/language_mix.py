@@ -12,7 +12,6 @@ bounded by the number of languages, whatever the corpus holds.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +34,6 @@ PENALTY = 5.0
 # Languages with a smaller share are not candidates for the set.
 LEAST_SHARE = 0.02
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256))
 
 
@@ -93,7 +91,7 @@ def fit_shares(p: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
 
 def infer_mixture(text: str | None, model: LanguageModel) -> dict[str, float]:
     """Languages of a text with their shares, largest first; empty without letters."""
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return {}
     counts = trigram_counts(text)
     bins = np.flatnonzero(counts)
