@@ -34,12 +34,18 @@ TOKEN_SCHEMA = "doc_id bigint, ids array<int>"
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer_json: str,
+    end_id: int = END_ID,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Encode ``docs`` into ORC files ``(doc_id, ids)`` under ``path`` and return them as read back.
 
     ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library.
-    ``end_id`` closes every document. A null text is empty and has only the end id. Rows with
+    ``end_id`` closes every document. Names of special tokens inside texts become these tokens unless ``special_as_text``. A null text is empty and has only the end id. Rows with
     a null id come first, repeated ids stay next to each other, and an empty table gives files
     without rows. Other columns are not read.
     """
@@ -47,7 +53,7 @@ def write_token_files(
     sent = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(sent.value)
+        words = WordTokens(sent.value, special_as_text)
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             coded = [ids + end for ids in words.encode(batch.column(1).to_pylist())]

@@ -29,11 +29,11 @@ _CUT = re.compile(r"(?<=\S) ")
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(tokenizer_json: str) -> tuple[Tokenizer, np.ndarray]:
+def load_tokenizer(tokenizer_json: str, special_as_text: bool) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer and the bytes of text that each id stands for, kept for later tasks of a process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     # A token's name has one character for each byte.
     vocabulary = tokenizer.get_vocab()
     id_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -44,11 +44,14 @@ def load_tokenizer(tokenizer_json: str) -> tuple[Tokenizer, np.ndarray]:
 class WordTokens:
     """Encodes texts to token ids, as bytes of little-endian 32-bit integers.
 
-    Strings of special tokens inside texts are encoded as ordinary text.
+    A string such as ``<|endoftext|>`` inside a text becomes that special token, as the library has it by default,
+    or ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer, self._id_bytes = load_tokenizer(tokenizer_json)
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False) -> None:
+        self._tokenizer, self._id_bytes = load_tokenizer(tokenizer_json, special_as_text)
+        special = [] if special_as_text else [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -86,7 +89,11 @@ class WordTokens:
             coded += [first + b"".join(map(self._known.__getitem__, pieces)) for first, pieces in zip(firsts, cut)]
         return coded
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The text before the first cut, and every later piece without the space before it."""
+    def _pieces(self, text: str) -> list[str]:
+        """The text before the first cut, and every later piece without the space before it.
+
+        A text with special tokens stays whole, since white space before one may form other tokens.
+        """
+        if self._special.search(text):
+            return [text]
         return _CUT.split(text) if _WIDE_SPACE.search(text) else text.split(" ")

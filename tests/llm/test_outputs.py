@@ -37,12 +37,12 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
     if not (folder := os.environ.get("TOKENIZER_DIR")):
         pytest.skip("TOKENIZER_DIR names no folder of vocabularies")
     vocabulary = Path(folder, token_files.VOCABULARY).read_text(encoding="utf-8")
-    texts = ["b  c   d\n\n x", None, "", "it's <|endoftext|> é日本", " lead and trail  ", "b  c   d\n\n x"]
+    # Made-up texts; some hold the name of a special token.
+    texts = ["b  c   d\n\n x", "x  <|endoftext|>  y<|endoftext|>", None, "", "it's <|endoftext|> é日本", " lead and trail  ", "b  c   d\n\n x"]
     rows = [(10 - i, text, None, None, None) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMAS["documents"])
     tokens = token_files.write_token_files(docs, str(tmp_path / "tokens"), vocabulary)
     direct = Tokenizer.from_str(vocabulary)
-    direct.encode_special_tokens = True
     wanted = {i: direct.encode(t or "", add_special_tokens=False).ids + [2] for i, t, *_ in rows}
     assert {r["doc_id"]: list(r["ids"]) for r in tokens.collect()} == wanted
     at = 0
