@@ -48,6 +48,11 @@ def least_share(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * size // 100)
 
 
+def least_share_of_smaller(size: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that sets of these sizes share with any similar one that is not smaller."""
+    return -(-2 * percent * size // (100 + percent))
+
+
 def shingle_keys(docs: DataFrame, words: int) -> DataFrame:
     """``(row_id, n_shingles, key)`` of every row; rows of equal sets have equal keys."""
 
@@ -153,28 +158,34 @@ def rarest_shared(blocks: pd.DataFrame, percent: int) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     n_shared = np.diff(starts, append=len(key))
     place = np.arange(len(key)) - np.repeat(starts, n_shared)
-    chosen = place < np.repeat(n_shared, n_shared) - least_share(size, percent) + 1
-    return pd.DataFrame({"key": key[chosen], "shingle": shingle[chosen]})
+    left = np.repeat(n_shared, n_shared) - place
+    chosen, first = left >= least_share(size, percent), left >= least_share_of_smaller(size, percent)
+    return pd.DataFrame({"key": key[chosen], "shingle": shingle[chosen], "leads": first[chosen]})
 
 
 def rare_shingles(blocks: DataFrame, percent: int, parts: int) -> DataFrame:
-    """``(key, shingle)``: the rarest shared shingles of each set that can be similar to another.
+    """``(key, shingle, leads)``: the rarest shared shingles of each set that can be similar to another.
 
     All sets order shingles alike, by how many sets hold them and then by value. Of two similar sets, the first
-    ``size - least share + 1`` shingles have one in common. Shingles held by one set alone come first in
+    ``size - least share + 1`` shingles have one in common. The smaller one shares more of its own, so its common one is
+    among fewer, which ``leads`` marks. Shingles held by one set alone come first in
     this order and cannot be it, so a set with too many of them has none left.
     """
     shared = blocks.groupBy("part").applyInPandas(
         lambda rows: common_shingles(rows, parts),
         "bucket bigint, part bigint, keys binary, sizes binary, held binary, shingles binary, ranks binary",
     )
-    return shared.groupBy("bucket").applyInPandas(lambda rows: rarest_shared(rows, percent), "key bigint, shingle bigint")
+    return shared.groupBy("bucket").applyInPandas(lambda rows: rarest_shared(rows, percent), "key bigint, shingle bigint, leads boolean")
 
 
 def candidate_groups(rare: DataFrame) -> DataFrame:
-    """``(key, root)`` of sets that are connected by rare shingles; sets alone are left out."""
+    """``(key, root)`` of sets that are connected by rare shingles; sets alone are left out.
+
+    A shingle connects its sets only if it leads one of them, so texts of one template, which share most shingles
+    but too few to be similar, seldom meet.
+    """
     rare = written(rare, "rare-shingles")
-    heads = rare.groupBy("shingle").agg(F.min("key").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    heads = rare.groupBy("shingle").agg(F.min("key").alias("head"), F.count(F.lit(1)).alias("n"), F.max("leads").alias("led")).where("n > 1 and led")
     edges = rare.join(heads, "shingle").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()
     stars = connected_components(edges)
     return stars.select(F.col("node").alias("key"), "root").union(stars.select("root", "root").distinct())
