@@ -27,8 +27,8 @@ WINDOW = 13
 # A document is contaminated from one hit word in this many on.
 WORDS_PER_HIT = 20
 # Benchmark text that is held in memory at once; a larger benchmark is searched in blocks of
-# this size, one pass over the documents for each.
-BLOCK_BYTES = 32 << 20
+# this size, one pass over the documents for each. The Spark driver takes about 100 bytes for each of them.
+BLOCK_BYTES = 4 << 20
 
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 _TO_WORDS = bytes(b if b in _WORD_BYTES else 32 for b in bytes(range(256)).lower())
@@ -141,16 +141,19 @@ def find_contamination(
     sought = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
     held = sought.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-held // block_bytes))
-    rows = docs.select(*kept, F.col(text_col).alias("_text"))
+    text = "_text"
+    while text in docs.columns:
+        text = f"_{text}"
+    rows = docs.select(*kept, F.col(text_col).alias(text))
     for block in range(blocks):
         part = sought.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         sent = spark.sparkContext.broadcast(collect_windows([(r.item, r.text) for r in part.collect()], window))
         last = block == blocks - 1
-        out = T.StructType([f for f in rows.schema if f.name not in added.names and not (last and f.name == "_text")] + added.fields)
+        out = T.StructType([f for f in rows.schema if f.name not in added.names and not (last and f.name == text)] + added.fields)
 
         def scan(batches: Iterator[pd.DataFrame], sent=sent, names=tuple(out.names), more=block > 0) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                counts, hits, items = scan_texts(batch["_text"], sent.value)
+                counts, hits, items = scan_texts(batch[text], sent.value)
                 if more:
                     hits = [sorted({*a, *b}) for a, b in zip(hits, batch["hit_words"])]
                     items = [sorted({*a, *b}) for a, b in zip(items, batch["found_items"])]

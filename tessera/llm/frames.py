@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.tables import table_path
-from tessera.sources.workspace import fresh_folder
+from tessera.sources.workspace import written
+
+__all__ = ["SCHEMAS", "read_corpus", "written"]
 
 SCHEMAS: dict[str, str] = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,15 +22,3 @@ SCHEMAS: dict[str, str] = {
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read corpus table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to a new folder below the shared checkpoint folder and read it back.
-
-    The files cut the lineage, can be read by every executor and outlive any of them, so
-    later steps neither repeat the work nor depend on one machine.
-    """
-    spark = df.sparkSession
-    path = fresh_folder(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -89,7 +89,9 @@ def mix_sources(
     )
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("rate_source")))
+    # The caller's columns travel as one, so that none has the name of a column added here.
+    packed = docs.select(F.struct("*").alias("row"), "source", "doc_id")
+    joined = packed.join(rates, F.col("source").eqNullSafe(F.col("rate_source")))
     count = F.aggregate(
         F.sequence(F.lit(1), F.col("draws")),
         F.lit(0),
@@ -100,7 +102,7 @@ def mix_sources(
         .where("copies > 0")
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "doc_id", "mix_copy"))
-        .select(*docs.columns, *own)
+        .select("row.*", *own)
     )
     return copies.repartition("mix_order").sortWithinPartitions("mix_order")
 

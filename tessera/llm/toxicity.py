@@ -24,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.folds import fold, is_held_out
+from tessera.llm.folds import fold, in_sample, is_held_out
 from tessera.llm.frames import read_corpus, written
 
 THRESHOLD = 0.3
@@ -112,7 +112,7 @@ def stems_of(words: Column, letters: int) -> Column:
     return F.transform(long_enough, lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("*")))
 
 
-def learn_lexicon(labelled: DataFrame) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, most_terms: int = LEXICON_TERMS) -> Lexicon:
     """Words and stems far commoner in toxic documents.
 
     ``labelled`` has the columns ``text`` and ``toxic``.
@@ -131,7 +131,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         .select("term", "bad", F.log(ratio).alias("weight"))
         .where(F.col("weight") >= math.log(LEAST_RATIO))
         .orderBy((F.col("weight") * F.col("bad")).desc(), "term")
-        .limit(LEXICON_TERMS)
+        .limit(most_terms)
     )
     found = {r.term: r.weight for r in top.collect()}
     return Lexicon(
@@ -155,7 +155,7 @@ def sample_labels(labels: DataFrame, rows: int) -> DataFrame:
     """One row ``(doc_id, toxic)`` per labelled document, about ``rows`` at most, chosen by a hash."""
     one_each = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, rows / max(1, one_each.count()))
-    return one_each.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return one_each.where(in_sample(share, F.lit(5), "doc_id"))
 
 
 def features_column(spark: SparkSession, lexicon: Lexicon) -> Callable[[str], Column]:
@@ -169,8 +169,10 @@ def features_column(spark: SparkSession, lexicon: Lexicon) -> Callable[[str], Co
     return lambda text: array_to_vector(features(text))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from the labelled rows of ``docs``.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, lexicon_terms: int = LEXICON_TERMS
+) -> ToxicityModel:
+    """Learn from the labelled rows of ``docs``, about ``sample_rows`` at most, with a lexicon of up to ``lexicon_terms``.
 
     Documents of the calibration fold calibrate the scores, the others grow the trees; if either part
     lacks toxic or other documents, all serve both. Without two kinds of labels there is no
@@ -178,7 +180,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     """
     chosen = F.broadcast(sample_labels(labels, sample_rows))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    lexicon = learn_lexicon(labelled)
+    lexicon = learn_lexicon(labelled, lexicon_terms)
     features = features_column(docs.sparkSession, lexicon)
     rows = written(
         labelled.select(
@@ -213,9 +215,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     trees = model.trees.copy().setFeaturesCol(names["features"]).setProbabilityCol(names["found"])
     trees = trees.setRawPredictionCol("tox_margin").setPredictionCol("tox_class")
     calibration = model.calibration.copy().setFeaturesCol(names["raw"]).setPredictionCol("tox_score")
-    found = trees.transform(docs.withColumn(names["features"], features("text")))
+    # The caller's columns travel as one, so that none has the name of a column added here.
+    packed = docs.select(F.struct("*").alias("tox_row"), features("text").alias(names["features"]))
+    found = trees.transform(packed)
     found = calibration.transform(found.withColumn(names["raw"], vector_to_array(names["found"])[1]))
-    kept = [c for c in docs.columns if c != "toxicity"]
+    kept = [F.col("tox_row")[c].alias(c) for c in docs.columns if c != "toxicity"]
     return found.select(*kept, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "tox_score")).alias("toxicity"))
 
 
