@@ -1,13 +1,15 @@
-"""Spend per customer and per shop item, summed exactly as decimals."""
+"""Spend per customer and per shop item, summed exactly as decimals, and items bought together."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.units import exact_sum, money_to_double
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
+from tessera.sources.workspace import written
 
 
 def _customer_totals(spark: SparkSession, folder: str, scale: int | None) -> DataFrame:
@@ -44,6 +46,28 @@ def spend_per_item(spark: SparkSession, folder: str) -> DataFrame:
     return per_item.orderBy(F.col("total").desc_nulls_last(), "item_id")
 
 
+def item_sets(bought: DataFrame, min_customers: int, least_items: int) -> DataFrame:
+    """``(items, n_customers)``: every set of ``least_items`` or more items that ``min_customers`` customers all bought.
+
+    ``bought`` holds ``(customer_id, item_id)`` rows; repeated ones change nothing. Sets are grown from the
+    shared beginnings of baskets, in parts by item, so no set is counted that too few customers bought.
+    """
+    baskets = bought.groupBy("customer_id").agg(F.collect_set("item_id").alias("items"))
+    baskets = written(baskets.where(F.size("items") >= least_items).select("items"), "baskets")
+    n = baskets.count()
+    if n < max(min_customers, 1):
+        return bought.sparkSession.createDataFrame([], "items array<bigint>, n_customers bigint")
+    # Half a customer less, so that rounding cannot raise the limit.
+    grown = FPGrowth(itemsCol="items", minSupport=(min_customers - 0.5) / n).fit(baskets).freqItemsets
+    found = grown.where(F.size("items") >= least_items)
+    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("n_customers"))
+
+
+def frequent_baskets(spark: SparkSession, folder: str, min_customers: int = 20) -> DataFrame:
+    """``(items, n_customers)``: sets of three or more shop items that many customers have all bought."""
+    return item_sets(read_table(spark, folder, "purchases"), min_customers, 3)
+
+
 CUSTOMER_SPEND_ASC_SQL = """
 SELECT customer_id, sum(amount)::DOUBLE AS total FROM purchases
 GROUP BY customer_id ORDER BY total NULLS FIRST, customer_id

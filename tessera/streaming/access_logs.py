@@ -145,8 +145,11 @@ def start_endpoint_counts(
 
 
 def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current table of an update-mode change log: the latest row per key."""
-    log = spark.read.schema(f"{schema}, epoch bigint").parquet(table)
+    """The current table of an update-mode change log: the latest row per key of all finished micro-batches."""
+    epochs = epochs_written(spark, table)
+    if not epochs:
+        raise FileNotFoundError(f"no micro-batch has been written under {table} yet")
+    log = spark.read.schema(f"{schema}, epoch bigint").parquet(table).where(F.col("epoch").isin(epochs))
     return latest_per_key(log, keys, ["epoch"]).drop("epoch")
 
 
