@@ -1,13 +1,14 @@
 """Exact deduplication through an extendible-hash index of texts on shared files.
 
-Every distinct text has one entry in the index, addressed by the leading bits of its hash.
-A directory says how many leading bits each bucket uses: it starts with one bucket and
-doubles until no bucket holds more than ``capacity`` entries, so only overfull buckets are
-split. A bucket is a contiguous range of hash values and is written by one owner task. Texts
-that share a hash are chained as separate entries of it, told apart by their bytes.
-
-Only DataFrame operations are used. Copies of one text are combined before the shuffle, so a
-text that fills a third of the table moves once per task.
+A text belongs to the bucket that the leading bits of its hash name. A directory says how many
+bits each bucket uses: it starts with one bucket and doubles until no bucket holds more than
+``capacity`` hashes, so only overfull buckets are split. The directory is made from counts of
+hashes alone. Then each text goes to the task that owns its bucket, a contiguous range of hash
+values; there texts are chained by hash, told apart by their bytes, and written as one index
+entry for each distinct text. Rows look up their text in the bucket that the directory names.
+
+Only DataFrame operations are used. A text that holds a notable share of all rows is combined
+in many tasks first, so its bucket's owner gets a few rows of it instead of all.
 """
 
 from __future__ import annotations
@@ -20,21 +21,31 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import read_corpus, written
 from tessera.sources.workspace import fresh_folder
 
-BUCKET_CAPACITY = 1_000_000
-# Directory levels beyond the evenly filled depth; hash values that still crowd one bucket
-# there stay together and make it larger than its capacity.
-SPARE_DEPTH = 6
+BUCKET_CAPACITY = 10_000
+# Directory levels beyond the evenly filled depth, for hash values that crowd together.
+SPARE_DEPTH = 3
+# The directory has at most 2 ** 16 slots, so it can be sent to every task. In a corpus that
+# fills them all, buckets grow beyond their capacity instead; their owners then sort on disk.
+MOST_DEPTH = 16
+# A hash is crowded if it holds more than one in this many rows, so there are fewer such hashes.
+CROWDED_SHARE = 1000
+# Tasks among which the rows of a crowded hash are combined.
+CROWD_PARTS = 64
 
 
 @dataclass(frozen=True)
 class TextIndex:
-    """Entries ``(bucket, depth, key, digest, keep_id, group_size)`` and their directory
+    """Entries ``(depth, bucket, key, digest, keep_id, group_size)`` and their directory
     ``(prefix, depth, bucket)`` of ``2 ** max_depth`` slots at most."""
 
     entries: DataFrame
     directory: DataFrame
     max_depth: int
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add ``depth`` and ``bucket`` to rows with a ``key``."""
+        return in_buckets(rows, self.directory, self.max_depth)
+
 
 def text_key(text: Column, hash_bits: int = 64) -> Column:
     """64-bit hash of a text, of which only the leading ``hash_bits`` are used."""
@@ -47,14 +58,20 @@ def leading_bits(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def split_directory(entries: DataFrame, max_depth: int, capacity: int) -> DataFrame:
+def in_buckets(rows: DataFrame, directory: DataFrame, max_depth: int) -> DataFrame:
+    """Add the ``depth`` and ``bucket`` that the directory names for each row's ``key``."""
+    prefixed = rows.withColumn("prefix", leading_bits(F.col("key"), max_depth))
+    return prefixed.join(F.broadcast(directory), "prefix").drop("prefix")
+
+
+def split_directory(keys: DataFrame, max_depth: int, capacity: int) -> DataFrame:
     """Directory slots ``(prefix, depth, bucket)`` after all doublings.
 
-    Entries are counted once per slot of the deepest directory; the counts of every
+    Distinct hashes are counted once per slot of the deepest directory; the counts of every
     shallower bucket are sums of those. Each slot then points to the shallowest bucket
     above it that is not overfull.
     """
-    slots = entries.groupBy(leading_bits(F.col("key"), max_depth).alias("prefix")).count()
+    slots = keys.groupBy(leading_bits(F.col("key"), max_depth).alias("prefix")).count()
     above = slots.select("prefix", "count", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
     above = above.withColumn("bucket", F.expr(f"shiftright(prefix, {max_depth} - depth)"))
     fits = (
@@ -70,6 +87,22 @@ def split_directory(entries: DataFrame, max_depth: int, capacity: int) -> DataFr
     )
 
 
+def combine_crowds(rows: DataFrame, keys: DataFrame, n_rows: int) -> DataFrame:
+    """Rows ``(key, body, keep_id, group_size)``: one for each row of ``rows``, but a few for
+    each text whose hash is crowded."""
+    crowded = F.broadcast(keys.where(F.col("held") * CROWDED_SHARE > n_rows).select("key"))
+    single = rows.join(crowded, "key", "left_anti").select(
+        "key", "body", F.col("row_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+    )
+    combined = (
+        rows.join(crowded, "key", "left_semi")
+        .groupBy("key", "body", F.pmod(F.xxhash64("row_id"), F.lit(CROWD_PARTS)).alias("part"))
+        .agg(F.max("row_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .drop("part")
+    )
+    return single.unionByName(combined)
+
+
 def build_index(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -83,24 +116,22 @@ def build_index(
     table gives an empty index. Other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("row_id"), text.alias("body"))
-    chained = (
-        rows.groupBy(text_key(F.col("body"), hash_bits).alias("key"), "body")
-        .agg(F.max("row_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size")
-    )
-    entries = written(chained, "text-index-entries")
-    full_buckets = max(1, -(-entries.count() // capacity))
-    max_depth = min(hash_bits, (full_buckets - 1).bit_length() + (SPARE_DEPTH if full_buckets > 1 else 0))
-    directory = written(split_directory(entries, max_depth, capacity), "text-index-directory")
-    path = fresh_folder(docs.sparkSession, "text-index")
+    rows = docs.select(F.col(id_col).alias("row_id"), text.alias("body"), text_key(text, hash_bits).alias("key"))
+    keys = written(rows.groupBy("key").agg(F.count(F.lit(1)).alias("held")), "text-index-keys")
+    n_keys, n_rows = keys.agg(F.count(F.lit(1)), F.coalesce(F.sum("held"), F.lit(0))).first()
+    full_buckets = max(1, -(-n_keys // capacity))
+    spare = SPARE_DEPTH if full_buckets > 1 else 0
+    max_depth = min(hash_bits, MOST_DEPTH, (full_buckets - 1).bit_length() + spare)
+    directory = written(split_directory(keys, max_depth, capacity), "text-index-directory")
     owned = (
-        entries.withColumn("prefix", leading_bits(F.col("key"), max_depth))
-        .join(directory, "prefix")
-        .select("bucket", "depth", "key", "digest", "keep_id", "group_size")
+        in_buckets(combine_crowds(rows, keys, n_rows), directory, max_depth)
         .repartition("depth", "bucket")
+        .groupBy("depth", "bucket", "key", "body")
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .select("depth", "bucket", "key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size")
         .sortWithinPartitions("depth", "bucket", "key", "digest")
     )
+    path = fresh_folder(docs.sparkSession, "text-index")
     owned.write.parquet(path)
     return TextIndex(docs.sparkSession.read.schema(owned.schema).parquet(path), directory, max_depth)
 
@@ -123,7 +154,7 @@ def mark_copies(
     rows = docs.select(
         F.col(id_col).alias("row_id"), text_key(text, hash_bits).alias("key"), F.sha2(text, 256).alias("digest")
     )
-    return rows.join(index.entries, ["key", "digest"]).select(
+    return index.locate(rows).join(index.entries, ["depth", "bucket", "key", "digest"]).select(
         F.col("row_id").alias(id_col),
         "keep_id",
         "group_size",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.llm import decontaminate, exact_dedup, ngram_join
 from tessera.llm.components import connected_components
 from tessera.llm.frames import SCHEMAS
@@ -78,6 +80,22 @@ def test_overfull_buckets_are_split(spark):
     assert sum(sizes) == 300 and max(sizes) <= 40 and len(sizes) > 7
 
 
+def test_each_bucket_has_one_owner_and_finds_its_copies(spark):
+    texts = [f"text {i % 150}" for i in range(600)] + ["crowded"] * 300 + [None, ""]
+    index = exact_dedup.build_index(documents(spark, texts), capacity=20)
+    placed = index.entries.withColumn("file", F.input_file_name())
+    files = placed.groupBy("depth", "bucket").agg(F.countDistinct("file").alias("n")).collect()
+    assert len(files) > 7 and {r["n"] for r in files} == {1}
+    kept = sorted((r["keep_id"], r["group_size"]) for r in index.entries.collect())
+    assert kept == [(i, 4) for i in range(450, 600)] + [(899, 300), (901, 2)]
+
+
+def test_copies_in_an_empty_table_and_beside_clashing_columns(spark):
+    assert exact_dedup.mark_copies(documents(spark, []).limit(0)).count() == 0
+    clashing = documents(spark, ["a", "a"]).selectExpr("doc_id", "text", "1 AS key", "2 AS bucket", "3 AS keep_id", "4 AS body")
+    assert sorted((r["doc_id"], r["keep_id"]) for r in exact_dedup.mark_copies(clashing).collect()) == [(0, 1), (1, 1)]
+
+
 def test_benchmark_windows_in_one_pass_and_in_blocks(spark):
     item = " ".join(f"word{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (2, "Short one"), (3, None), (4, "!?")], SCHEMAS["benchmark"])
