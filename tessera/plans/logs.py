@@ -180,6 +180,8 @@ def top_referrers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return best.select("rank", "referrer_host", "n_requests", "n_hosts")
 
 
+# Line ids whose arrival order is gone through by one task.
+ARRIVAL_RUN = 200_000
 # Inactivity that ends a client session.
 SESSION_GAP_SECONDS = 30 * 60
 # Width of the per-host time buckets summarised before sessions are cut; it must not exceed
@@ -187,27 +189,30 @@ SESSION_GAP_SECONDS = 30 * 60
 SESSION_BUCKET_SECONDS = 60
 
 
-def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """``(host, session_start, session_end, n_requests, n_endpoints)`` per client session.
+def request_summaries(parsed: DataFrame) -> DataFrame:
+    """Requests per host, minute and endpoint: ``(host, bucket, endpoint, first_t, last_t, n)``.
+
+    Summaries of several parts of a log, put together, stand for the whole log. Lines without host or
+    time are left out.
+    """
+    timed = parsed.where((F.col("host") != "") & F.col("event_time").isNotNull())
+    secs = F.unix_seconds(F.col("event_time"))
+    return timed.groupBy("host", F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"), "endpoint").agg(
+        F.min(secs).alias("first_t"), F.max(secs).alias("last_t"), F.count("*").alias("n")
+    )
 
-    A host's requests (by request time) form one session until a request comes at least
-    ``gap_seconds`` after the previous one. Lines without a host or a time are ignored;
-    ``n_endpoints`` counts distinct non-empty endpoints.
 
-    Requests are first summarised per host, minute and endpoint (first and last time,
-    count), and then per host and minute, so the per-host ordering that cuts sessions runs
+def sessions_of(summaries: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of summarised requests, a new one starting ``gap_seconds`` or more after the request before.
+
+    Summaries are first combined per host and minute, so the per-host ordering that cuts sessions runs
     over at most one row per active minute: a host sending a third of all lines still yields
     a small, bounded window partition. The summaries are then labelled with their session and
     aggregated once more, distinct endpoints included.
     """
     if gap_seconds < SESSION_BUCKET_SECONDS:
         raise ValueError(f"gap_seconds must be at least {SESSION_BUCKET_SECONDS}")
-    timed = parsed_log(spark, folder).where((F.col("host") != "") & F.col("event_time").isNotNull())
-    secs = F.unix_seconds(F.col("event_time"))
-    per_endpoint = timed.groupBy("host", F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"), "endpoint").agg(
-        F.min(secs).alias("first_t"), F.max(secs).alias("last_t"), F.count("*").alias("n")
-    )
-    buckets = per_endpoint.groupBy("host", "bucket").agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
+    buckets = summaries.groupBy("host", "bucket").agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"))
     by_host = Window.partitionBy("host").orderBy("bucket")
     starts = F.coalesce(
         ((F.col("first_t") - F.lag("last_t").over(by_host)) >= F.lit(gap_seconds)).cast("int"), F.lit(1)
@@ -217,7 +222,7 @@ def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_G
         .withColumn("session", F.sum("_new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .select("host", "bucket", "session")
     )
-    labelled = per_endpoint.join(sessions, ["host", "bucket"])
+    labelled = summaries.join(sessions, ["host", "bucket"])
     per_session = labelled.groupBy("host", "session").agg(
         F.min("first_t").alias("_start"),
         F.max("last_t").alias("_end"),
@@ -233,6 +238,62 @@ def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_G
     )
 
 
+def host_sessions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(host, session_start, session_end, n_requests, n_endpoints)`` per client session.
+
+    A host's requests (by request time) form one session until a request comes at least
+    ``gap_seconds`` after the previous one; lines without a host or time are ignored.
+    ``n_endpoints`` counts distinct non-empty endpoints.
+    """
+    return sessions_of(request_summaries(parsed_log(spark, folder)), gap_seconds)
+
+
+def page_transitions(spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(from_endpoint, to_endpoint, n)``: what hosts request next, null where a visit ends.
+
+    A line delivered several times is one request. A visit ends with a request that its host follows by no
+    other within ``gap_seconds``. Requests are put in order within one minute of one host; the last request
+    of a minute is followed by the first of the host's next active minute, so a busy host is spread over tasks.
+    """
+    lines = read_table(spark, folder, "access_lines").groupBy("value").agg(F.min("line_id").alias("line_id"))
+    parsed = parse_access_lines(lines).where((F.col("host") != "") & (F.col("endpoint") != "") & F.col("event_time").isNotNull())
+    secs = F.unix_seconds("event_time")
+    requests = parsed.select("host", F.floor(secs / SESSION_BUCKET_SECONDS).alias("bucket"), secs.alias("t"), "line_id", "endpoint")
+    in_minute = Window.partitionBy("host", "bucket").orderBy("t", "line_id")
+    inside = requests.select(F.col("endpoint").alias("from_endpoint"), F.lead("endpoint").over(in_minute).alias("to_endpoint"))
+    request = F.struct("t", "line_id", "endpoint")
+    minutes = requests.groupBy("host", "bucket").agg(F.min(request).alias("first"), F.max(request).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("host").orderBy("bucket"))
+    across = minutes.withColumn("next", following).select(
+        F.col("last.endpoint").alias("from_endpoint"),
+        F.when(F.col("next.t") - F.col("last.t") <= gap_seconds, F.col("next.endpoint")).alias("to_endpoint"),
+    )
+    steps = inside.where(F.col("to_endpoint").isNotNull()).unionByName(across)
+    return steps.groupBy("from_endpoint", "to_endpoint").agg(F.count("*").alias("n"))
+
+
+def log_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """``(minutes_late, n, n_dropped)``: how far lines arrive behind the newest line before them.
+
+    ``n_dropped`` counts the lines that a lateness limit of ``minutes_late`` minutes would drop. The newest time
+    so far is found within runs of ``ARRIVAL_RUN`` line ids and carried from run to run by one row each.
+    """
+    timed = parsed_log(spark, folder).where(F.col("event_time").isNotNull())
+    lines = timed.select("line_id", F.floor(F.col("line_id") / ARRIVAL_RUN).alias("run"), F.unix_seconds("event_time").alias("t"))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = lines.groupBy("run").agg(F.max("t").alias("newest")).select("run", F.max("newest").over(before).alias("carried"))
+    so_far = Window.partitionBy("run").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = F.greatest(F.max("t").over(so_far), F.col("carried"))
+    late = lines.join(runs, "run").select((newest - F.col("t")).alias("late"))
+    minute = F.floor(F.col("late") / 60)
+    per_minute = late.groupBy(minute.alias("minutes_late")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("late") % 60 > 0).alias("beyond")
+    )
+    later = Window.orderBy(F.col("minutes_late").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    dropped = F.col("beyond") + F.coalesce(F.sum("n").over(later), F.lit(0))
+    return per_minute.select("minutes_late", "n", dropped.alias("n_dropped")).orderBy("minutes_late")
+
+
 _DUCK_PARSED = r"""
 (SELECT line_id, file_name, value, host, time_text,
         CAST(CASE WHEN regexp_full_match(time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
@@ -322,3 +383,26 @@ FROM (SELECT referrer_host, count(*) AS n_requests, count(DISTINCT host) FILTER
       WHERE referrer_host <> '' GROUP BY referrer_host)
 QUALIFY rank <= 10
 """
+CURRENT_SESSIONS_SQL = f"""
+WITH timed AS (SELECT host, event_time AS t, endpoint FROM {_DUCK_PARSED} WHERE host <> '' AND event_time IS NOT NULL),
+marked AS (SELECT *, CASE WHEN t <= lag(t) OVER (PARTITION BY host ORDER BY t) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first FROM timed),
+cut AS (SELECT *, sum(first) OVER (PARTITION BY host ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT host, min(t) AS session_start, max(t) AS session_end, count(*) AS n_requests,
+       count(DISTINCT nullif(endpoint, '')) AS n_endpoints, (SELECT max(t) FROM timed) > max(t) + INTERVAL 30 MINUTE AS closed
+FROM cut GROUP BY host, session
+"""
+PAGE_TRANSITIONS_SQL = f"""
+WITH once AS (SELECT host, endpoint, event_time AS t, min(line_id) AS line_id FROM {_DUCK_PARSED}
+              WHERE host <> '' AND endpoint <> '' AND event_time IS NOT NULL GROUP BY value, host, endpoint, event_time),
+followed AS (SELECT endpoint, t, lead(endpoint) OVER w AS next, lead(t) OVER w AS next_t FROM once
+             WINDOW w AS (PARTITION BY host ORDER BY t, line_id))
+SELECT endpoint AS from_endpoint, CASE WHEN next_t <= t + INTERVAL 30 MINUTE THEN next END AS to_endpoint, count(*) AS n
+FROM followed GROUP BY ALL
+"""
+LOG_LATENESS_SQL = f"""
+WITH timed AS (SELECT line_id, epoch(event_time)::BIGINT AS t FROM {_DUCK_PARSED} WHERE event_time IS NOT NULL),
+late AS (SELECT max(t) OVER (ORDER BY line_id ROWS UNBOUNDED PRECEDING) - t AS late FROM timed),
+minutes AS (SELECT DISTINCT late // 60 AS minutes_late FROM late)
+SELECT minutes_late, count(*) FILTER (late // 60 = minutes_late) AS n, count(*) FILTER (late > 60 * minutes_late) AS n_dropped
+FROM minutes, late GROUP BY minutes_late ORDER BY minutes_late
+"""

@@ -68,6 +68,21 @@ def frequent_baskets(spark: SparkSession, folder: str, min_customers: int = 20)
     return item_sets(read_table(spark, folder, "purchases"), min_customers, 3)
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """``(item1, item2, n_customers, lift)`` for every pair of shop items that some customer has bought both of.
+
+    ``lift`` is how many times more customers bought both than if the two had nothing to do with each other.
+    """
+    bought = written(read_table(spark, folder, "purchases").select("customer_id", "item_id").distinct(), "bought")
+    buyers = bought.groupBy("item_id").agg(F.count("*").alias("n"))
+    customers = bought.agg(F.countDistinct("customer_id")).first()[0]
+    first, second = (bought.withColumnRenamed("item_id", name) for name in ("item1", "item2"))
+    pairs = first.join(second, "customer_id").where("item1 < item2").groupBy("item1", "item2").agg(F.count("*").alias("n_customers"))
+    counted = pairs.join(buyers.toDF("item1", "n1"), "item1").join(buyers.toDF("item2", "n2"), "item2")
+    lift = F.col("n_customers") * F.lit(customers) / (F.col("n1") * F.col("n2"))
+    return counted.select("item1", "item2", "n_customers", lift.alias("lift"))
+
+
 CUSTOMER_SPEND_ASC_SQL = """
 SELECT customer_id, sum(amount)::DOUBLE AS total FROM purchases
 GROUP BY customer_id ORDER BY total NULLS FIRST, customer_id
@@ -85,3 +100,12 @@ SPEND_PER_ITEM_SQL = """
 SELECT item_id, sum(amount)::DOUBLE AS total, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers
 FROM purchases GROUP BY item_id ORDER BY total DESC NULLS LAST, item_id
 """
+BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, item_id FROM purchases),
+buyers AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (SELECT a.item_id AS item1, b.item_id AS item2, count(*) AS n_customers
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.item_id < b.item_id GROUP BY ALL)
+SELECT item1, item2, n_customers,
+       n_customers * (SELECT count(DISTINCT customer_id) FROM purchases) / (x.n * y.n) AS lift
+FROM pairs JOIN buyers x ON x.item_id = item1 JOIN buyers y ON y.item_id = item2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ascii_tokens, non_empty, unicode_tokens
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.sources.tables import read_table
+from tessera.sources.workspace import fresh_folder
 
 
 def book_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,24 @@ def distinctive_words_per_book(spark: SparkSession, path: str) -> DataFrame:
     return distinctive_words(spark.read.schema("value string, book_id bigint").text(path))
 
 
+def write_word_index(lines: DataFrame, path: str) -> None:
+    """Write ``(word, book_id, line_ids)`` of ``lines`` to ``path``: the lines of each book that hold each word.
+
+    Rows are sorted by word, within and across files, so looking up a word reads only the row groups whose
+    range holds it.
+    """
+    words = lines.select("line_id", "book_id", F.explode(F.array_distinct(non_empty(unicode_tokens(F.col("value"))))).alias("word"))
+    index = words.groupBy("word", "book_id").agg(F.sort_array(F.collect_list("line_id")).alias("line_ids"))
+    index.repartitionByRange("word", "book_id").sortWithinPartitions("word", "book_id").write.parquet(path)
+
+
+def word_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The search index of all books, written to the new folder ``path``."""
+    path = path or fresh_folder(spark, "word-index")
+    write_word_index(read_table(spark, folder, "book_lines"), path)
+    return spark.read.schema("word string, book_id bigint, line_ids array<bigint>").parquet(path)
+
+
 # DuckDB statements stating the same results over the tables registered as views.
 _DUCK_UNICODE_TOKENS = (
     "string_split_regex(lower(replace(replace(value, 'Σ', 'σ'), 'İ', 'i')), '[^\\p{L}\\p{N}_]+')"
@@ -106,3 +125,8 @@ WITH counts AS (
 SELECT book_id, word, n, n_books, n * ln((SELECT count(DISTINCT book_id) FROM book_lines) / n_books) AS weight
 FROM counts JOIN (SELECT word, count(*) AS n_books FROM counts GROUP BY word) USING (word)
 """
+WORD_INDEX_SQL = f"""
+SELECT word, book_id, list(DISTINCT line_id ORDER BY line_id) AS line_ids
+FROM (SELECT line_id, book_id, unnest({_DUCK_UNICODE_TOKENS}) AS word FROM book_lines)
+WHERE word <> '' GROUP BY word, book_id
+"""

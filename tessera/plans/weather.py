@@ -7,7 +7,7 @@ divided by ten once, at the end, so results are the doubles nearest the exact de
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.units import tenths
@@ -79,6 +79,31 @@ def daily_temperature_spread(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station_id, year, month, n_days, mean_temp, normal_temp, anomaly)``: months against the station's usual ones.
+
+    A day's temperature is the middle of its valid extremes; days that are no calendar date are left out. Sums stay
+    whole numbers, twice the tenths of a degree, so each result is rounded once, by its division.
+    """
+    days = _valid_extremes_per_day(spark, folder).where(F.col("tmin").isNotNull() & F.col("tmax").isNotNull())
+    dated = days.where(F.try_to_timestamp(F.col("obs_date").cast("string"), F.lit("yyyyMMdd")).isNotNull())
+    year, month = F.expr("obs_date div 10000").cast("int"), F.expr("obs_date div 100 % 100").cast("int")
+    months = dated.groupBy("station_id", year.alias("year"), month.alias("month")).agg(
+        F.count("*").alias("n_days"), F.sum((F.col("tmin") + F.col("tmax")).cast("long")).alias("total")
+    )
+    all_years = Window.partitionBy("station_id", "month")
+    usual = months.withColumn("all_days", F.sum("n_days").over(all_years)).withColumn("all_total", F.sum("total").over(all_years))
+    return usual.select(
+        "station_id",
+        "year",
+        "month",
+        "n_days",
+        (F.col("total") / (20 * F.col("n_days"))).alias("mean_temp"),
+        (F.col("all_total") / (20 * F.col("all_days"))).alias("normal_temp"),
+        F.expr("(total * all_days - all_total * n_days) / (20 * n_days * all_days)").alias("anomaly"),
+    )
+
+
 def yearly_extremes_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """``(station_id, year, min_temp, max_temp, n_days)`` from valid TMIN/TMAX readings.
 
@@ -204,3 +229,15 @@ FROM (SELECT station_id, kind, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%
 WHERE d IS NOT NULL AND strftime(d, '%Y%m%d') = CAST(obs_date AS VARCHAR)
 GROUP BY station_id, kind
 """
+MONTHLY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH days AS (
+  SELECT station_id, obs_date, min(value) FILTER (WHERE kind = 'TMIN') + max(value) FILTER (WHERE kind = 'TMAX') AS twice
+  FROM observations WHERE {_DUCK_VALID} GROUP BY station_id, obs_date),
+months AS (
+  SELECT station_id, obs_date // 10000 AS year, obs_date // 100 % 100 AS month, count(*) AS n, sum(twice)::BIGINT AS total
+  FROM days WHERE twice IS NOT NULL AND try_strptime(obs_date::VARCHAR, '%Y%m%d') IS NOT NULL GROUP BY ALL),
+usual AS (SELECT station_id, month, sum(n)::BIGINT AS all_n, sum(total)::BIGINT AS all_total FROM months GROUP BY ALL)
+SELECT station_id, year, month, n AS n_days, total / (20 * n) AS mean_temp, all_total / (20 * all_n) AS normal_temp,
+       (total * all_n - all_total * n) / (20 * n * all_n) AS anomaly
+FROM months JOIN usual USING (station_id, month)
+"""

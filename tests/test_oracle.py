@@ -69,6 +69,11 @@ CASES.update(
         "degrees_of_separation": (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL),
         "parse_access_log": (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
         "host_sessions": (logs.host_sessions, logs.HOST_SESSIONS_SQL),
+        "page_transitions": (logs.page_transitions, logs.PAGE_TRANSITIONS_SQL),
+        "log_lateness": (logs.log_lateness, logs.LOG_LATENESS_SQL),
+        "word_index": (text.word_index, text.WORD_INDEX_SQL),
+        "bought_together": (purchases.bought_together, purchases.BOUGHT_TOGETHER_SQL),
+        "monthly_temperature_anomaly": (weather.monthly_temperature_anomaly, weather.MONTHLY_TEMPERATURE_ANOMALY_SQL),
         "top_referrers": (logs.top_referrers, logs.TOP_REFERRERS_SQL),
         "station_coverage": (weather.station_coverage, weather.STATION_COVERAGE_SQL),
         "genre_rating_summary": (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.access_log import parse_access_lines
 from tessera.plans.logs import endpoint_counts, sliding_window_counts, status_counts
-from tessera.streaming import access_logs
+from tessera.streaming import access_logs, sessions
 
 
 def made_up_lines(n: int = 300):
@@ -189,3 +189,27 @@ def test_reading_a_snapshot_before_any_batch_is_a_clear_error(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         access_logs.read_latest_snapshot(spark, str(tmp_path / "nothing-yet"))
+
+
+def test_sessions_grow_join_and_close_as_lines_arrive(spark, tmp_path):
+    """Made-up requests of two hosts; the last file holds a late line that joins two sessions."""
+    folder, root, checkpoint = (str(tmp_path / p) for p in ("incoming", "sessions", "checkpoint"))
+    files = [
+        [("a", "00:00", "/x"), ("a", "00:50", "/y"), ("b", "00:10", "/x")],
+        [("a", "02:00", "/x"), ("a", "00:50", "/y")],
+        [("a", "00:25", "/z")],
+    ]
+    seen = []
+    for i, requests in enumerate(files):
+        lines = [(i * 10 + n, f"{i}.log", f'{h} - - [03/Jun/2024:{t}:00 +0000] "GET {p} HTTP/1.1" 200 1') for n, (h, t, p) in enumerate(requests)]
+        spark.createDataFrame(lines, access_logs.LOG_BATCH_SCHEMA).write.mode("append").parquet(folder)
+        assert sessions.start_host_sessions(spark, folder, root, checkpoint).awaitTermination(300)
+        times = [F.date_format(c, "HH:mm") for c in ("session_start", "session_end")]
+        rows = sessions.read_sessions(spark, root).select("host", *times, "n_requests", "n_endpoints", "closed")
+        seen.append(sorted(tuple(r) for r in rows.collect()))
+    b = ("b", "00:10", "00:10", 1, 1)
+    assert seen == [
+        [("a", "00:00", "00:00", 1, 1, True), ("a", "00:50", "00:50", 1, 1, False), (*b, True)],
+        [("a", "00:00", "00:00", 1, 1, True), ("a", "00:50", "00:50", 2, 1, True), ("a", "02:00", "02:00", 1, 1, False), (*b, True)],
+        [("a", "00:00", "00:50", 4, 3, True), ("a", "02:00", "02:00", 1, 1, False), (*b, True)],
+    ]
