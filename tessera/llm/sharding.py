@@ -8,9 +8,11 @@ sizes.
 
 A median is found by distributed counting: sizes are summed per interval of the dimension,
 and the interval that holds the median is divided again. Only one interval per node reaches
-the Spark driver, never documents. A value held by many documents is divided by hashes of
-text and id that follow the value in the order, so a hot source or length can be cut anywhere;
-equal texts stay side by side, and even a large group of them can be cut.
+the Spark driver, never documents. A value held by many documents is divided by hashes of the
+text that follow the value in the order, so a hot source or length can be cut anywhere.
+
+Equal texts all count with the metadata of the one with the least id and have one place in the
+order, so they share a shard. Only a text whose copies make up a notable part of a shard is divided.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from tessera.operators.ordinal import with_global_position
 SHARDS = 24
 # Bytes that every document adds to its shard besides its text.
 ROW_OVERHEAD = 8
-# Intervals per counting pass; the order has 62 bits: 31 of the dimension, 15 of the text's hash and 16 of the id's.
+# Share of a shard up to which the copies of one text stay together.
+WHOLE_GROUP = 0.02
+# Intervals per counting pass; the order has 62 bits: 31 of the dimension and 31 of the tie hash.
 INTERVALS = 4096
 HALF_BITS = 31
 # A median is exact enough when its interval holds this share of a shard.
@@ -52,18 +56,42 @@ class Node:
 
 
 def metadata(docs: DataFrame, id_col: str, text_col: str, dims: list[Column]) -> DataFrame:
-    """Slim rows of one document each: id, size, text checksum, dimensions and tie hash."""
+    """Slim rows of one document each: id, size, text checksum, dimensions and text hash."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.col(id_col).alias("row_id"),
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         *[d.alias(f"dim{i}") for i, d in enumerate(dims)],
-        (F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 49), 16) + F.shiftrightunsigned(F.xxhash64(id_col), 48)).alias("tie"),
+        F.xxhash64(text).alias("text_hash"),
         F.xxhash64(id_col, text_col).alias("row_hash"),
     )
 
 
+def with_copies_alike(rows: DataFrame, n_dims: int, shard_bytes: float) -> DataFrame:
+    """Give copies of a text the dimensions of the one with the least id, and every row its ``tie`` hash.
+
+    The tie is the text's alone, so copies cannot be cut apart, unless together they exceed ``WHOLE_GROUP`` of a shard.
+    """
+    dims = [f"dim{i}" for i in range(n_dims)]
+    copies = (
+        rows.groupBy("text_hash")
+        .agg(F.sum("size").alias("held"), F.count("*").alias("n"), F.min(F.struct("row_id", *dims)).alias("least"))
+        .where("n > 1")
+    )
+    of_text = F.shiftrightunsigned("text_hash", 33)
+    of_row = F.shiftleft(F.shiftrightunsigned("text_hash", 49), 16) + F.shiftrightunsigned(F.xxhash64("row_id"), 48)
+    joined = rows.join(copies, "text_hash", "left")
+    return joined.select(
+        "row_id",
+        "size",
+        "text_crc32",
+        "row_hash",
+        *[F.when(F.col("n").isNull(), F.col(d)).otherwise(F.col(f"least.{d}")).alias(d) for d in dims],
+        F.when(F.col("held") > WHOLE_GROUP * shard_bytes, of_row).otherwise(of_text).alias("tie"),
+    )
+
+
 def ranked(rows: DataFrame, n_dims: int) -> DataFrame:
     """Gather the dimensions as numbers in ``raw``. A string counts as its rank among the distinct ones, from 1, so
     that names are told apart however long they are alike; a null string is 0."""
@@ -203,9 +231,11 @@ def assign_shards(
     if dims is None:
         dims = [F.col("source"), F.col("lang"), F.log1p(F.length(text_col))]
     rows = written(metadata(docs, id_col, text_col, dims), "shard-metadata")
+    total = rows.agg(F.sum("size")).first()[0] or 0
     if shards is None:
-        shards = max(1, math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / target_bytes))
-    placed = grow_tree(written(scaled(ranked(rows, len(dims)), len(dims)), "shard-places"), shards, len(dims))
+        shards = max(1, math.ceil(total / target_bytes))
+    alike = written(with_copies_alike(rows, len(dims), total / shards), "shard-copies")
+    placed = grow_tree(written(scaled(ranked(alike, len(dims)), len(dims)), "shard-places"), shards, len(dims))
     numbered = number_slots(written(placed.select("row_id", "size", "text_crc32", "row_hash", "shard"), "shard-leaves"))
     return numbered.select(F.col("row_id").alias(id_col), "size", "text_crc32", "shard", "slot")
 

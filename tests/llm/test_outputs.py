@@ -82,3 +82,17 @@ def test_shards_separate_sources_with_like_names(spark):
     rows = [(i, f"{i:09}", "en", sources[i % 4], None) for i in range(400)]
     found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMAS["documents"]), shards=4).collect()
     assert {(r["doc_id"] % 4, r["shard"]) for r in found} == {(n, n) for n in range(4)}
+
+
+def test_copies_share_a_shard_unless_they_would_unbalance_it(spark):
+    rows = [(i, f"text {i % 1500} " * 4, f"lang{i % 3}", f"source{i % 7}", None) for i in range(2000)]
+    rows += [(i, "crowded text " * 4, None, f"source{i % 7}", None) for i in range(2000, 3000)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMAS["documents"]), shards=6).collect()
+    texts = {r[0]: r[1] for r in rows}
+    shards, sizes = {}, {}
+    for r in found:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        sizes[r["shard"]] = sizes.get(r["shard"], 0) + r["size"]
+    assert len(found) == 3000 and len(shards.pop("crowded text " * 4)) > 1
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) < 1.03 * min(sizes.values())
