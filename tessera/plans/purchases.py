@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,9 @@ from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
 from tessera.sources.workspace import written
 
+# Items offered to sets, over all customers, that are counted in one task.
+OFFERS_PER_PART = 1_000_000
+
 
 def _customer_totals(spark: SparkSession, folder: str, scale: int | None) -> DataFrame:
     purchases = read_table(spark, folder, "purchases")
@@ -46,21 +48,42 @@ def spend_per_item(spark: SparkSession, folder: str) -> DataFrame:
     return per_item.orderBy(F.col("total").desc_nulls_last(), "item_id")
 
 
+def _longer_sets(held: DataFrame) -> DataFrame:
+    """Each set of ``held`` with each of its ``more`` items added; of those, the ones after it stay in ``more``."""
+    added = held.select("items", "more", F.posexplode("more").alias("at", "item"))
+    rest = F.slice("more", F.col("at") + 2, F.size("more"))
+    return added.select(F.array_append("items", F.col("item")).alias("items"), rest.alias("more")).where(F.size("more") > 0)
+
+
 def item_sets(bought: DataFrame, min_customers: int, least_items: int) -> DataFrame:
     """``(items, n_customers)``: every set of ``least_items`` or more items that ``min_customers`` customers all bought.
 
-    ``bought`` holds ``(customer_id, item_id)`` rows; repeated ones change nothing. Sets are grown from the
-    shared beginnings of baskets, in parts by item, so no set is counted that too few customers bought.
+    ``bought`` holds ``(customer_id, item_id)`` rows; repeated ones change nothing. Sets grow by one item at a time.
+    Each customer's copy of a set carries the items that may still be added: those bought by that customer too,
+    by enough customers together with the set, and by more customers than its last item. So a popular item has a short
+    list, and sets are counted in parts of bounded size, however many there are.
     """
-    baskets = bought.groupBy("customer_id").agg(F.collect_set("item_id").alias("items"))
-    baskets = written(baskets.where(F.size("items") >= least_items).select("items"), "baskets")
-    n = baskets.count()
-    if n < max(min_customers, 1):
-        return bought.sparkSession.createDataFrame([], "items array<bigint>, n_customers bigint")
-    # Half a customer less, so that rounding cannot raise the limit.
-    grown = FPGrowth(itemsCol="items", minSupport=(min_customers - 0.5) / n).fit(baskets).freqItemsets
-    found = grown.where(F.size("items") >= least_items)
-    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("n_customers"))
+    enough = F.col("n_customers") >= max(min_customers, 1)
+    bought = bought.select("customer_id", "item_id").distinct()
+    buyers = bought.groupBy("item_id").agg(F.count("*").alias("n_customers")).where(enough)
+    baskets = bought.join(buyers, "item_id").groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("n_customers", "item_id"))).alias("basket"))
+    baskets = baskets.where(F.size("basket") >= least_items)
+    held = _longer_sets(baskets.select(F.array().cast("array<bigint>").alias("items"), F.col("basket.item_id").alias("more")))
+    found = bought.sparkSession.createDataFrame([], "items array<bigint>, n_customers bigint")
+    size = 1
+    while True:
+        held = written(held, "held-sets")
+        offers = held.agg(F.sum(F.size("more"))).first()[0]
+        if not offers:
+            return found
+        dealt = held.repartition(offers // OFFERS_PER_PART + 1, "items")
+        counts = dealt.select("items", F.explode("more").alias("item")).groupBy("items", "item").agg(F.count("*").alias("n_customers"))
+        common = written(counts.where(enough), "common-sets")
+        size += 1
+        if size >= least_items:
+            found = found.unionByName(common.select(F.sort_array(F.array_append("items", F.col("item"))).alias("items"), "n_customers"))
+        kept = common.groupBy("items").agg(F.collect_list("item").alias("kept"))
+        held = _longer_sets(dealt.join(kept, "items").select("items", F.array_intersect("more", "kept").alias("more")))
 
 
 def frequent_baskets(spark: SparkSession, folder: str, min_customers: int = 20) -> DataFrame:

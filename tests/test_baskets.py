@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from tessera.plans import purchases
 from tessera.plans.purchases import item_sets
 
 
@@ -19,3 +20,11 @@ def test_item_sets_equal_plain_counts(spark):
         found = {tuple(r["items"]): r["n_customers"] for r in item_sets(bought, least, 3).collect()}
         assert found == {held: n for held, n in counts.items() if n >= least}
     assert item_sets(bought.limit(0), 1, 3).count() == 0
+
+
+def test_large_counts_are_dealt_over_many_parts(spark, monkeypatch):
+    """Five items that all thirty made-up customers bought, counted in parts of a few offers."""
+    monkeypatch.setattr(purchases, "OFFERS_PER_PART", 100)
+    bought = spark.range(30).selectExpr("id AS customer_id", "explode(sequence(1L, 5L)) AS item_id")
+    found = {tuple(r["items"]): r["n_customers"] for r in purchases.item_sets(bought, 20, 3).collect()}
+    assert found == {held: 30 for n in (3, 4, 5) for held in combinations(range(1, 6), n)}
