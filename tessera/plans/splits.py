@@ -57,7 +57,7 @@ def fold_sets(folded: DataFrame, k: int) -> DataFrame:
     return per_fold.select(
         F.col("_i").cast("int").alias("fold"),
         F.when(F.col("fold") == F.col("_i"), F.lit("test")).otherwise(F.lit("base")).alias("set"),
-        *RATING_COLUMNS,
+        *[c for c in folded.columns if c != "fold"],
     )
 
 
@@ -72,8 +72,14 @@ def write_split_files(spark: SparkSession, folder: str, k: int = 5, out: str | N
     Returns what was written, read back: ``(fold, set, user_id, item_id, rating, ts)``.
     """
     out = out or fresh_folder(spark, "split_files")
-    sets = fold_sets(kfold_split(spark, folder, k), k)
-    write_sorted_tab_separated(sets, out, RATING_COLUMNS, ["user_id", "item_id"], set_columns=["fold", "set"])
+    write_sorted_tab_separated(
+        kfold_split(spark, folder, k),
+        out,
+        RATING_COLUMNS,
+        ["user_id", "item_id"],
+        set_columns=["fold", "set"],
+        copied=lambda folded: fold_sets(folded, k),
+    )
     found = read_written_sets(spark, out)
     return found.select(F.col("fold").cast("int"), F.col("set").cast("string"), *RATING_COLUMNS)
 

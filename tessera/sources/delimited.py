@@ -7,7 +7,7 @@ is off, because the files these jobs receive join raw field values with the sepa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,15 +148,18 @@ def write_sorted_tab_separated(
     columns: Sequence[str],
     sort_by: Sequence[str],
     set_columns: Sequence[str] = (),
+    copied: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write one headerless tab-separated folder per value of ``set_columns``, each sorted.
 
-    Rows are range-partitioned on ``set_columns + sort_by`` and sorted inside each partition,
-    so reading a set's part files in name order yields its rows sorted by ``sort_by``. The
+    Rows are range-partitioned on ``sort_by`` and sorted by set inside each partition, so reading
+    a set's part files in name order yields its rows sorted by ``sort_by``. The
     sort is a distributed range sort: no single task holds a whole set. A row id is the last
     range key, so even rows equal in every sort key (say, a third of the rows are copies of
-    one row) spread over several ranges.
+    one row) spread over several ranges. Where a row belongs to several sets, ``copied`` turns
+    it into one row for each; that happens after rows have moved, so only one copy moves.
     """
-    keys = [*set_columns, *sort_by, "_row"]
-    ordered = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = [*sort_by, "_row"]
+    ranged = df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys)
+    ordered = (copied(ranged) if copied else ranged).sortWithinPartitions(*set_columns, *keys)
     write_lines(ordered, path, columns, "\t", partition_by=set_columns)
