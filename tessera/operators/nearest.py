@@ -5,8 +5,8 @@ the cells nearest to it. How many cells that takes depends on the data: clustere
 without any structure need about half. So the number is measured: for a sample of vectors the exact
 neighbors are found among all rows, and as many cells are searched as hold ``RECALL`` of them.
 
-Equal vectors are compared once, however many ids they have. Cells of any size are compared in blocks of
-bounded size, so no task holds a whole cell.
+Equal vectors are compared once, however many ids they have. Cells are compared in blocks of bounded size: small
+cells share a block, so that a vector moves once for many of them, and no task holds the whole of a large one.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ MOST_CELLS = 4096
 # Vectors of each length whose exact neighbors are found, to measure how many cells to search.
 PROBE_SAMPLE = 200
 RECALL = 0.95
-# Vectors on either side of one comparison of blocks.
-BLOCK_ROWS = 4096
+# Vectors on either side of one comparison of blocks. A vector moves once per block that it meets.
+BLOCK_ROWS = 16384
+# Vectors that are scored against one cell at a time.
+SCORED_ROWS = 4096
 
 
 @dataclass
@@ -43,11 +45,23 @@ class Cells:
     def by_nearness(self, units: np.ndarray) -> np.ndarray:
         return np.argsort(-(units @ self.centers.T), axis=1, kind="stable")
 
-    def to_search(self, units: np.ndarray, least: int) -> list[np.ndarray]:
-        """The nearest cells of each vector, but enough of them to hold ``least`` vectors."""
+    def shelves(self) -> np.ndarray:
+        """The shelf of each cell: neighboring numbers of cells that hold about ``BLOCK_ROWS`` vectors together."""
+        return (np.cumsum(self.held) - self.held) // BLOCK_ROWS
+
+    def to_search(self, units: np.ndarray, least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """How near a cell must be to each vector to be searched, and the shelves of these cells.
+
+        The nearest cells are searched, but enough of them to hold ``least`` vectors.
+        """
         order = self.by_nearness(units)
         short = (np.cumsum(self.held[order], axis=1) < least).sum(axis=1)
-        return [cells[: max(self.searched, n + 1)] for cells, n in zip(order, short)]
+        counts = np.minimum(np.maximum(self.searched, short + 1), order.shape[1])
+        last = order[np.arange(len(order)), counts - 1]
+        # A little less, since the same product may be rounded otherwise in another batch.
+        reach = (units * self.centers[last]).sum(axis=1) - 1e-9
+        shelves = self.shelves()
+        return reach, [np.unique(shelves[cells[:n]]) for cells, n in zip(order, counts)]
 
 
 def usable(vector: Column) -> Column:
@@ -107,8 +121,11 @@ def measure_search(groups: DataFrame, cells: dict[int, Cells], k: int) -> None:
         cells[length].searched = int(np.ceil(place)) + 1
 
 
-def place_vectors(groups: DataFrame, k: int) -> DataFrame:
-    """Add to distinct vectors the ``cell`` that holds them and the cells to ``search`` for their neighbors."""
+def place_vectors(groups: DataFrame, k: int) -> tuple[DataFrame, dict[int, Cells]]:
+    """Distinct vectors with the ``cell`` and ``shelf`` that hold them, and where to search for their neighbors.
+
+    That is on the shelves ``search``, in cells whose centers are as near as ``reach``. The cells come second.
+    """
     sizes = dict(groups.groupBy("length").count().collect())
     cells = {
         length: Cells(units_of(drawn["vector"][: max(1, sizes[length] // CELL_ROWS)]))
@@ -132,40 +149,65 @@ def place_vectors(groups: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for length, part in batch.groupby("length"):
                 least = min(k + 1, int(cells[length].held.sum()))
-                yield part.assign(search=cells[length].to_search(units_of(part["vector"]), least))
-
-    return written(placed.mapInPandas(cells_to_search, f"{schema}, search array<int>"), "vector-searches")
-
-
-def compare_blocks(placed: DataFrame, k: int) -> DataFrame:
+                reach, search = cells[length].to_search(units_of(part["vector"]), least)
+                yield part.assign(shelf=cells[length].shelves()[part["cell"]], reach=reach, search=search)
+
+    searches = placed.mapInPandas(cells_to_search, f"{schema}, shelf long, reach double, search array<long>")
+    return written(searches, "vector-searches"), cells
+
+
+def best_in_cells(held: pd.DataFrame, asked: pd.DataFrame, centers: np.ndarray, k: int) -> pd.DataFrame:
+    """``group_id, other_id, score``: for each vector of ``asked`` the ``k`` best of ``held`` in the cells within its reach."""
+    found = []
+    shelved = [(centers[cell], part["group_id"].to_numpy(), units_of(part["vector"])) for cell, part in held.groupby("cell")]
+    for start in range(0, len(asked), SCORED_ROWS):
+        some = asked.iloc[start : start + SCORED_ROWS]
+        units, reach = units_of(some["vector"]), some["reach"].to_numpy()
+        scores, others = np.full((len(some), k), -np.inf), np.zeros((len(some), k), dtype="int64")
+        for center, ids, vectors in shelved:
+            near = np.flatnonzero(units @ center >= reach)
+            for first in range(0, len(ids) if len(near) else 0, SCORED_ROWS):
+                offered = units[near] @ vectors[first : first + SCORED_ROWS].T
+                row, column = (x.reshape(len(near), -1) for x in best_of(offered, k))
+                both = np.hstack([scores[near], offered[row, column]])
+                names = np.hstack([others[near], ids[first + column]])
+                best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+                scores[near], others[near] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+        row, column = np.nonzero(scores > -np.inf)
+        found.append(pd.DataFrame({"group_id": some["group_id"].to_numpy()[row], "other_id": others[row, column], "score": scores[row, column]}))
+    return pd.concat(found)
+
+
+def compare_blocks(placed: DataFrame, cells: dict[int, Cells], k: int) -> DataFrame:
     """``group_id, other_id, score``: the ``k + 1`` best of all vectors in the searched cells, itself included."""
-    asking = placed.select("length", "group_id", "vector", F.explode("search").alias("cell"))
+    centers = {length: known.centers for length, known in cells.items()}
+    asking = placed.select("length", "group_id", "vector", "cell", "reach", F.explode("search").alias("shelf"))
+    placed = placed.select("length", "group_id", "vector", "cell", "reach", "shelf")
     blocks = (
-        placed.groupBy("length", "cell")
+        placed.groupBy("length", "shelf")
         .agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("held_blocks"))
-        .join(asking.groupBy("length", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("asking_blocks")), ["length", "cell"])
+        .join(asking.groupBy("length", "shelf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("asking_blocks")), ["length", "shelf"])
     )
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Rows in one block of their own side, repeated for every block of the other."""
-        return rows.join(F.broadcast(blocks), ["length", "cell"]).select(
+        return rows.join(F.broadcast(blocks), ["length", "shelf"]).select(
             "length",
-            "cell",
+            "shelf",
             F.pmod(F.xxhash64("group_id"), F.col(f"{own}_blocks")).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(other),
             "group_id",
             "vector",
+            "cell",
+            "reach",
         )
 
     def best_pairs(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asked.empty:
             return pd.DataFrame({"group_id": [], "other_id": [], "score": []})
-        scores = units_of(asked["vector"]) @ units_of(held["vector"]).T
-        row, column = best_of(scores, k + 1)
-        ids, others = asked["group_id"].to_numpy(), held["group_id"].to_numpy()
-        return pd.DataFrame({"group_id": ids[row], "other_id": others[column], "score": scores[row, column]})
+        return best_in_cells(held, asked, centers[held["length"].iloc[0]], k + 1)
 
-    key = ["length", "cell", "held", "asking"]
+    key = ["length", "shelf", "held", "asking"]
     held, asked = dealt(placed, "held", "asking"), dealt(asking, "asking", "held")
     # Both sides come from one table; renaming gives the second one columns of its own.
     asked = asked.toDF(*asked.columns)
@@ -182,7 +224,7 @@ def nearest_by_cosine(vectors: DataFrame, id_col: str, vector_col: str, k: int =
     """
     rows = vectors.select(F.col(id_col).alias("row_id"), F.col(vector_col).alias("vector")).where(usable(F.col("vector")))
     groups = written(distinct_vectors(rows, k), "distinct-vectors")
-    near = compare_blocks(place_vectors(groups, k), k)
+    near = compare_blocks(*place_vectors(groups, k), k)
     offers = near.join(groups.select(F.col("group_id").alias("other_id"), "ids"), "other_id")
     offers = offers.select("group_id", "score", F.explode("ids").alias("offered"))
     best = top_k_per_group(offers, ["group_id"], k + 1, [F.col("score").desc(), F.col("offered")])

@@ -51,3 +51,12 @@ def test_clusters_copies_and_odd_vectors(spark, monkeypatch):
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMAS["embeddings"])
     assert nearest.nearest_by_cosine(empty, "vec_id", "embedding").count() == 0
+
+
+def test_small_cells_share_a_block(monkeypatch):
+    """A vector that searches all of forty small cells moves to four blocks, not to forty."""
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(5)
+    cells = nearest.Cells(rng.normal(size=(40, 8)), np.full(40, 10), 40)
+    _, shelves = cells.to_search(rng.normal(size=(6, 8)), 1)
+    assert [list(s) for s in shelves] == [[0, 1, 2, 3]] * 6
