@@ -17,10 +17,10 @@ from tessera.sources.workspace import written
 def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
     """``(id, pagerank)`` for each distinct ``id`` of ``vertices``, within ``tolerance`` of the exact rank, relative.
 
-    ``links`` holds distinct ``(src, dst)`` rows between these vertices. A step brings the summed distance
-    to the exact ranks down to ``damping`` of it or less. So after a step that changed ranks by ``change`` in
-    total, none is further off than ``change * damping / (1 - damping)``. Steps end once that is a small
-    enough part of the least rank possible, ``(1 - damping) / N``.
+    ``links`` holds distinct ``(src, dst)`` rows between these vertices. Steps end once no rank changes by more than
+    ``tolerance / (1 + tolerance)`` of the least rank possible, ``(1 - damping) / N``. Then another step from ranks
+    raised by ``tolerance`` would lower all of them, and one from ranks lowered by it would raise them, so
+    the exact ranks lie between.
     """
     spark = vertices.sparkSession
     out = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
@@ -31,7 +31,7 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, toler
     laid = lay_out(links)
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     idle = nodes.where("out IS NULL").count() / n
-    close_enough = tolerance * (1 - damping) / n * (1 - damping) / damping
+    close_enough = tolerance / (1 + tolerance) * (1 - damping) / n
     change = None
     while change is None or change > close_enough:
         shares = ranks.where("out IS NOT NULL").select("id", (F.col("rank") / F.col("out")).alias("share"))
@@ -39,8 +39,8 @@ def pagerank(vertices: DataFrame, links: DataFrame, damping: float = 0.85, toler
         rank = F.lit((1 - damping + damping * idle) / n) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
         step = ranks.withColumnRenamed("rank", "before").join(received, "id", "left")
         ranks = written(step.select("id", "out", "before", rank.alias("rank")), "ranks")
-        total = F.sum(F.abs(F.col("rank") - F.col("before")))
-        change, idle = ranks.agg(total, F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0))).first()
+        most = F.max(F.abs(F.col("rank") - F.col("before")))
+        change, idle = ranks.agg(most, F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0))).first()
         ranks = ranks.drop("before")
     laid.forget()
     return ranks.select("id", F.col("rank").alias("pagerank"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import pytest
 
 from tessera.operators.links import lay_out
 from tessera.operators.pagerank import pagerank
+from tessera.sources.workspace import written
 
 LINKS = "src bigint, dst bigint"
 
@@ -68,3 +70,17 @@ def test_a_graph_without_vertices_or_links(spark):
     assert pagerank(spark.createDataFrame([], "id bigint"), none).count() == 0
     alone = pagerank(spark.createDataFrame([(1,), (2,)], "id bigint"), none).collect()
     assert sorted(map(tuple, alone)) == [(1, 0.5), (2, 0.5)]
+
+
+def test_steps_do_not_grow_with_copies_of_a_graph(spark, monkeypatch):
+    steps = []
+    module = sys.modules[pagerank.__module__]
+    monkeypatch.setattr(module, "written", lambda df, job: steps.append(job) or written(df, job))
+    counts = []
+    for copies in (1, 200):
+        links = [(c * 10 + a, c * 10 + b) for c in range(copies) for a, b in [(0, 1), (1, 2), (2, 0), (2, 3), (3, 1)]]
+        frame = spark.createDataFrame(links, LINKS)
+        pagerank(frame.selectExpr("src AS id"), frame, 0.5)
+        counts.append(steps.count("ranks"))
+        steps.clear()
+    assert counts[0] == counts[1]
