@@ -17,8 +17,11 @@ Plan:
    items is split into blocks of at most ``block_size`` items; each row is copied to every
    block pair it belongs to, so a hot user's pairs spread over many tasks instead of one,
    while ordinary users (one block) are not copied at all.
-3. Sum per (item1, item2). Partial aggregation runs before the shuffle, so a hot item such
-   as one rated by nearly every user sends pre-summed rows, not raw co-ratings.
+3. Sum per (item1, item2), first within each part of the users, so a hot item such as one
+   rated by nearly every user sends pre-summed rows, not raw co-ratings.
+
+Both sums hold one row per pair in memory. The users and the pairs are therefore dealt over as many
+parts as their number of co-ratings asks for, so that a task's memory does not grow with the table.
 
 All sums are 64-bit integers, so nothing overflows and the score equals the one computed
 from the raw co-ratings.
@@ -29,7 +32,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 4096
+# Two blocks of this size have fewer pairs than a part holds.
+DEFAULT_BLOCK_SIZE = 1024
+# Pairs of one user's items that are summed together.
+PAIRS_PER_PART = 3_000_000
 
 
 def collapse_user_items(ratings: DataFrame) -> DataFrame:
@@ -84,21 +90,31 @@ def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _parts(collapsed: DataFrame) -> int:
+    """Over how many parts the pairs of all users' items are dealt."""
+    items = collapsed.groupBy("user_id").agg(F.count("*").cast("double").alias("_d"))
+    pairs = items.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0]
+    return int((pairs or 0) // PAIRS_PER_PART) + 1
+
+
 def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pairs: int = 0) -> DataFrame:
     """``(item1, item2, num_pairs, sxy, sxx, syy)`` for every co-rated pair ``item1 < item2``.
 
     With ``min_pairs``, pairs of no more co-ratings may be missing: items that cannot exceed it
     are dropped before pairs are formed.
     """
-    collapsed = collapse_user_items(ratings)
+    collapsed = collapse_user_items(ratings).where(F.col("user_id").isNotNull())
     if min_pairs:
         collapsed = items_within_reach(collapsed, min_pairs)
-    blocked = _blocked(collapsed, block_size)
+    parts = _parts(collapsed)
+    part = F.pmod(F.xxhash64("user_id", "_lo", "_hi"), F.lit(parts)).cast("int")
+    blocked = _blocked(collapsed, block_size).withColumn("_part", part).repartitionById(parts, F.col("_part"))
     a = blocked.alias("a")
     b = blocked.alias("b")
     joined = a.join(
         b,
-        (F.col("a.user_id") == F.col("b.user_id"))
+        (F.col("a._part") == F.col("b._part"))
+        & (F.col("a.user_id") == F.col("b.user_id"))
         & (F.col("a._lo") == F.col("b._lo"))
         & (F.col("a._hi") == F.col("b._hi"))
         & (F.col("a.item_id") < F.col("b.item_id"))
@@ -106,12 +122,15 @@ def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pair
         & (F.least("a._b", "b._b") == F.col("a._lo"))
         & (F.greatest("a._b", "b._b") == F.col("a._hi")),
     )
-    return joined.groupBy(F.col("a.item_id").alias("item1"), F.col("b.item_id").alias("item2")).agg(
+    # The rows of a part are already together, so these sums need no shuffle.
+    within = joined.groupBy(F.col("a._part").alias("_part"), F.col("a.item_id").alias("item1"), F.col("b.item_id").alias("item2")).agg(
         F.sum(F.col("a.m") * F.col("b.m")).alias("num_pairs"),
         F.sum(F.col("a.s") * F.col("b.s")).alias("sxy"),
         F.sum(F.col("a.q") * F.col("b.m")).alias("sxx"),
         F.sum(F.col("a.m") * F.col("b.q")).alias("syy"),
     )
+    sums = [F.sum(name).alias(name) for name in ("num_pairs", "sxy", "sxx", "syy")]
+    return within.drop("_part").repartition(parts, "item1", "item2").groupBy("item1", "item2").agg(*sums)
 
 
 def cosine_score(sxy: str = "sxy", sxx: str = "sxx", syy: str = "syy") -> F.Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators import cosine
 from tessera.operators.cosine import collapse_user_items, item_similarity, items_within_reach
 from tessera.sources.tables import SCHEMAS
 
@@ -28,3 +30,11 @@ def test_items_out_of_reach_are_dropped(spark):
     rows = [(user, item, 3, 1) for user in range(10) for item in (1, 2)] + [(1, 3, 5, 1)]
     collapsed = collapse_user_items(spark.createDataFrame(rows, SCHEMAS["ratings"]))
     assert {r["item_id"] for r in items_within_reach(collapsed, 5).collect()} == {1, 2}
+
+
+def test_more_pairs_are_dealt_over_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(cosine, "PAIRS_PER_PART", 100, raising=False)
+    ratings = spark.createDataFrame([(user, user + item, 3, 1) for user in range(100) for item in range(10)], SCHEMAS["ratings"])
+    sums = cosine.pair_sums(ratings, block_size=4)
+    held = [r["count"] for r in sums.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == sum(109 - gap for gap in range(1, 10)) and max(held) < 100
