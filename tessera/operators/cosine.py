@@ -32,6 +32,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import written
+
 # Two blocks of this size have fewer pairs than a part holds.
 DEFAULT_BLOCK_SIZE = 1024
 # Pairs of one user's items that are summed together.
@@ -91,10 +93,10 @@ def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _parts(collapsed: DataFrame) -> int:
-    """Over how many parts the pairs of all users' items are dealt."""
+    """Over how many parts the pairs of all users' items are dealt, no fewer than other shuffles have."""
     items = collapsed.groupBy("user_id").agg(F.count("*").cast("double").alias("_d"))
     pairs = items.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0]
-    return int((pairs or 0) // PAIRS_PER_PART) + 1
+    return max(int((pairs or 0) // PAIRS_PER_PART) + 1, int(collapsed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pairs: int = 0) -> DataFrame:
@@ -106,6 +108,7 @@ def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pair
     collapsed = collapse_user_items(ratings).where(F.col("user_id").isNotNull())
     if min_pairs:
         collapsed = items_within_reach(collapsed, min_pairs)
+    collapsed = written(collapsed, "user-items")
     parts = _parts(collapsed)
     part = F.pmod(F.xxhash64("user_id", "_lo", "_hi"), F.lit(parts)).cast("int")
     blocked = _blocked(collapsed, block_size).withColumn("_part", part).repartitionById(parts, F.col("_part"))
