@@ -29,9 +29,10 @@ from the raw co-ratings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.spread import join_in_slices, parts_for
 from tessera.sources.workspace import written
 
 # Two blocks of this size have fewer pairs than a part holds.
@@ -50,23 +51,26 @@ def collapse_user_items(ratings: DataFrame) -> DataFrame:
     )
 
 
-def items_within_reach(collapsed: DataFrame, min_pairs: int) -> DataFrame:
+def items_within_reach(collapsed: DataFrame, min_pairs: int, parts: int | None = None) -> DataFrame:
     """``collapsed`` without the items that cannot have more than ``min_pairs`` co-ratings with any other.
 
     A user adds at most the item's rows times the most rows the user has for one item, so
-    repeated rows are allowed for and no pair above the limit is lost.
+    repeated rows are allowed for and no pair above the limit is lost. The rows are dealt over ``parts``.
     """
-    most = collapsed.groupBy("user_id").agg(F.max("m").alias("_most"))
-    reach = collapsed.join(most, "user_id").groupBy("item_id").agg(F.sum(F.col("m") * F.col("_most")).alias("_reach"))
-    return collapsed.join(reach.where(F.col("_reach") > F.lit(min_pairs)), "item_id", "left_semi")
+    parts = parts or parts_for(collapsed)
+    most = F.max("m").over(Window.partitionBy("user_id"))
+    with_most = collapsed.where(F.col("user_id").isNotNull()).withColumn("_most", most)
+    reach = with_most.groupBy("item_id").agg(F.sum(F.col("m") * F.col("_most")).alias("_reach"), F.count("*").alias("count"))
+    near = reach.where(F.col("_reach") > F.lit(min_pairs))
+    return join_in_slices(collapsed, near.select("item_id"), "item_id", near, parts)
 
 
 def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
     """Attach the block pairs each (user, item) row must meet its partners in.
 
     Only users with more than ``block_size`` distinct items are split; their list is at most
-    (distinct user-item rows) / ``block_size`` long, so the join that attaches it is
-    normally broadcast by adaptive execution, and ordinary users keep block 0 uncopied.
+    (distinct user-item rows) / ``block_size`` long, so it is sent to every task instead of
+    sorting all rows by user, and ordinary users keep block 0 uncopied.
     """
     hot = (
         collapsed.groupBy("user_id")
@@ -75,7 +79,7 @@ def _blocked(collapsed: DataFrame, block_size: int) -> DataFrame:
         .select("user_id", F.ceil(F.col("_d") / F.lit(block_size)).cast("int").alias("_nb"))
     )
     with_block = (
-        collapsed.join(hot, "user_id", "left")
+        collapsed.join(F.broadcast(hot), "user_id", "left")
         .withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
         .withColumn("_b", F.when(F.col("_nb") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("item_id"), F.col("_nb")).cast("int")))
     )
@@ -105,9 +109,10 @@ def pair_sums(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, min_pair
     With ``min_pairs``, pairs of no more co-ratings may be missing: items that cannot exceed it
     are dropped before pairs are formed.
     """
-    collapsed = collapse_user_items(ratings).where(F.col("user_id").isNotNull())
+    parts = parts_for(ratings)
+    collapsed = collapse_user_items(ratings.where(F.col("user_id").isNotNull()).repartition(parts, "user_id"))
     if min_pairs:
-        collapsed = items_within_reach(collapsed, min_pairs)
+        collapsed = items_within_reach(collapsed, min_pairs, parts)
     collapsed = written(collapsed, "user-items")
     parts = _parts(collapsed)
     part = F.pmod(F.xxhash64("user_id", "_lo", "_hi"), F.lit(parts)).cast("int")

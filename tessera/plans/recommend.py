@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cosine
-from tessera.operators.dimension import with_attribute, with_attribute_for_few
+from tessera.operators.dimension import one_value_per_key, with_attribute_for_few
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.spread import join_in_slices, parts_for
 from tessera.plans.ratings import DEDUPE_RATINGS_LATEST_SQL, merged_current_ratings
 from tessera.sources.tables import read_table
+from tessera.sources.workspace import written
 
 # Thresholds of the similar-item queries: score and co-rater count must both be exceeded.
 MIN_SCORE = 0.97
@@ -89,12 +91,16 @@ def strengths(current: DataFrame, similar: DataFrame, rated: DataFrame) -> DataF
     """``(user_id, item_id, strength)``: what users' ratings give to similar items that they have not rated.
 
     Rows of ``rated`` join the sums as a mark instead of a second join, so a user's items are shuffled once.
+    All rows of a user are then together, and the users are dealt over more parts the more ratings there are.
     """
-    given = current.join(similar.select("item_id", "other_item_id", "score"), "item_id").select(
+    parts = parts_for(rated)
+    partners = similar.select("item_id", "other_item_id", "score")
+    given = join_in_slices(current, partners, "item_id", rated.groupBy("item_id").count(), parts).select(
         "user_id", F.col("other_item_id").alias("item_id"), (F.col("score") * F.col("rating")).alias("given"), F.lit(False).alias("known")
     )
     marks = rated.select("user_id", "item_id", F.lit(0.0).alias("given"), F.lit(True).alias("known"))
-    sums = given.unionByName(marks).groupBy("user_id", "item_id").agg(F.sum("given").alias("strength"), F.max("known").alias("known"))
+    by_user = given.unionByName(marks).repartition(parts, "user_id")
+    sums = by_user.groupBy("user_id", "item_id").agg(F.sum("given").alias("strength"), F.max("known").alias("known"))
     return sums.where(~F.col("known")).drop("known")
 
 
@@ -105,10 +111,13 @@ def recommend_items_per_user(spark: SparkSession, folder: str, k: int = 10) -> D
     latest valid rating of an item counts, but items with any rating row are never recommended.
     """
     ratings = read_table(spark, folder, "ratings")
-    found = strengths(merged_current_ratings(None, ratings), similar_items_all(spark, folder), ratings)
+    current = merged_current_ratings(None, ratings.repartition(parts_for(ratings), "user_id"))
+    found = strengths(current, similar_items_all(spark, folder), ratings)
     order = [F.round("strength", 6).desc(), F.col("item_id").asc()]
-    best = top_k_per_group(found, ["user_id"], k, order)
-    titled = with_attribute(best, read_table(spark, folder, "titles"), "item_id", "title")
+    best = written(top_k_per_group(found, ["user_id"], k, order), "recommended-items")
+    titles = one_value_per_key(read_table(spark, folder, "titles"), "item_id", "title")
+    # Many users may be given the same item.
+    titled = join_in_slices(best, titles, "item_id", best.groupBy("item_id").count(), parts_for(best), "left")
     return titled.select("user_id", "rank", "item_id", "title", "strength")
 
 
